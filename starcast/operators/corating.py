@@ -24,9 +24,7 @@ HUB_DEGREE = 128
 def links_of(cells: DataFrame, kind: str, focus: DataFrame | None = None) -> DataFrame:
     """Links for comparing nodes of one ``kind``; with ``focus``, only its nodes with all others."""
     other = "user" if kind == "business" else "business"
-    links = cells.selectExpr(
-        f"{kind} AS node", f"{other} AS via", "stars", f"{kind}_degree AS degree", f"{other}_degree AS via_degree"
-    )
+    links = cells.selectExpr(f"{kind} AS node", f"{other} AS via", "stars", f"{other}_degree AS via_degree")
     if focus is None:
         return links.withColumn("wanted", F.lit(True))
     wanted = focus.selectExpr(f"{kind} AS node", "true AS wanted").distinct()
@@ -50,7 +48,7 @@ def shared_moments(links: DataFrame, min_shared: int, hub_degree: int = HUB_DEGR
     """
     pairing = _Pairing(links, min_shared - 1, hub_degree)
     totals = pairing.meetings().groupBy(*pairing.pair_columns).agg(*moments())
-    return pairing.with_hubs(totals).where(f"n_shared >= {min_shared}")
+    return pairing.with_hubs(totals, min_shared)
 
 
 def listed_moments(links: DataFrame, pairs: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
@@ -66,7 +64,7 @@ def listed_moments(links: DataFrame, pairs: DataFrame, hub_degree: int = HUB_DEG
         .groupBy(*pairing.pair_columns)
         .agg(F.expr("max(listed) AS listed"), *moments())
     )
-    return pairing.with_hubs(totals.where("listed"))
+    return pairing.with_hubs(totals.where("listed"), min_shared=0)
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -96,10 +94,16 @@ class _Pairing:
         kept = self._with_cuts(self._links)
         if self._slots:
             kept = materialize(kept.where("via_degree <= cut"), "kept-links")
-        left = kept.selectExpr("via", "node AS a", "cut", "stars AS x", "wanted", *self._hub_columns)
-        right = kept.selectExpr("via", "node AS b", "cut AS cut_b", "stars AS y", "wanted AS wanted_b")
-        met = tiled_join(left, right, "via").where("(cut < cut_b OR cut = cut_b AND a < b) AND (wanted OR wanted_b)")
-        return met.select(*self.pair_columns, "x", "y")
+        own = ["node", "cut", "stars", "wanted", *self._hub_columns]
+        partners = kept.selectExpr("via", *(f"{name} AS other_{name}" for name in own))
+        met = tiled_join(kept.where("wanted").select("via", *own), partners, "via")
+        leads = "cut < other_cut OR cut = other_cut AND node < other_node"
+        of_a = {"a": "node", "x": "stars"} | {name: name for name in self._hub_columns}
+        return met.where("node < other_node OR NOT other_wanted").selectExpr(
+            *(f"if({leads}, {name}, other_{name}) AS {alias}" for alias, name in of_a.items()),
+            f"if({leads}, other_node, node) AS b",
+            f"if({leads}, other_stars, stars) AS y",
+        )
 
     def empty_meetings(self, pairs: DataFrame) -> DataFrame:
         """The given pairs, turned the way :meth:`meetings` turns them."""
@@ -108,16 +112,22 @@ class _Pairing:
         turned = with_a.withColumnRenamed("node", "a").where("cut < cut_b OR cut = cut_b AND a <= b")
         return turned.select(*self.pair_columns)
 
-    def with_hubs(self, totals: DataFrame) -> DataFrame:
-        """Add to each pair's totals the hubs of ``a`` to which ``b`` is linked as well."""
+    def with_hubs(self, totals: DataFrame, min_shared: int) -> DataFrame:
+        """Add to each pair's totals the hubs of ``a`` to which ``b`` is linked as well.
+
+        The least busy hub goes first: it matches least often, so most pairs fall short right there.
+        """
         ratings = self._hub_links.selectExpr("node AS b", "via", "stars AS hub_stars", "wanted")
-        for slot in self._slots:
+        for slot in reversed(self._slots):
+            still_open = " + ".join(f"int(via_{place} IS NOT NULL)" for place in range(1, slot + 1))
             # A node is never a via, so an empty slot matches nothing and still spreads evenly.
-            asking = totals.selectExpr("*", f"coalesce(via_{slot}, a) AS via", f"stars_{slot} AS x")
+            asking = totals.where(f"n_shared + {still_open} >= {min_shared}").selectExpr(
+                "*", f"coalesce(via_{slot}, a) AS via", f"stars_{slot} AS x"
+            )
             found = lookup(asking, ratings, ["b", "via"], like=self._links.selectExpr("node AS b"))
             counted = found.selectExpr("*", f"if(wanted OR wanted_{slot}, hub_stars, NULL) AS y")
             totals = counted.withColumns(moments_with_one_more()).select(*totals.columns)
-        return totals.select("a", "b", *MOMENTS)
+        return totals.where(f"n_shared >= {min_shared}").select("a", "b", *MOMENTS)
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         if self._hubs is None:

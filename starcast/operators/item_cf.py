@@ -125,8 +125,12 @@ def sampled_cf_predict(
         "user_degree AS via_degree",
         f"rater_draw * business_degree < {audience_size} AS wanted",
     )
-    thinned = RatingIndex(index.nodes, cells.where(f"cell_draw * user_degree < {history_size}"))
-    return NeighborModel.from_links(thinned, links).predict(pairs, k).fillna(NEUTRAL_STARS, "cf_prediction")
+    thinned = RatingIndex(
+        index.nodes.withColumn("degree", F.expr(f"if(kind = 'user', least(degree, {history_size}), degree)")),
+        cells.where(f"cell_draw * user_degree < {history_size}"),
+    )
+    scored = NeighborModel.from_links(thinned, links).predict(pairs, k)
+    return scored.drop("n_rated").fillna(NEUTRAL_STARS, "cf_prediction")
 
 
 def needed_similarity(ratings: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def _within_reach(origins: DataFrame, rated: DataFrame, k: int, radius: float) -
         .groupBy(*origins.columns)
         .agg(F.expr("greatest(max(level - 1) FILTER (WHERE n IS NOT NULL), 0) AS level"))
     )
-    around = materialize(levelled, "search-levels").withColumns(cube)
+    around = levelled.withColumns(cube)
     for name in cube:
         around = around.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
-    return tiled_join(around, others, _CUBE)
+    return tiled_join(materialize(around, "searched-cubes"), others, _CUBE)

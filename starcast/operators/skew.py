@@ -25,7 +25,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a part of a small input before costly work; a large one is split already."""
-    return _on_every_core(rows) if fits_broadcast(rows) else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if fits_broadcast(rows) else rows
 
 
 def lookup(
@@ -53,7 +53,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_
     """
     keys = _as_list(on)
     if fits_broadcast(right):
-        return _on_every_core(left).join(F.broadcast(right), keys)
+        return spread(left).join(F.broadcast(right), keys)
     if fits_broadcast(left):
         return right.join(F.broadcast(left), keys)
 
@@ -77,29 +77,34 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_
 
 
 class PinnedRows:
-    """Rows shuffled by a salted key once and cached, for loops that look up a new table each time.
+    """Rows that stay where they are while a loop looks up a new table in each step.
 
-    Only the table moves in each lookup. Use as a context manager, which frees the cache.
+    They are shuffled by a salted key once and cached, so only the table moves; few enough rows are
+    broadcast instead. Use as a context manager, which frees the cache.
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self._keys = [key, "_salt"]
-        self._salt = _Salt(rows, [key])
-        self._partitions = shuffle_partitions(rows.sparkSession)
-        self._rows = self._placed(self._salt.scatter(rows)).sortWithinPartitions(*self._keys).persist()
+        self._rows, self._key = rows, key
+        self._salt = None if fits_broadcast(rows) else _Salt(rows, [key])
+        if self._salt:
+            self._rows = self._placed(self._salt.scatter(rows)).sortWithinPartitions(key, "_salt").persist()
 
     def __enter__(self) -> "PinnedRows":
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._rows.unpersist()
+        if self._salt:
+            self._rows.unpersist()
 
     def lookup(self, table: DataFrame) -> DataFrame:
         """The rows that have a match in ``table``, with its columns."""
-        return self._rows.join(self._placed(self._salt.replicate(table)).hint("merge"), self._keys).drop("_salt")
+        if not self._salt:
+            return table.join(F.broadcast(self._rows), self._key)
+        placed = self._placed(self._salt.replicate(table)).hint("merge")
+        return self._rows.join(placed, [self._key, "_salt"]).drop("_salt")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self._partitions, *self._keys)
+        return rows.repartition(shuffle_partitions(rows.sparkSession), self._key, "_salt")
 
 
 class _Salt:
@@ -121,9 +126,5 @@ class _Salt:
         return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
 
-def _on_every_core(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -66,8 +66,7 @@ ITEM_CF_PREDICT_SQL = f"{WITH_ITEM_CF_SQL} SELECT row_id, user_id, business_id,
 
 def approx_cf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheaper neighbour prediction, which samples very active users and very busy businesses."""
-    scored = item_cf.sampled_cf_predict(read_table(spark, data_dir, "ratings"), read_requests(spark, data_dir))
-    return scored.drop("n_rated")
+    return item_cf.sampled_cf_predict(read_table(spark, data_dir, "ratings"), read_requests(spark, data_dir))
 
 
 def cold_start_routing(spark: SparkSession, data_dir: str) -> DataFrame:

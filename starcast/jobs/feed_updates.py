@@ -60,18 +60,23 @@ class SimilarityStore:
         self._pairs.replace(corated_similarity(RatingIndex.build(ratings)))
 
     def refresh(self, ratings: DataFrame, feed: DataFrame) -> DataFrame:
-        """Apply ``feed`` to the ``ratings`` behind the table, upsert the pairs that change and return them.
+        """Apply ``feed`` to the ``ratings`` behind the table, and upsert the pairs that change.
 
+        Returns those that are new or have another weight or number of common raters.
         A pair depends on its own two businesses alone, so only pairs with a reviewed one are computed.
         """
         index = RatingIndex.build(with_reviews_applied(ratings, feed))
         reviewed = feed.where(is_valid_review()).select("business_id").distinct()
         fresh = corated_similarity(index, index.businesses.join(reviewed, "business_id", "left_semi"))
-        stored = self.read().selectExpr(*self._pairs.key, "n_corated AS n_old", "weight AS weight_old")
-        differs = f"n_corated IS DISTINCT FROM n_old OR abs(weight - weight_old) > {TOLERANCE}"
-        changed = materialize(fresh.join(stored, self._pairs.key, "left").where(differs), "changed-pairs")
+        key = self._pairs.key
+        stored = self.read().toDF(*key, "n_old", "mean_a_old", "mean_b_old", "weight_old")
+        reweighed = f"n_corated IS DISTINCT FROM n_old OR abs(weight - weight_old) > {TOLERANCE}"
+        shifted = f"abs(mean_a - mean_a_old) + abs(mean_b - mean_b_old) > {TOLERANCE}"
+        changed = materialize(fresh.join(stored, key, "left").where(f"{reweighed} OR {shifted}"), "changed-pairs")
         self._pairs.upsert(changed.select(*fresh.columns))
-        return changed.selectExpr(*stored.columns, "n_corated AS n_new", "weight AS weight_new")
+        return changed.where(reweighed).selectExpr(
+            *key, "n_old", "weight_old", "n_corated AS n_new", "weight AS weight_new"
+        )
 
     def read(self) -> DataFrame:
         return self._pairs.read()

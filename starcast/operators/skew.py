@@ -5,6 +5,7 @@ otherwise shuffles with the hot keys split. Salts are hashes of the row, never r
 retried task sends every row where it went before.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,14 @@ from pyspark.sql import functions as F
 from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialize
 
-HOT_SHARE = 0.005
+HOT_SHARE = 0.002
 TILE_ROWS = 1000
 
+_MIN_SALTS = 256
+_N_SKETCHES = 128
+_MAX_REMEMBERED = 256
+_remembered: dict[int, dict[int, int]] = {}
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's statistics put ``table`` within the session's broadcast threshold."""
@@ -108,17 +114,19 @@ class PinnedRows:
 
 
 class _Salt:
-    """Splits the keys that may hold over ``HOT_SHARE`` of the rows, at most ``1 / HOT_SHARE`` keys."""
+    """Splits the keys that hold over ``HOT_SHARE`` of the rows, and more rows than there are salts."""
 
     def __init__(self, rows: DataFrame, keys: list[str]):
+        # Salts land on tasks by hash, so it takes several for each task to fill them evenly.
+        self._width = max(4 * shuffle_partitions(rows.sparkSession), _MIN_SALTS)
         digest = f"xxhash64({', '.join(keys)})"
-        frequent = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_SHARE).first()[0]
-        listed = ", ".join(f"{value}L" for value in frequent)
-        self._is_hot: Column = F.expr(f"{digest} IN ({listed})" if frequent else "false")
-        self._width = shuffle_partitions(rows.sparkSession)
+        counts = _frequent_digests(rows.selectExpr(f"{digest} AS digest"))
+        listed = ", ".join(f"{value}L" for value, count in counts.items() if count > self._width)
+        self._is_hot: Column = F.expr(f"{digest} IN ({listed})" if listed else "false")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(self._width)).cast("int")
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+        salt = F.pmod(F.xxhash64(*hashable), F.lit(self._width)).cast("int")
         return rows.withColumn("_salt", F.when(self._is_hot, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
@@ -126,5 +134,26 @@ class _Salt:
         return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
 
+def _frequent_digests(digests: DataFrame) -> dict[int, int]:
+    """The approximate counts of the digests above ``HOT_SHARE``, from a fixed number of bounded sketches.
+
+    They are taken once per plan. An outdated answer could cost some balance, but never a row.
+    """
+    plan = digests.semanticHash()
+    frequent = _remembered.get(plan)
+    if frequent is None:
+        most = int(1 / HOT_SHARE)
+        parts = digests.withColumn("part", F.spark_partition_id() % _N_SKETCHES).groupBy("part")
+        counts, n_rows = Counter(), 0
+        for _, top, size in parts.agg(F.expr(f"approx_top_k(digest, {most}, {4 * most})"), F.count("*")).collect():
+            counts.update(dict(top))
+            n_rows += size
+        frequent = {digest: count for digest, count in counts.items() if count > HOT_SHARE * n_rows}
+        if len(_remembered) >= _MAX_REMEMBERED:
+            _remembered.clear()
+        _remembered[plan] = frequent
+    return frequent
+
+
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

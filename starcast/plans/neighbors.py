@@ -43,8 +43,8 @@ routed AS (
            CASE route WHEN 'warm' THEN NULL WHEN 'new_business' THEN user_mean ELSE 3 END AS fallback
     FROM p LEFT JOIN user_means USING (user_id) LEFT JOIN means USING (business_id)),
 scored AS (
-    SELECT routed.*, coalesce(fallback, score, 3) AS cf_prediction
-    FROM routed LEFT JOIN (SELECT user_id, business_id, sum(weight * stars) / nullif(sum(abs(weight)), 0) AS score
+    SELECT routed.*, coalesce(fallback, warm, 3) AS cf_prediction
+    FROM routed LEFT JOIN (SELECT user_id, business_id, sum(weight * stars) / nullif(sum(abs(weight)), 0) AS warm
                            FROM ranked WHERE neighbor_rank <= 10 GROUP BY ALL) USING (user_id, business_id))"""
 
 WITH_ITEM_CF_SQL = f"WITH r AS ({VALID_RATINGS_SQL}), p AS (FROM score_pairs), {ITEM_CF_STEPS_SQL}"

@@ -1,21 +1,32 @@
-"""Comparing Spark results with expected rows, whatever their order."""
+"""Building small inputs, and comparing results with expected rows whatever their order."""
 
 import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import SCHEMAS
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows as a stored table. ``schema`` is DDL, or the name of an input table."""
+    fields = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
+    return materialize(spark.createDataFrame(table, fields), "test-rows")
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
+        # Tables and not views, or DuckDB would trust Parquet's minimum and maximum, which leave out NaN.
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))
 
 

@@ -54,7 +54,7 @@ def contenders(
     marked = materialize(lookup(long_history, _crowded_means(history), "neighbor_mean"), "long-histories")
     pairs = tiled_join(long, corated.select("business", "neighbor"), "business")
     parts = (
-        lookup(pairs, marked, ["user", "neighbor"], "inner", like=long),
+        lookup(pairs, marked, ["user", "neighbor"], "inner", like={"user": long, "neighbor": corated}),
         _closest_means(long, marked.where("crowded IS NULL")),
         whole_histories(long, marked.where("crowded")),
     )
@@ -86,4 +86,4 @@ def _closest_means(requests: DataFrame, history: DataFrame) -> DataFrame:
         *requests.columns, "side", "explode(sequence(place + 1, place + reach)) AS place"
     )
     stops = placed.where("is_rated = 1").select("side", "place", *history.columns)
-    return lookup(ahead, stops, ["user", "side", "place"], "inner", like=requests)
+    return lookup(ahead, stops, ["user", "side", "place"], "inner")

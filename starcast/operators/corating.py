@@ -118,13 +118,14 @@ class _Pairing:
         The least busy hub goes first: it matches least often, so most pairs fall short right there.
         """
         ratings = self._hub_links.selectExpr("node AS b", "via", "stars AS hub_stars", "wanted")
+        busy = {"b": self._links.selectExpr("node AS b"), "via": self._links}
         for slot in reversed(self._slots):
             still_open = " + ".join(f"int(via_{place} IS NOT NULL)" for place in range(1, slot + 1))
             # A node is never a via, so an empty slot matches nothing and still spreads evenly.
             asking = totals.where(f"n_shared + {still_open} >= {min_shared}").selectExpr(
                 "*", f"coalesce(via_{slot}, a) AS via", f"stars_{slot} AS x"
             )
-            found = lookup(asking, ratings, ["b", "via"], like=self._links.selectExpr("node AS b"))
+            found = lookup(asking, ratings, ["b", "via"], like=busy)
             counted = found.selectExpr("*", f"if(wanted OR wanted_{slot}, hub_stars, NULL) AS y")
             totals = counted.withColumns(moments_with_one_more()).select(*totals.columns)
         return totals.where(f"n_shared >= {min_shared}").select("a", "b", *MOMENTS)

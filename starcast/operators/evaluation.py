@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.errors import ERROR_BUCKETS, bucket_counts, error_of, rmse
-from starcast.functions.stars import denoised, on_scale
+from starcast.functions.stars import clip_to_scale, denoised, on_scale
 from starcast.operators.ordering import top_k
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import spread
@@ -52,6 +52,22 @@ def error_histogram(scored: DataFrame, prediction: str) -> DataFrame:
     return one_row_each(labelled(scored), "bucket", measures)
 
 
+def calibration(scored: DataFrame, predictors: Mapping[str, str]) -> DataFrame:
+    """Per predictor and predicted half star: the stars that were really given, and the errors' spread.
+
+    Predictions off the scale count under its ends. ``error_p10`` and ``error_p90`` are estimates.
+    """
+    columns = ", ".join(f"'{name}', {column}" for name, column in predictors.items())
+    stacked = labelled(scored).selectExpr("stars", f"stack({len(predictors)}, {columns}) AS (predictor, predicted)")
+    shown = (F.floor(denoised(clip_to_scale(F.col("predicted"))) * 2 + 0.5) / 2).alias("shown_stars")
+    return stacked.groupBy("predictor", shown).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("predicted").alias("mean_prediction"),
+        F.avg("stars").alias("mean_stars"),
+        *(F.percentile_approx(error_of("predicted"), pct / 100).alias(f"error_p{pct}") for pct in (10, 90)),
+    )
+
+
 def ranking_quality(scored: DataFrame, prediction: str, depth: int = 10) -> DataFrame:
     """Per user with two or more held-out businesses: how well predictions order them (DCG and NDCG)."""
     pairs = labelled(scored).dropna(subset=PAIR).groupBy(*PAIR)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.stars import NEUTRAL_STARS
 from starcast.operators.ratings import rating_matrix
-from starcast.operators.skew import lookup
+from starcast.operators.skew import fits_broadcast, lookup
 from starcast.sources.scratch import materialize, release
 
 
@@ -68,12 +68,13 @@ class RatingIndex:
                      WHEN business_degree IS NULL THEN user_mean END AS fallback""",
         )
 
-    def with_ids(self, rows: DataFrame, kind: str, **columns: str) -> DataFrame:
-        """Add, under each keyword, the id of the node of that ``kind`` in the column it names."""
-        named = rows
+    def with_ids(self, rows: DataFrame, **columns: str) -> DataFrame:
+        """Add, under each keyword, the id of the node in the column that it names."""
+        ids = self.nodes.select("node", "id")
+        # Without a broadcast the rows are also read to find their hot nodes, so they are computed once.
+        named = stored = rows if fits_broadcast(ids) else materialize(rows, "numbered")
         for name, number in columns.items():
-            ids = self.nodes.where(F.col("kind") == kind).selectExpr(f"node AS {number}", f"id AS {name}")
-            named = lookup(named, ids, number, like=self.cells.select(F.col(kind).alias(number)))
+            named = lookup(named, ids.toDF(number, name), number, like=stored)
         return named
 
 

@@ -8,6 +8,7 @@ requested one. How alike two businesses are depends on how many raters they have
 * three or more: the Pearson correlation of those users' ratings.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,9 +50,10 @@ class NeighborModel:
 
     def neighbors(self, requests: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
         """The ``k`` rated businesses with the highest signed weight for each of :func:`warm_requests`."""
-        candidates = contenders(requests, history_of(self.index.cells), self.corated, k)
-        weighed = lookup(candidates, self.corated, ["business", "neighbor"], like=requests).select(
-            *_REQUEST, "neighbor", "stars", _weight().alias("weight")
+        history = history_of(self.index.cells)
+        pair = {"business": requests, "neighbor": history}
+        weighed = lookup(contenders(requests, history, self.corated, k), self.corated, list(pair), like=pair).select(
+            *_REQUEST, "business_mean", "neighbor", "neighbor_mean", "stars", _weight().alias("weight")
         )
         return top_k(weighed, _REQUEST, [denoised("weight").desc(), "neighbor"], k, "neighbor_rank")
 
@@ -91,14 +93,17 @@ def item_cf_predict(ratings: DataFrame, pairs: DataFrame, k: int = N_NEIGHBORS)
     return NeighborModel.fit(index, warm_requests(routed)).score(routed, pairs.columns, k)
 
 
-def predict_for_each_k(ratings: DataFrame, pairs: DataFrame, ks: tuple[int, ...]) -> DataFrame:
-    """Add ``prediction_<k>`` to every row of ``pairs`` for each of ``ks``, from one ranking."""
+def predict_variants(ratings: DataFrame, pairs: DataFrame, k: int, formulas: Mapping[str, Column]) -> DataFrame:
+    """Add a prediction under each name in ``formulas``, all from one ranking of ``k`` neighbours.
+
+    A formula aggregates a request's rows of :meth:`NeighborModel.neighbors`, as :func:`weighted_rating` does.
+    """
     index = RatingIndex.build(ratings)
     routed = route_once(index, pairs)
     requests = warm_requests(routed)
-    ranked = NeighborModel.fit(index, requests).neighbors(requests, max(ks))
-    scores = ranked.groupBy(*_REQUEST).agg(*(weighted_rating(k).alias(f"score_{k}") for k in ks))
-    predictions = (f"coalesce(fallback, score_{k}) AS prediction_{k}" for k in ks)
+    ranked = NeighborModel.fit(index, requests).neighbors(requests, k)
+    scores = ranked.groupBy(*_REQUEST).agg(*(formula.alias(name) for name, formula in formulas.items()))
+    predictions = (f"coalesce(fallback, {name}) AS {name}" for name in formulas)
     return lookup(routed, scores, _REQUEST).selectExpr(*pairs.columns, *predictions)
 
 
@@ -113,8 +118,7 @@ def sampled_cf_predict(
     request that touches neither case gets the exact value.
     """
     index = RatingIndex.build(ratings)
-    named = index.with_ids(index.with_ids(index.cells, "user", user_id="user"), "business", business_id="business")
-    draws = named.select(
+    draws = index.with_ids(index.cells, user_id="user", business_id="business").select(
         *index.cells.columns, _draw("user_id").alias("rater_draw"), _draw("user_id, business_id").alias("cell_draw")
     )
     cells = materialize(draws, "drawn-cells")
@@ -159,7 +163,7 @@ def explain_neighbors(ratings: DataFrame, pairs: DataFrame, k: int = N_NEIGHBORS
     counts = both_ways(counts.selectExpr("business AS a", "neighbor AS b", "n_shared"), "business", "neighbor")
     counted = lookup(chosen, counts, ["business", "neighbor"])
     described = lookup(counted, index.businesses, "business", like=chosen)
-    named = index.with_ids(index.with_ids(described, "user", user_id="user"), "business", neighbor_id="neighbor")
+    named = index.with_ids(described, user_id="user", neighbor_id="neighbor")
     return named.select("user_id", "business_id", "neighbor_rank", "neighbor_id", _n_corated(), "weight", "stars")
 
 

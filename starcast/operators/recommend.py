@@ -24,8 +24,8 @@ def top_n_recommendations(index: RatingIndex, business_profiles: DataFrame, n: i
     """
     closed_ids = last_profiles(business_profiles, "business_id").where("is_open = 0").select("business_id")
     closed = index.businesses.join(closed_ids, "business_id", "left_semi").selectExpr("business AS peer")
-    open_peers = lookup(closest_peers(index), closed, "peer", "left_anti", index.cells.selectExpr("business AS peer"))
-    peers = materialize(open_peers.select("business", "peer", "weight"), "open-peers")
+    all_peers = materialize(closest_peers(index).select("business", "peer", "weight"), "peers")
+    peers = lookup(all_peers, closed, "peer", "left_anti")
 
     votes = lookup(spread(index.cells.select("user", "business", "stars")), peers, "business", "inner")
     # What a user has rated joins the same aggregation as a veto, which saves an anti-join.
@@ -37,7 +37,7 @@ def top_n_recommendations(index: RatingIndex, business_profiles: DataFrame, n: i
     )
     unrated = scored.where("n_sources = n_ballots")
     listed = top_k(unrated, ["user"], [denoised("score").desc(), "peer"], n, "list_rank")
-    named = index.with_ids(index.with_ids(listed, "user", user_id="user"), "business", business_id="peer")
+    named = index.with_ids(listed, user_id="user", business_id="peer")
     return named.select("user_id", "list_rank", "business_id", "score", "n_sources")
 
 

@@ -6,13 +6,13 @@ retried task sends every row where it went before.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.session import shuffle_partitions
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize_counted
 
 HOT_SHARE = 0.002
 TILE_ROWS = 1000
@@ -35,19 +35,26 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    like: DataFrame | Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a bounded few, per key.
 
     Finding the hot keys takes a pass over ``rows``. Where that would be costly, ``like`` names a
-    cheaper DataFrame with the same hot values in some of the key columns. The salted join shuffles
-    both sides afresh, so adaptive execution can still split what no salt can: exact copies of a row.
+    cheaper DataFrame with the same hot keys, or one for each key column; a key is then hot if all
+    its parts are. The salted join shuffles both sides afresh, so adaptive execution can still split
+    what no salt can: exact copies of a row.
     """
     keys = _as_list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    witness = rows if like is None else like
-    salt = _Salt(witness, [key for key in keys if key in witness.columns])
+    if isinstance(like, Mapping):
+        salt = _Salt(*(like[key].select(key) for key in keys))
+    else:
+        salt = _Salt((rows if like is None else like).select(*keys))
     return salt.scatter(rows).join(salt.replicate(table), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -68,7 +75,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_
         F.expr(f"ceil(count_if(is_left) / {tile_rows}) AS _rows"),
         F.expr(f"ceil(count_if(NOT is_left) / {tile_rows}) AS _columns"),
     )
-    grids = materialize(sizes.where("_rows > 1 OR _columns > 1"), "tile-grids")
+    grids, n_large_keys = materialize_counted(sizes.where("_rows > 1 OR _columns > 1"), "tile-grids")
+    # A fixed number of tasks, or Spark would merge them by their small input and not their large output.
+    n_tasks = shuffle_partitions(left.sparkSession)
+    if n_large_keys == 0:
+        return left.repartition(n_tasks, *keys).join(right.repartition(n_tasks, *keys), keys)
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         sized = lookup(side, grids, keys).fillna(1, ["_rows", "_columns"]).where("_rows > 0 AND _columns > 0")
@@ -76,7 +87,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")).alias(own),
             F.explode(F.expr(f"sequence(0, {other}s - 1)")).alias(other),
-        ).repartition(shuffle_partitions(side.sparkSession), *keys, "_row", "_column")
+        ).repartition(n_tasks, *keys, "_row", "_column")
 
     matches = tiles(left, "_row", "_column").join(tiles(right, "_column", "_row"), [*keys, "_row", "_column"])
     return matches.drop("_row", "_column")
@@ -91,7 +102,7 @@ class PinnedRows:
 
     def __init__(self, rows: DataFrame, key: str):
         self._rows, self._key = rows, key
-        self._salt = None if fits_broadcast(rows) else _Salt(rows, [key])
+        self._salt = None if fits_broadcast(rows) else _Salt(rows.select(key))
         if self._salt:
             self._rows = self._placed(self._salt.scatter(rows)).sortWithinPartitions(key, "_salt").persist()
 
@@ -116,13 +127,16 @@ class PinnedRows:
 class _Salt:
     """Splits the keys that hold over ``HOT_SHARE`` of the rows, and more rows than there are salts."""
 
-    def __init__(self, rows: DataFrame, keys: list[str]):
+    def __init__(self, *key_parts: DataFrame):
         # Salts land on tasks by hash, so it takes several for each task to fill them evenly.
-        self._width = max(4 * shuffle_partitions(rows.sparkSession), _MIN_SALTS)
-        digest = f"xxhash64({', '.join(keys)})"
-        counts = _frequent_digests(rows.selectExpr(f"{digest} AS digest"))
+        self._width = max(4 * shuffle_partitions(key_parts[0].sparkSession), _MIN_SALTS)
+        self._is_hot = F.expr(" AND ".join(map(self._hot_condition, key_parts)))
+
+    def _hot_condition(self, keys: DataFrame) -> str:
+        digest = f"xxhash64({', '.join(keys.columns)})"
+        counts = _frequent_digests(keys.selectExpr(f"{digest} AS digest"))
         listed = ", ".join(f"{value}L" for value, count in counts.items() if count > self._width)
-        self._is_hot: Column = F.expr(f"{digest} IN ({listed})" if listed else "false")
+        return f"{digest} IN ({listed})" if listed else "false"
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         hashable = (name for name, kind in rows.dtypes if "map<" not in kind)

@@ -12,7 +12,7 @@ from starcast.jobs.predict import run_prediction_job
 from starcast.jobs.resumable import ScoringRun
 from starcast.jobs.serving import ModelRegistry, save_predictor, score_delivered_files
 from starcast.operators import tuning
-from starcast.operators.evaluation import accuracy_report, labelled
+from starcast.operators.evaluation import accuracy_report, calibration, labelled
 from starcast.operators.hybrid import PREDICTORS, HybridPredictor, HybridSettings, TreePredictor, hybrid_predict
 from starcast.operators.ordering import number_rows
 from starcast.plans.features import feature_tables, training_features
@@ -111,6 +111,11 @@ def explain_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tree_predictor(spark, data_dir, SHORT_MODEL).explain(read_requests(spark, data_dir))
 
 
+def hybrid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a prediction shown as four stars means four stars, for the blend and its two predictors."""
+    return calibration(_labelled_scores(spark, data_dir, SHORT_MODEL), PREDICTORS)
+
+
 def blend_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the weight of the neighbour predictor in the blend by held-out RMSE."""
     return tuning.blend_weight_sweep(_labelled_scores(spark, data_dir, SHORT_MODEL))

@@ -66,6 +66,16 @@ SELECT user_id, count(*) AS n_ratings, avg(stars) AS mean_stars, list_sort(list(
 FROM ({VALID_RATINGS_SQL}) GROUP BY ALL"""
 
 
+def user_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted businesses of every user, in pages of 1,000 so that a bulk rater fits too."""
+    return ratings.partner_pages(read_table(spark, data_dir, "ratings"), "user_id", "business_id")
+
+
+USER_HISTORY_PAGES_SQL = f"""
+SELECT user_id, (skipped // 1000 + 1)::INT AS page_no, business_ids[skipped + 1 : skipped + 1000] AS business_ids
+FROM (SELECT *, unnest(range(0, len(business_ids), 1000)) AS skipped FROM ({USER_RATING_HISTORY_SQL}))"""
+
+
 def baseline_rmse_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out errors of the five simple predictors that any real one must beat."""
     return baselines.compare_baselines(

@@ -46,4 +46,4 @@ def test_query_equals_its_definition(comparisons, name, tables):
 
 
 def test_definitions_are_found():
-    assert len(DEFINED) >= 52
+    assert len(DEFINED) >= 54

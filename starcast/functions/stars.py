@@ -37,8 +37,3 @@ def denoised(value: Column | str) -> Column:
     Plain arithmetic, because Spark's own rounding builds a decimal object for every row.
     """
     return F.floor((F.col(value) if isinstance(value, str) else value) * 1e9 + 0.5) / 1e9
-
-
-def fold_of_pair(n_folds: int) -> Column:
-    """A cross-validation fold, fixed by the two ids so that a pair's repeats stay together."""
-    return F.expr(f"int(bigint(conv(left(sha2(concat(user_id, ',', business_id), 256), 8), 16, 10)) % {n_folds})")

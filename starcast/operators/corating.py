@@ -21,14 +21,17 @@ from starcast.sources.scratch import materialize
 HUB_DEGREE = 128
 
 
-def links_of(cells: DataFrame, kind: str, focus: DataFrame | None = None) -> DataFrame:
-    """Links for comparing nodes of one ``kind``; with ``focus``, only its nodes with all others."""
+def links_of(cells: DataFrame, kind: str, wanted: str = "true") -> DataFrame:
+    """Links for comparing the nodes of one ``kind``. ``wanted`` is a SQL condition on the cells."""
     other = "user" if kind == "business" else "business"
-    links = cells.selectExpr(f"{kind} AS node", f"{other} AS via", "stars", f"{other}_degree AS via_degree")
-    if focus is None:
-        return links.withColumn("wanted", F.lit(True))
-    wanted = focus.selectExpr(f"{kind} AS node", "true AS wanted").distinct()
-    return materialize(lookup(links, wanted, "node").fillna(False, "wanted"), "links")
+    ends = (f"{kind} AS node", f"{other} AS via", f"{other}_degree AS via_degree")
+    return cells.selectExpr(*ends, "stars", f"{wanted} AS wanted")
+
+
+def focused_links(cells: DataFrame, kind: str, focus: DataFrame) -> DataFrame:
+    """Links for comparing only the nodes that occur in ``focus`` with all others of their ``kind``."""
+    marked = lookup(cells, focus.selectExpr(kind, "true AS in_focus").distinct(), kind)
+    return materialize(links_of(marked, kind, "in_focus IS NOT NULL"), "links")
 
 
 def hubs_dominate(rows: DataFrame, degree: str, hub_degree: int = HUB_DEGREE) -> bool:
@@ -68,9 +71,12 @@ def listed_moments(links: DataFrame, pairs: DataFrame, hub_degree: int = HUB_DEG
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    """Each row of ``a`` and ``b`` twice, once in each direction, under new names."""
-    others = [name for name in pairs.columns if name not in ("a", "b")]
-    return pairs.selectExpr(f"stack(2, a, b, b, a) AS ({first}, {second})", *others)
+    """Each row of ``a`` and ``b`` twice, once in each direction, under new names.
+
+    All columns pass through the generator, so a later filter reads them and does not compute them again.
+    """
+    others = "".join(f", {name}" for name in pairs.columns if name not in ("a", "b"))
+    return pairs.selectExpr(f"stack(2, a, b{others}, b, a{others}) AS ({first}, {second}{others})")
 
 
 class _Pairing:

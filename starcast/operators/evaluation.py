@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.functions.draws import hashed_draw
 from starcast.functions.errors import ERROR_BUCKETS, bucket_counts, error_of, rmse
 from starcast.functions.stars import clip_to_scale, denoised, on_scale
 from starcast.operators.ordering import top_k
@@ -99,7 +100,7 @@ def rmse_interval(scored: DataFrame, prediction: str, n_resamples: int = 1000, l
     draws = spread(users.selectExpr("xxhash64(user_id) AS seed", "n", "squares")).selectExpr(
         "*", f"explode(sequence(0, {n_resamples})) AS resample"
     )
-    weighted = draws.selectExpr("*", "pmod(xxhash64(seed, resample), 1000000000) / 1e9 AS chance").selectExpr(
+    weighted = draws.withColumn("chance", hashed_draw("seed", "resample")).selectExpr(
         "*", f"if(resample = 0, 1, {_poisson_count('chance')}) AS times"
     )
     resamples = weighted.groupBy("resample").agg(

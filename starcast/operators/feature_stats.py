@@ -51,7 +51,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("a", "b")
         .agg(
             F.expr("count(*) AS n_rows"),
-            F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS correlation"),
+            F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS ratio"),
+            # Merging partial results can leave a constant column a trace of variance.
+            F.expr("min(x) < max(x) AND min(y) < max(y) AS both_vary"),
         )
     )
     pairs = rows.sparkSession.range(1).selectExpr(each_pair)
@@ -59,7 +61,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.get(F.lit(names), "a").alias("column_a"),
         F.get(F.lit(names), "b").alias("column_b"),
         F.expr("coalesce(n_rows, 0) AS n_rows"),
-        "correlation",
+        F.expr("if(both_vary, ratio, NULL) AS correlation"),
     )
 
 

@@ -8,7 +8,7 @@ from starcast.operators.corating import both_ways
 from starcast.operators.index import RatingIndex
 from starcast.operators.ratings import valid_ratings
 from starcast.operators.skew import PinnedRows, lookup
-from starcast.sources.scratch import materialize, materialize_counted, release, repeat
+from starcast.sources.scratch import materialize, release, repeat
 
 
 def connected_components(index: RatingIndex) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(index: RatingIndex) -> DataFrame:
 
     housed = index.nodes.join(homes.withColumnRenamed("user", "node"), "node", "left")
     members = materialize(housed.selectExpr("kind", "id", "coalesce(home, node) AS home"), "housed")
-    rooted = materialize(lookup(members, roots, "home").selectExpr("kind", "id", "coalesce(root, home) AS root"), "roots")
+    traced = lookup(members, roots, "home").selectExpr("kind", "id", "coalesce(root, home) AS root")
+    rooted = materialize(traced, "roots")
     components = rooted.groupBy("root").agg(
         F.expr("min(id) FILTER (WHERE kind = 'business') AS component"),
         F.expr("count_if(kind = 'user') AS n_users"),
@@ -41,8 +42,8 @@ def _roots(links: DataFrame) -> DataFrame:
     moves = []
     while True:
         distinct = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        remaining, n_links = materialize_counted(distinct, "links")
-        if n_links == 0:
+        remaining = materialize(distinct, "links")
+        if remaining.isEmpty():
             break
         choices = both_ways(remaining, "node", "other").selectExpr("node", "explode(array(node, other)) AS choice")
         move = materialize(choices.groupBy("node").agg(F.expr("min_by(choice, xxhash64(choice)) AS root")), "moves")
@@ -69,8 +70,8 @@ def dense_core(index: RatingIndex, min_links: int = 5) -> DataFrame:
     counts = index.nodes.selectExpr("node", "degree AS n_links")
     superseded: list[DataFrame] = []
     while True:
-        leaving, n_leaving = materialize_counted(counts.where(f"n_links < {min_links}").select("node"), "leaving")
-        if n_leaving == 0:
+        leaving = materialize(counts.where(f"n_links < {min_links}").select("node"), "leaving")
+        if leaving.isEmpty():
             break
         losses = lookup(links, leaving, "node", "left_semi").selectExpr("other AS node", "-1L AS n_links")
         # A node that went earlier has only losses here, which leaves it below zero.

@@ -5,23 +5,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.stars import NEUTRAL_STARS
 from starcast.operators.ratings import rating_matrix
 from starcast.operators.skew import fits_broadcast, lookup
 from starcast.sources.scratch import materialize, release
 
+NODE_PAIR = ("user", "business")
+
 
 @dataclass(frozen=True)
 class RatingIndex:
     """Users and businesses as numbered nodes, and the ratings as cells that link them.
 
     Pairing operators shuffle many times more rows than they read, so they work on 8-byte numbers
-    instead of string ids. Numbers are unique across both kinds, all businesses come before all
-    users, and within a kind they rise with the id, so "ties go to the lower id" holds for them too.
+    instead of string ids. Numbers are unique across both kinds, and within a kind they rise with
+    the id, so a tie that goes to the lower number goes to the lower id.
 
-    ``nodes`` has ``node, kind, id, degree, n_ratings, mean, varies``; ``degree`` counts distinct
-    partners. ``cells`` has ``user, business, stars, n_ratings, user_degree, business_degree,
-    business_mean``.
+    ``nodes`` has ``node, kind, id, degree, mean, varies``; ``degree`` counts distinct partners.
+    ``cells`` has ``user, business, stars, user_degree, business_degree, business_mean``.
     """
 
     nodes: DataFrame
@@ -33,40 +33,29 @@ class RatingIndex:
         ends = matrix.selectExpr("stack(2, 'business', business_id, 'user', user_id) AS (kind, id)", "*")
         described = ends.groupBy("kind", "id").agg(
             F.expr("count(*) AS degree"),
-            F.expr("sum(n_ratings) AS n_ratings"),
             F.expr("sum(total_stars) / sum(n_ratings) AS mean"),
             F.expr("min(stars) < max(stars) AS varies"),
         )
         numbered = described.orderBy("kind", "id").withColumn("node", F.monotonically_increasing_id())
         nodes = materialize(numbered, "nodes")
-        cells = _with_both_nodes(matrix, nodes).select(
-            "user", "business", "stars", "n_ratings", "user_degree", "business_degree", "business_mean"
-        )
-        index = cls(nodes, materialize(cells, "cells"))
+        figures = ("stars", "user_degree", "business_degree", "business_mean")
+        index = cls(nodes, materialize(_with_nodes(matrix, nodes).select(*NODE_PAIR, *figures), "cells"))
         release(matrix)
         return index
 
     @property
     def users(self) -> DataFrame:
+        """``user, user_id, user_degree, user_mean, user_varies``."""
         return _of_kind(self.nodes, "user")
 
     @property
     def businesses(self) -> DataFrame:
+        """``business, business_id, business_degree, business_mean, business_varies``."""
         return _of_kind(self.nodes, "business")
 
-    def route(self, pairs: DataFrame) -> DataFrame:
-        """Add to each requested pair its two nodes, its ``route`` and, unless warm, its ``fallback``.
-
-        A pair is ``warm`` if both ids have ratings. A known user at a ``new_business`` gets their own
-        mean; a ``new_user``, and a pair that is ``both_new``, get the neutral rating.
-        """
-        return _with_both_nodes(pairs, self.nodes).selectExpr(
-            "*",
-            """CASE WHEN user_degree IS NULL THEN if(business_degree IS NULL, 'both_new', 'new_user')
-                    ELSE if(business_degree IS NULL, 'new_business', 'warm') END AS route""",
-            f"""CASE WHEN user_degree IS NULL THEN {NEUTRAL_STARS}D
-                     WHEN business_degree IS NULL THEN user_mean END AS fallback""",
-        )
+    def with_nodes(self, pairs: DataFrame) -> DataFrame:
+        """Add the columns of :attr:`users` and :attr:`businesses`; they are null for an unknown id."""
+        return _with_nodes(pairs, self.nodes)
 
     def with_ids(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Add, under each keyword, the id of the node in the column that it names."""
@@ -79,10 +68,10 @@ class RatingIndex:
 
 
 def _of_kind(nodes: DataFrame, kind: str) -> DataFrame:
-    figures = (f"{name} AS {kind}_{name}" for name in ("id", "degree", "n_ratings", "mean", "varies"))
-    return nodes.where(F.col("kind") == kind).selectExpr(f"node AS {kind}", *figures)
+    figures = (f"{name} AS {kind}_{name}" for name in ("id", "degree", "mean", "varies"))
+    return nodes.where(f"kind = '{kind}'").selectExpr(f"node AS {kind}", *figures)
 
 
-def _with_both_nodes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _with_nodes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     with_business = lookup(pairs, _of_kind(nodes, "business"), "business_id")
     return lookup(with_business, _of_kind(nodes, "user"), "user_id", like=pairs)

@@ -14,19 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.draws import hashed_draw
 from starcast.functions.similarity import corated_weight, gap_weight
 from starcast.functions.stars import NEUTRAL_STARS, denoised
 from starcast.operators.candidates import contenders, history_of, whole_histories
-from starcast.operators.corating import both_ways, links_of, listed_moments, shared_moments
-from starcast.operators.index import RatingIndex
+from starcast.operators.corating import both_ways, focused_links, links_of, listed_moments, shared_moments
+from starcast.operators.index import NODE_PAIR, RatingIndex
 from starcast.operators.ordering import top_k
+from starcast.operators.routing import Requests
 from starcast.operators.skew import lookup
 from starcast.sources.scratch import materialize
 
 N_NEIGHBORS = 10
 
-_REQUEST = ["user", "business"]
-
 
 @dataclass(frozen=True)
 class NeighborModel:
@@ -39,45 +39,31 @@ class NeighborModel:
     corated: DataFrame
 
     @classmethod
-    def fit(cls, index: RatingIndex, requests: DataFrame | None = None) -> "NeighborModel":
-        """A model for any request, or a smaller one for just the businesses in ``requests``."""
-        return cls.from_links(index, links_of(index.cells, "business", requests))
-
-    @classmethod
-    def from_links(cls, index: RatingIndex, links: DataFrame) -> "NeighborModel":
-        weights = shared_moments(links, 2).select("a", "b", corated_weight().alias("corated_weight"))
+    def fit(cls, index: RatingIndex, links: DataFrame | None = None) -> "NeighborModel":
+        """A model for any request, or a smaller one for just the businesses that ``links`` focus on."""
+        totals = shared_moments(links_of(index.cells, "business") if links is None else links, 2)
+        weights = totals.select("a", "b", corated_weight().alias("corated_weight"))
         return cls(index, materialize(both_ways(weights, "business", "neighbor"), "corated"))
 
-    def neighbors(self, requests: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
-        """The ``k`` rated businesses with the highest signed weight for each of :func:`warm_requests`."""
+    def neighbors(self, requests: Requests, k: int = N_NEIGHBORS) -> DataFrame:
+        """The ``k`` rated businesses with the highest signed weight for each distinct warm request."""
         history = history_of(self.index.cells)
-        pair = {"business": requests, "neighbor": history}
-        weighed = lookup(contenders(requests, history, self.corated, k), self.corated, list(pair), like=pair).select(
-            *_REQUEST, "business_mean", "neighbor", "neighbor_mean", "stars", _weight().alias("weight")
+        candidates = contenders(requests.warm, history, self.corated, k)
+        pair = {"business": requests.warm, "neighbor": history}
+        weighed = lookup(candidates, self.corated, list(pair), like=pair).select(
+            *NODE_PAIR, "business_mean", "neighbor", "neighbor_mean", "stars", _weight().alias("weight")
         )
-        return top_k(weighed, _REQUEST, [denoised("weight").desc(), "neighbor"], k, "neighbor_rank")
+        return top_k(weighed, NODE_PAIR, [denoised("weight").desc(), "neighbor"], k, "neighbor_rank")
 
     def predict(self, pairs: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
         """See :func:`item_cf_predict`."""
-        return self.score(route_once(self.index, pairs), pairs.columns, k)
-
-    def score(self, routed: DataFrame, columns: list[str], k: int) -> DataFrame:
-        """:meth:`predict` for pairs that are routed already, keeping their ``columns``."""
-        scores = self.neighbors(warm_requests(routed), k).groupBy(*_REQUEST).agg(weighted_rating().alias("warm_score"))
-        return lookup(routed, scores, _REQUEST).selectExpr(
-            *columns, "route", "coalesce(user_degree, 0) AS n_rated", "coalesce(fallback, warm_score) AS cf_prediction"
-        )
+        return self.score(Requests.of(pairs, self.index), k, {"cf_prediction": weighted_rating()})
 
-
-def route_once(index: RatingIndex, pairs: DataFrame) -> DataFrame:
-    """The routed pairs as a table, since scoring reads them several times."""
-    return materialize(index.route(pairs), "routed")
-
-
-def warm_requests(routed: DataFrame) -> DataFrame:
-    """Each distinct request whose user and business both have ratings."""
-    figures = ("user_degree", "business_degree", "business_mean", "business_varies")
-    return routed.where("route = 'warm'").select(*_REQUEST, *figures).distinct()
+    def score(self, requests: Requests, k: int, formulas: Mapping[str, Column]) -> DataFrame:
+        """See :func:`predict_variants`."""
+        scores = self.neighbors(requests, k).groupBy(*NODE_PAIR).agg(*(formulas[name].alias(name) for name in formulas))
+        predictions = (f"coalesce(fallback, {name}) AS {name}" for name in formulas)
+        return requests.answer(scores, "route", "coalesce(user_degree, 0) AS n_rated", *predictions)
 
 
 def weighted_rating(k: int | None = None) -> Column:
@@ -88,9 +74,7 @@ def weighted_rating(k: int | None = None) -> Column:
 
 def item_cf_predict(ratings: DataFrame, pairs: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
     """Add ``cf_prediction`` to every row of ``pairs``, with its ``route`` and the user's ``n_rated``."""
-    index = RatingIndex.build(ratings)
-    routed = route_once(index, pairs)
-    return NeighborModel.fit(index, warm_requests(routed)).score(routed, pairs.columns, k)
+    return predict_variants(ratings, pairs, k, {"cf_prediction": weighted_rating()})
 
 
 def predict_variants(ratings: DataFrame, pairs: DataFrame, k: int, formulas: Mapping[str, Column]) -> DataFrame:
@@ -98,13 +82,8 @@ def predict_variants(ratings: DataFrame, pairs: DataFrame, k: int, formulas: Map
 
     A formula aggregates a request's rows of :meth:`NeighborModel.neighbors`, as :func:`weighted_rating` does.
     """
-    index = RatingIndex.build(ratings)
-    routed = route_once(index, pairs)
-    requests = warm_requests(routed)
-    ranked = NeighborModel.fit(index, requests).neighbors(requests, k)
-    scores = ranked.groupBy(*_REQUEST).agg(*(formula.alias(name) for name, formula in formulas.items()))
-    predictions = (f"coalesce(fallback, {name}) AS {name}" for name in formulas)
-    return lookup(routed, scores, _REQUEST).selectExpr(*pairs.columns, *predictions)
+    index, requests, links = _prepare(ratings, pairs)
+    return NeighborModel.fit(index, links).score(requests, k, formulas)
 
 
 def sampled_cf_predict(
@@ -118,35 +97,30 @@ def sampled_cf_predict(
     request that touches neither case gets the exact value.
     """
     index = RatingIndex.build(ratings)
-    draws = index.with_ids(index.cells, user_id="user", business_id="business").select(
-        *index.cells.columns, _draw("user_id").alias("rater_draw"), _draw("user_id, business_id").alias("cell_draw")
-    )
-    cells = materialize(draws, "drawn-cells")
-    links = cells.selectExpr(
-        "business AS node",
-        "user AS via",
-        "stars",
-        "user_degree AS via_degree",
-        f"rater_draw * business_degree < {audience_size} AS wanted",
+    drawn = index.with_ids(index.cells, user_id="user", business_id="business").select(
+        *index.cells.columns,
+        (hashed_draw("user_id") * F.col("business_degree") < audience_size).alias("in_audience"),
+        (hashed_draw("user_id", "business_id") * F.col("user_degree") < history_size).alias("in_history"),
     )
+    cells = materialize(drawn, "drawn-cells")
     thinned = RatingIndex(
         index.nodes.withColumn("degree", F.expr(f"if(kind = 'user', least(degree, {history_size}), degree)")),
-        cells.where(f"cell_draw * user_degree < {history_size}"),
+        cells.where("in_history"),
     )
-    scored = NeighborModel.from_links(thinned, links).predict(pairs, k)
+    scored = NeighborModel.fit(thinned, links_of(cells, "business", wanted="in_audience")).predict(pairs, k)
     return scored.drop("n_rated").fillna(NEUTRAL_STARS, "cf_prediction")
 
 
 def needed_similarity(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """The weight and number of common raters of every pair of businesses that scoring compares."""
-    index = RatingIndex.build(ratings)
-    requests = materialize(warm_requests(index.route(pairs)), "requests")
-    needed = _with_common_raters(index, requests, whole_histories(requests, history_of(index.cells)))
+    index, requests, links = _prepare(ratings, pairs)
+    history = history_of(index.cells)
+    needed = _with_common_raters(links, whole_histories(requests.warm, history))
     neighbors = index.businesses.selectExpr(
         "business AS neighbor", "business_id AS neighbor_id", "business_mean AS neighbor_mean"
     )
     described = lookup(needed, index.businesses, "business", like=index.cells)
-    return lookup(described, neighbors, "neighbor", like=history_of(index.cells)).select(
+    return lookup(described, neighbors, "neighbor", like=history).select(
         F.least("business_id", "neighbor_id").alias("business_a"),
         F.greatest("business_id", "neighbor_id").alias("business_b"),
         _n_corated(),
@@ -156,19 +130,24 @@ def needed_similarity(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def explain_neighbors(ratings: DataFrame, pairs: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
     """The neighbours behind each distinct warm request, with their weights and the user's stars."""
-    index = RatingIndex.build(ratings)
-    requests = materialize(warm_requests(index.route(pairs)), "requests")
-    chosen = materialize(NeighborModel.fit(index, requests).neighbors(requests, k), "neighbors")
-    counts = _with_common_raters(index, requests, chosen).where("n_shared > 0 AND business <> neighbor")
-    counts = both_ways(counts.selectExpr("business AS a", "neighbor AS b", "n_shared"), "business", "neighbor")
-    counted = lookup(chosen, counts, ["business", "neighbor"])
-    described = lookup(counted, index.businesses, "business", like=chosen)
+    index, requests, links = _prepare(ratings, pairs)
+    ranked = NeighborModel.fit(index, links).neighbors(requests, k)
+    chosen = materialize(ranked.drop("business_mean", "neighbor_mean"), "neighbors")
+    met = _with_common_raters(links, chosen).where("n_shared > 0 AND business <> neighbor")
+    counts = both_ways(met.selectExpr("business AS a", "neighbor AS b", "n_shared"), "business", "neighbor")
+    described = lookup(lookup(chosen, counts, ["business", "neighbor"]), index.businesses, "business", like=chosen)
     named = index.with_ids(described, user_id="user", neighbor_id="neighbor")
     return named.select("user_id", "business_id", "neighbor_rank", "neighbor_id", _n_corated(), "weight", "stars")
 
 
-def _with_common_raters(index: RatingIndex, requests: DataFrame, compared: DataFrame) -> DataFrame:
-    links = links_of(index.cells, "business", requests)
+def _prepare(ratings: DataFrame, pairs: DataFrame) -> tuple[RatingIndex, Requests, DataFrame]:
+    """The index, the requests, and links that focus on the businesses that are asked for."""
+    index = RatingIndex.build(ratings)
+    requests = Requests.of(pairs, index)
+    return index, requests, focused_links(index.cells, "business", requests.warm)
+
+
+def _with_common_raters(links: DataFrame, compared: DataFrame) -> DataFrame:
     totals = listed_moments(links, compared.selectExpr("business AS a", "neighbor AS b"))
     return totals.select(
         F.col("a").alias("business"), F.col("b").alias("neighbor"), "n_shared", corated_weight().alias("corated_weight")
@@ -184,8 +163,3 @@ def _weight() -> Column:
 
 def _n_corated() -> Column:
     return F.expr("if(business = neighbor, business_degree, coalesce(n_shared, 0)) AS n_corated")
-
-
-def _draw(ids: str) -> Column:
-    """A number from 0 up to 1 that is fixed by the ids."""
-    return F.expr(f"pmod(xxhash64({ids}), 1000000000) / 1e9")

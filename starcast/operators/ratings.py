@@ -30,6 +30,11 @@ def overall_mean(ratings: DataFrame) -> float:
     return NEUTRAL_STARS if mean is None else mean
 
 
+def mean_ratings(ratings: DataFrame, kind: str) -> DataFrame:
+    """``user_id`` and ``user_mean``, or ``business_id`` and ``business_mean``."""
+    return valid_ratings(ratings).groupBy(f"{kind}_id").agg(F.avg("stars").alias(f"{kind}_mean"))
+
+
 def rating_matrix(ratings: DataFrame) -> DataFrame:
     """One row per business and user: the highest stars, and what the pair's repeats amount to."""
     return (

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Each broadcasts a side only if its size is within ``spark.sql.autoBroadcastJoinThreshold``, and
-otherwise shuffles with the hot keys split. Salts are hashes of the row, never random numbers, so a
-retried task sends every row where it went before.
+otherwise shuffles with the hot keys split. A salt is a hash of the row and of the partition it comes
+from: that parts exact copies too, and unlike a random number it is the same when a task is retried.
 """
 
 from collections import Counter
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.session import shuffle_partitions
-from starcast.sources.scratch import materialize_counted
+from starcast.sources.scratch import materialize
 
 HOT_SHARE = 0.002
 TILE_ROWS = 1000
@@ -23,10 +23,10 @@ _MAX_REMEMBERED = 256
 _remembered: dict[int, dict[int, int]] = {}
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's statistics put ``table`` within the session's broadcast threshold."""
+def fits_broadcast(table: DataFrame, share: float = 1) -> bool:
+    """Whether Spark's statistics put ``table`` within a ``share`` of the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * share
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -45,12 +45,14 @@ def lookup(
 
     Finding the hot keys takes a pass over ``rows``. Where that would be costly, ``like`` names a
     cheaper DataFrame with the same hot keys, or one for each key column; a key is then hot if all
-    its parts are. The salted join shuffles both sides afresh, so adaptive execution can still split
-    what no salt can: exact copies of a row.
+    its parts are. The salted join shuffles both sides afresh, which lets adaptive execution split
+    whatever skew remains.
     """
     keys = _as_list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    if fits_broadcast(rows):
+        return rows.join(table, keys, how)
     if isinstance(like, Mapping):
         salt = _Salt(*(like[key].select(key) for key in keys))
     else:
@@ -75,10 +77,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_
         F.expr(f"ceil(count_if(is_left) / {tile_rows}) AS _rows"),
         F.expr(f"ceil(count_if(NOT is_left) / {tile_rows}) AS _columns"),
     )
-    grids, n_large_keys = materialize_counted(sizes.where("_rows > 1 OR _columns > 1"), "tile-grids")
+    grids = materialize(sizes.where("_rows > 1 OR _columns > 1"), "tile-grids")
     # A fixed number of tasks, or Spark would merge them by their small input and not their large output.
     n_tasks = shuffle_partitions(left.sparkSession)
-    if n_large_keys == 0:
+    if grids.isEmpty():
         return left.repartition(n_tasks, *keys).join(right.repartition(n_tasks, *keys), keys)
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -102,7 +104,8 @@ class PinnedRows:
 
     def __init__(self, rows: DataFrame, key: str):
         self._rows, self._key = rows, key
-        self._salt = None if fits_broadcast(rows) else _Salt(rows.select(key))
+        # With a broadcast, the few tasks that hold the table do all the work, so it must be very little.
+        self._salt = None if fits_broadcast(rows, share=0.15) else _Salt(rows.select(key))
         if self._salt:
             self._rows = self._placed(self._salt.scatter(rows)).sortWithinPartitions(key, "_salt").persist()
 
@@ -140,7 +143,7 @@ class _Salt:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
-        salt = F.pmod(F.xxhash64(*hashable), F.lit(self._width)).cast("int")
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.lit(self._width)).cast("int")
         return rows.withColumn("_salt", F.when(self._is_hot, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:

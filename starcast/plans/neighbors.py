@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs.feed_updates import SimilarityStore
-from starcast.operators import item_cf, user_cf
+from starcast.operators import item_cf, routing, user_cf
 from starcast.operators.index import RatingIndex
 from starcast.plans.ratings import VALID_RATINGS_SQL
 from starcast.sources.scratch import scratch_path
@@ -71,8 +71,7 @@ def approx_cf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which requests have a new user or a new business, and give those their default rating."""
-    requests = read_requests(spark, data_dir)
-    return rating_index(spark, data_dir).route(requests).select(*requests.columns, "route", "fallback")
+    return routing.cold_start_routing(read_table(spark, data_dir, "ratings"), read_requests(spark, data_dir))
 
 
 COLD_START_ROUTING_SQL = f"{WITH_ITEM_CF_SQL} SELECT row_id, user_id, business_id, route, fallback FROM routed"

@@ -62,7 +62,7 @@ class _Maker:
                 [{"business_id": self.business(True), "time_slots": self.slots()} for _ in range(30)],
                 time_slots=pa.map_(pa.string(), pa.int64()),
             ),
-            "photos": _table([{"photo_id": f"p{place}", "business_id": self.business(True)} for place in range(20)] * 2),
+            "photos": _table([{"photo_id": f"p{n}", "business_id": self.business(True)} for n in range(20)] * 2),
             "tips": _table(self.tips(feed)),
             "rating_feed": _table(feed),
             "csv_lines": _lines(self.csv_files()),
@@ -90,7 +90,8 @@ class _Maker:
 
     def business_profile(self) -> dict:
         spellings = ("None", "true", "u'free'", " 3", "paid", "", None)
-        attributes = {a.key: self.sometimes(self.pick(list(a.codes)), *spellings) for a in ATTRIBUTES[self.pick([0, 2]) :]}
+        present = self.pick([ATTRIBUTES, ATTRIBUTES[2:]])
+        attributes = {entry.key: self.sometimes(self.pick(list(entry.codes)), *spellings) for entry in present}
         return {
             "business_id": self.business(True),
             "city": self.pick(["Åby", " åby ", "ÅBY", "Aby", "Lund", "Lund", "", None]),
@@ -106,7 +107,8 @@ class _Maker:
         return self.sometimes({f"Fri-{hour}": 9 for hour in range(self.pick([0, 1, 5]))}, None)
 
     def feed(self) -> list[dict]:
-        gaps = [timedelta(0), timedelta(minutes=30), timedelta(minutes=30) + TICK, timedelta(minutes=7), timedelta(days=1)]
+        half_hour = timedelta(minutes=30)
+        gaps = [timedelta(0), half_hour, half_hour + TICK, timedelta(minutes=7), timedelta(days=1)]
         delays = [timedelta(0), timedelta(seconds=2), timedelta(hours=-1), timedelta(days=7), timedelta(days=7) + TICK]
         clocks, reviews = {}, []
         for number in range(260):
@@ -152,7 +154,8 @@ class _Maker:
                     spoilt = self.pick([record, record.get("attributes") or record])
                     spoilt[self.pick(list(spoilt))] = self.pick(ODD_JSON_VALUES)
                 text = json.dumps(record | {"other": {"user_id": "x"}}, ensure_ascii=self.pick([True, False]))
-                texts += [self.sometimes(text, text[:-1], text + text, text + " x", text.upper())] * self.sometimes(1, 2)
+                line = self.sometimes(text, text[:-1], text + text, text + " x", text.upper())
+                texts += [line] * self.sometimes(1, 2)
             lines += [(f"{kind}.json", kind, text) for text in texts]
         return lines
 

@@ -21,14 +21,16 @@ def test_buckets_include_their_upper_edge_despite_noise(spark):
 def test_report_with_and_without_labels(spark):
     scored = frame(spark, [(5.0, 4.0), (3.0, 3.0), (1.0, 3.0), (math.nan, 3.0)], SCORED)
     assert_same_rows(accuracy_report(scored, {"p": "prediction"}), [("p", 3, 1.290994, 2, 1, 0, 0, 0)], 1e-6)
-    assert_same_rows(accuracy_report(scored.where("isnan(stars)"), {"p": "prediction"}), [("p", 0, None, 0, 0, 0, 0, 0)])
+    unlabelled = scored.where("isnan(stars)")
+    assert_same_rows(accuracy_report(unlabelled, {"p": "prediction"}), [("p", 0, None, 0, 0, 0, 0, 0)])
 
 
 def test_weight_sweep_equals_blending_for_each_weight(spark):
     stars, cf, model = columns = np.random.default_rng(0).uniform(1, 5, (3, 50))
     scored = frame(spark, columns.T.tolist(), "stars DOUBLE, cf_prediction DOUBLE, model_prediction DOUBLE")
     errors = [math.dist(a / 100 * cf + (1 - a / 100) * model, stars) / math.sqrt(50) for a in range(101)]
-    assert_same_rows(blend_weight_sweep(scored), [(a, 50, error, error == min(errors)) for a, error in enumerate(errors)])
+    expected = [(a, 50, error, error == min(errors)) for a, error in enumerate(errors)]
+    assert_same_rows(blend_weight_sweep(scored), expected)
 
 
 def test_the_blend_is_not_clipped(spark):

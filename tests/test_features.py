@@ -1,3 +1,4 @@
+from starcast.operators.feature_stats import correlations
 from starcast.operators.features import FEATURES, FeatureTables, SideInputs, business_features
 from tests.compare import assert_same_rows, frame
 
@@ -38,3 +39,9 @@ def test_absent_data_is_null_and_not_zero(spark):
             (None, None, None, None, None, None),
         ],
     )
+
+
+def test_a_constant_has_no_correlation_however_its_rows_are_partitioned(spark):
+    rows = spark.range(0, 1000, numPartitions=23).selectExpr("0.1D AS a", "0.7D AS b", "id / 3 AS c", "1 - id / 7 AS d")
+    constants = [(*pair, 1000, None) for pair in ("ab", "ac", "ad", "bc", "bd")]
+    assert_same_rows(correlations(rows, rows.columns), [*constants, ("c", "d", 1000, -1.0)])

@@ -88,7 +88,7 @@ def test_communities_of_the_tables_hold_most_ratings_inside(spark, medium_dir):
 @pytest.mark.parametrize("min_overlap", [0.5, 0.3])
 def test_no_overlapping_audience_is_missed(spark, min_overlap):
     chance = random.Random(9)
-    audiences = {f"b{number}": {"all", *map(str, chance.sample(range(16), chance.randint(3, 12)))} for number in range(60)}
+    audiences = {f"b{b}": {"all", *map(str, chance.sample(range(16), chance.randint(3, 12)))} for b in range(60)}
     expected = [
         (a, b, len(first & second), len(first & second) / len(first | second))
         for a, first in audiences.items()

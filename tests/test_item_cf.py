@@ -4,18 +4,12 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from starcast.operators.candidates import contenders, history_of, whole_histories
-from starcast.operators.corating import _Pairing, links_of, listed_moments, shared_moments
+from starcast.operators.corating import _Pairing, focused_links, links_of, listed_moments, shared_moments
 from starcast.operators.index import RatingIndex
-from starcast.operators.item_cf import (
-    NeighborModel,
-    item_cf_predict,
-    needed_similarity,
-    sampled_cf_predict,
-    warm_requests,
-)
+from starcast.operators.item_cf import NeighborModel, item_cf_predict, needed_similarity, sampled_cf_predict
+from starcast.operators.routing import Requests
 from starcast.plans import neighbors
 from starcast.sources.tables import read_table
 from tests.compare import assert_same_rows, frame, rows_of, run_sql
@@ -42,7 +36,7 @@ def with_hubs(seed: int) -> dict[str, dict[str, float]]:
     chance = random.Random(seed)
     sizes = [chance.randint(1, 5) for _ in range(70)] + [60, 45, 45, 30, 12, 9]
     return {
-        f"u{user}": {f"b{business:02d}": chance.choice([1, 2, 3, 3.5, 4, 5]) for business in chance.sample(range(60), size)}
+        f"u{user}": {f"b{b:02d}": chance.choice([1, 2, 3, 3.5, 4, 5]) for b in chance.sample(range(60), size)}
         for user, size in enumerate(sizes)
     }
 
@@ -117,8 +111,9 @@ def test_setting_hubs_aside_loses_no_pair_and_no_rating(hub_index, min_shared):
 def test_a_focus_keeps_just_the_pairs_that_touch_it(spark, hub_index):
     index, raters = hub_index
     focus = set(sorted(raters)[::7])
-    links = links_of(index.cells, "business", frame(spark, zip(focus), "business BIGINT"))
-    wanted = [(a, b) for a, b in combinations(sorted(raters), 2) if focus & {a, b} and len(raters[a].keys() & raters[b]) > 1]
+    links = focused_links(index.cells, "business", frame(spark, zip(focus), "business BIGINT"))
+    touching = (pair for pair in combinations(sorted(raters), 2) if focus.intersection(pair))
+    wanted = [(a, b) for a, b in touching if len(raters[a].keys() & raters[b]) >= 2]
     assert_right_moments(shared_moments(links, 2, hub_degree=4), raters, wanted)
 
 
@@ -142,22 +137,23 @@ def test_a_long_history_is_narrowed_without_losing_a_neighbor(spark):
     stars = [1, 2, 3, 3, 3, 4.5, 5, 1.5, 2.5, 4]
     history = {f"b{number:03d}": chance.choice(stars) for number in range(400)}
     history |= {f"c{number:02d}": 3.3 + (20 - number) * 1e-11 for number in range(20)}
-    others = {f"u{user}": {f"b{b:03d}": chance.randint(1, 5) for b in chance.sample(range(150), 3)} for user in range(90)}
+    others = {f"u{u}": {f"b{b:03d}": chance.randint(1, 5) for b in chance.sample(range(150), 3)} for u in range(90)}
     index = RatingIndex.build(ratings_of(spark, {"avid": history, "w": {"target": 3.25}, **others}))
     pairs = frame(spark, [("avid", business) for business in (*history, "target")] + [("u1", "b001")], PAIRS)
-    requests, model = warm_requests(index.route(pairs)), NeighborModel.fit(index)
+    requests, model = Requests.of(pairs, index), NeighborModel.fit(index)
     weights = {(business, neighbor): weight for business, neighbor, weight in rows_of(model.corated)}
 
     candidates = defaultdict(list)
-    for row in whole_histories(requests, history_of(index.cells)).toArrow().to_pylist():
-        weight = weights.get((row["business"], row["neighbor"]), 1 - abs(row["business_mean"] - row["neighbor_mean"]) / 5)
+    for row in whole_histories(requests.warm, history_of(index.cells)).toArrow().to_pylist():
+        by_means = 1 - abs(row["business_mean"] - row["neighbor_mean"]) / 5
+        weight = weights.get((row["business"], row["neighbor"]), by_means)
         if row["business"] == row["neighbor"] and row["business_degree"] > 2 and not row["business_varies"]:
             weight = 0
         candidates[row["user"], row["business"]].append((-round(weight, 9), row["neighbor"]))
     expected = [(*request, neighbor) for request, found in candidates.items() for _, neighbor in sorted(found)[:10]]
 
     assert_same_rows(model.neighbors(requests).select("user", "business", "neighbor"), expected)
-    narrowed = contenders(requests, history_of(index.cells), model.corated, 10).count()
+    narrowed = contenders(requests.warm, history_of(index.cells), model.corated, 10).count()
     assert narrowed < sum(map(len, candidates.values())) / 5
 
 
@@ -185,6 +181,6 @@ def test_samples_do_not_depend_on_partitioning_and_spare_small_cases(spark, shuf
     )
     assert_same_rows(first, second)
     exact = item_cf_predict(ratings_of(spark, by_user), frame(spark, pairs, PAIRS))
-    compared = first.join(exact.select("user_id", "business_id", F.col("cf_prediction").alias("exact")), ["user_id", "business_id"])
+    compared = first.join(exact.withColumnRenamed("cf_prediction", "exact"), ["user_id", "business_id"])
     moved = {row[:2] for row in rows_of(compared.where("abs(cf_prediction - exact) > 1e-9"))}
     assert moved and ("quiet", "z") not in moved

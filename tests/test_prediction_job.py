@@ -30,7 +30,8 @@ TINY = BoostingSettings(n_trees=4, max_depth=2)
 def data_folder(tmp_path) -> Path:
     folder = tmp_path / "data"
     folder.mkdir()
-    (folder / "site_train.csv").write_text("u, b, s\r\nann,inn,5\r\nu, b, s\r\nann,pub,3.0\r\nbo,inn, 4 \r\nbo,bar,\r\n")
+    ratings = ["u, b, s", "ann,inn,5", "u, b, s", "ann,pub,3.0", "bo,inn, 4 ", "bo,bar,"]
+    (folder / "site_train.csv").write_text("\r\n".join(ratings))
     records = {
         "user": [{"user_id": "ann", "fans": 1}, {"user_id": "ann", "fans": "7", "friends": ["bo"]}],
         "business": [{"business_id": "inn", "attributes": {"WiFi": "free", "RestaurantsPriceRange2": 4}}],
@@ -54,7 +55,8 @@ def test_a_data_folder_becomes_features(spark, data_folder):
     ratings, sides = read_data_folder(spark, str(data_folder))
     assert_same_rows(ratings, [("ann", "inn", 5.0), ("ann", "pub", 3.0), ("bo", "inn", 4.0), ("bo", "bar", None)])
     row = FeatureTables.build(sides).training_rows(ratings).where("stars = 5").first()
-    assert (row.user_fans, row.wifi, row.price_range, row.checkin_count, row.photo_count, row.tip_likes) == (7, 1, 2, 3, None, 2)
+    assert (row.user_fans, row.wifi, row.price_range) == (7, 1, 2)
+    assert (row.checkin_count, row.photo_count, row.tip_likes) == (3, None, 2)
 
 
 def test_one_run_and_a_saved_predictor_write_the_same_file(spark, data_folder, tmp_path, capsys):

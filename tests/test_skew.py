@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.ordering import OrderedGroups, latest, number_rows, top_k
-from starcast.operators.skew import PinnedRows, fits_broadcast, lookup, tiled_join
+from starcast.operators.skew import PinnedRows, _Salt, fits_broadcast, lookup, tiled_join
 from tests.compare import assert_same_rows, frame, rows_of
 
 FACTS = [("hot" if place < 2000 else None if place < 3000 else f"k{place % 300}", place) for place in range(4000)]
@@ -36,6 +36,16 @@ def test_lookup_spreads_hot_and_null_keys(shuffling):
     assert largest_task_share(lookup(facts, names, "key")) < 0.3
 
 
+def test_lookup_spreads_exact_copies(shuffling):
+    copies = shuffling.range(0, 4000, numPartitions=100).selectExpr("if(id < 0, '', 'hot') AS key")
+    assert largest_task_share(lookup(copies, frame(shuffling, NAMES, "key STRING, name STRING"), "key")) < 0.4
+
+
+def test_a_key_with_one_hot_part_does_not_multiply_the_table(shuffling):
+    facts = frame(shuffling, FACTS, "key STRING, n INT")
+    assert _Salt(facts.select("key"), facts.select("n")).replicate(facts).count() == len(FACTS)
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")

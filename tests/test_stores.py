@@ -64,7 +64,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize(("table", "kind"), [("csv_lines", "train"), ("csv_lines", "pairs"), ("json_lines", "business")])
+@pytest.mark.parametrize(
+    ("table", "kind"), [("csv_lines", "train"), ("csv_lines", "pairs"), ("json_lines", "business")]
+)
 def test_loading_files_again_adds_nothing_and_bad_lines_keep_their_text(shuffling, odd_dir, tmp_path, table, kind):
     lines, warehouse = read_table(shuffling, odd_dir, table), Warehouse(shuffling, str(tmp_path))
     warehouse.load(lines, kind)

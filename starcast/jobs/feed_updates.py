@@ -62,8 +62,9 @@ class SimilarityStore:
     def refresh(self, ratings: DataFrame, feed: DataFrame) -> DataFrame:
         """Apply ``feed`` to the ``ratings`` behind the table, and upsert the pairs that change.
 
-        Returns those that are new or have another weight or number of common raters.
-        A pair depends on its own two businesses alone, so only pairs with a reviewed one are computed.
+        Returns those that are new or have another weight or number of common raters. A pair depends
+        on its own two businesses alone, so only pairs with a reviewed one are computed. ``feed`` must
+        hold all reviews since ``ratings``, those of earlier refreshes included.
         """
         index = RatingIndex.build(with_reviews_applied(ratings, feed))
         reviewed = feed.where(is_valid_review()).select("business_id").distinct()
@@ -95,7 +96,7 @@ class PredictionStore:
         """Score again with ``feed`` applied to ``ratings``, upsert the rows that move and return them.
 
         One review moves its business's mean, and with it a weight of every other business, so any
-        request may move.
+        request may move. ``feed`` must hold all reviews since ``ratings``.
         """
         stored = self.read().withColumnRenamed("cf_prediction", "old_prediction")
         rescored = item_cf_predict(with_reviews_applied(ratings, feed), stored)

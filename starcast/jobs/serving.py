@@ -19,19 +19,23 @@ from starcast.sources.predictions import write_predictions_per_file
 from starcast.sources.scratch import materialize
 from starcast.sources.versions import Table, Versions
 
-_PREDICTOR_TABLES = ("nodes", "cells", "corated", "user_features", "business_features", "tip_features")
-
 
 def save_predictor(spark: SparkSession, predictor: HybridPredictor, folder: str) -> None:
     """Store all that scoring needs as one version, so that its parts always belong together."""
-    neighbors, features, settings = predictor.neighbors, predictor.trees.features, predictor.settings
-    tables = (*vars(neighbors.index).values(), neighbors.corated, *vars(features).values())
-    note = json.dumps({"n_neighbors": settings.n_neighbors, "cf_weight": settings.cf_weight})
+    tables = {
+        "nodes": predictor.neighbors.index.nodes,
+        "cells": predictor.neighbors.index.cells,
+        "corated": predictor.neighbors.corated,
+        "users": predictor.trees.features.users,
+        "businesses": predictor.trees.features.businesses,
+        "tips": predictor.trees.features.tips,
+    }
+    note = json.dumps({"n_neighbors": predictor.settings.n_neighbors, "cf_weight": predictor.settings.cf_weight})
     with Versions(spark, folder).writing("predictor", note) as path:
         concurrently(
             spark,
             partial(predictor.trees.model.save, spark, f"{path}/model"),
-            *(partial(Table(spark, f"{path}/{name}").replace, rows) for name, rows in zip(_PREDICTOR_TABLES, tables)),
+            *(partial(Table(spark, f"{path}/{name}").replace, rows) for name, rows in tables.items()),
         )
 
 
@@ -39,11 +43,14 @@ def load_predictor(spark: SparkSession, folder: str) -> HybridPredictor:
     """The predictor last saved in ``folder``. Nothing is fitted, and no training data is read."""
     versions = Versions(spark, folder)
     saved = versions.newest()
-    nodes, cells, corated, *features = (Table(spark, f"{saved.path}/{name}").read() for name in _PREDICTOR_TABLES)
+
+    def table(name: str) -> DataFrame:
+        return Table(spark, f"{saved.path}/{name}").read()
+
     model = BoostedModel.load(spark, f"{saved.path}/model")
     return HybridPredictor(
-        NeighborModel(RatingIndex(nodes, cells), corated),
-        TreePredictor(FeatureTables(*features), model),
+        NeighborModel(RatingIndex(table("nodes"), table("cells")), table("corated")),
+        TreePredictor(FeatureTables(table("users"), table("businesses"), table("tips")), model),
         HybridSettings(model.settings, **json.loads(versions.note(saved))),
     )
 

@@ -14,7 +14,7 @@ SCHEMAS = {
     ),
     "business_profiles": (
         "line_no BIGINT, business_id STRING, city STRING, stars DOUBLE, review_count BIGINT, "
-        "attributes MAP<STRING, STRING>, longitude DOUBLE, latitude DOUBLE, is_open INT"
+        "attributes MAP<STRING, STRING>, longitude DOUBLE, latitude DOUBLE, is_open BIGINT"
     ),
     "checkins": "business_id STRING, time_slots MAP<STRING, BIGINT>",
     "photos": "photo_id STRING, business_id STRING",

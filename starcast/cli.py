@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast import plans
 from starcast.boosting import BoostingSettings
+from starcast.jobs.ingest import KINDS, Warehouse
 from starcast.jobs.predict import deliver, read_training_data, run_prediction_job
 from starcast.jobs.serving import load_predictor, save_predictor
 from starcast.operators.hybrid import HybridPredictor, HybridSettings
 from starcast.session import get_session
 from starcast.sources.csv_files import read_pairs
+from starcast.sources.lines import read_delivery
 
 _BOOSTING_OPTIONS = {
     "n_trees": "number of trees",
@@ -34,6 +37,8 @@ _ARGUMENTS = {
     "pairs": "headed CSV of user, business and, optionally, stars",
     "output": "folder for the predictions CSV",
     "predictor": "folder of the saved predictor",
+    "files": "a delivered file, or a folder of them",
+    "warehouse": "folder of the typed tables and the quarantine",
 }
 
 
@@ -53,7 +58,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def predict(options: argparse.Namespace) -> None:
     """Train, score a file of pairs, write the predictions and report their accuracy."""
     paths = (options.data_folder, options.pairs, options.output)
-    print(run_prediction_job(_session(options), *paths, _settings(options), options.parts).summary())
+    result = run_prediction_job(_session(options), *paths, _settings(options), options.parts, options.run_folder)
+    print(result.summary())
 
 
 def train(options: argparse.Namespace) -> None:
@@ -70,6 +76,14 @@ def score(options: argparse.Namespace) -> None:
     print(deliver(scored, options.output, options.parts).summary())
 
 
+def load(options: argparse.Namespace) -> None:
+    """Load delivered files into typed tables, setting bad lines aside, and count all lines by outcome."""
+    spark = _session(options)
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.load(read_delivery(spark, options.files, options.kind), options.kind)
+    warehouse.outcomes(options.kind).groupBy("outcome").count().orderBy("outcome").show()
+
+
 def query(options: argparse.Namespace) -> None:
     """Run a named query over a folder of Parquet tables."""
     result = named_queries()[options.name](_session(options), options.data_dir)
@@ -93,12 +107,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
             _settings(options)
         except ValueError as problem:
             parser.error(str(problem))
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("starcast").setLevel(logging.INFO)
     options.command(options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starcast", description=__doc__)
     parser.add_argument("--log-level", default="ERROR", help="of Spark's own log (default: %(default)s)")
+    parser.add_argument("--verbose", action="store_true", help="report each intermediate table and the trees grown")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def command(function: Callable, *arguments: str) -> argparse.ArgumentParser:
@@ -118,6 +136,10 @@ def _parser() -> argparse.ArgumentParser:
             fitting.add_argument(flag, type=type(default), default=default, help=f"{meaning} (default: {default})")
     for writing in (predicting, scoring):
         writing.add_argument("--parts", type=int, help="number of CSV parts (default: by size)")
+    predicting.add_argument("--run-folder", help="keep finished work here, and resume from it; one per set of inputs")
+
+    loading = command(load, "files", "warehouse")
+    loading.add_argument("--kind", required=True, choices=KINDS, help="what the files hold")
 
     querying = command(query)
     querying.add_argument("name", choices=named_queries(), metavar="name", help="see the command 'queries'")

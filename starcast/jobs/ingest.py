@@ -15,6 +15,8 @@ _LINE = ["file_name", "line_id"]
 _CSV_FIELDS = ["user_id", "business_id", "stars"]
 _CSV_PARSERS = {"train": parse_rating_lines, "pairs": parse_pair_lines}
 
+KINDS = (*_CSV_PARSERS, *json_files.SCHEMAS)
+
 
 class Warehouse:
     """One typed table and one quarantine per kind of file, in ``folder``.

@@ -142,8 +142,9 @@ class _Salt:
         return f"{digest} IN ({listed})" if listed else "false"
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.lit(self._width)).cast("int")
+        # Not floats: the last digit of a sum may differ when a task is retried.
+        stable = (name for name, kind in rows.dtypes if kind in ("string", "bigint", "int", "timestamp"))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), F.lit(self._width)).cast("int")
         return rows.withColumn("_salt", F.when(self._is_hot, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ later join decide safely whether to broadcast it. Each application writes below
 its own, and only that folder is removed when the application ends.
 """
 
+import logging
 import tempfile
 import threading
+import time
 import uuid
 import weakref
 from collections.abc import Callable, Iterator
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources.storage import locate
 
+log = logging.getLogger(__name__)
+
 _STEPS_PER_TABLE = 3
 
 _lock = threading.Lock()
@@ -54,8 +58,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it, in ``spark`` if given."""
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, label)
+    path, began = scratch_path(spark, label), time.monotonic()
     rows.write.parquet(path)
+    log.info("computed %s in %.1f s", label, time.monotonic() - began)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     _scope.get([]).append(table)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.boosting import BoostingSettings
 from starcast.cli import main
+from starcast.jobs.ingest import Warehouse
 from starcast.jobs.resumable import ScoringRun
 from starcast.jobs.serving import ModelRegistry
 from starcast.operators.features import FeatureTables
@@ -45,6 +46,10 @@ def data_folder(tmp_path) -> Path:
     return folder
 
 
+def run_command(*arguments) -> None:
+    main(["--log-level=OFF", *map(str, arguments)])
+
+
 def written_lines(folder: Path) -> list[str]:
     parts = [part.read_text().splitlines() for part in sorted(folder.glob("predictions-*.csv"))]
     assert parts and all(lines[0] == HEADER for lines in parts)
@@ -60,11 +65,12 @@ def test_a_data_folder_becomes_features(spark, data_folder):
 
 
 def test_one_run_and_a_saved_predictor_write_the_same_file(spark, data_folder, tmp_path, capsys):
-    pairs, saved, options = str(tmp_path / "pairs.csv"), str(tmp_path / "saved"), ["--n-trees=2", "--max-depth=1"]
-    main(["--log-level=OFF", "predict", str(data_folder), pairs, str(tmp_path / "direct"), *options, "--cf-weight=0.5"])
+    pairs, saved = tmp_path / "pairs.csv", tmp_path / "saved"
+    options = ["--n-trees=2", "--max-depth=1", "--cf-weight=0.5"]
+    run_command("predict", data_folder, pairs, tmp_path / "direct", *options, "--run-folder", tmp_path / "run")
     report = capsys.readouterr().out
-    main(["--log-level=OFF", "train", str(data_folder), saved, *options, "--cf-weight=0.5"])
-    main(["--log-level=OFF", "score", saved, pairs, str(tmp_path / "later")])
+    run_command("train", data_folder, saved, *options)
+    run_command("score", saved, pairs, tmp_path / "later")
 
     lines = written_lines(tmp_path / "direct")
     assert [line.rpartition(",")[0] for line in lines] == ["bo,pub", "ann,inn", "cy,den", "bo,pub"]
@@ -72,6 +78,17 @@ def test_one_run_and_a_saved_predictor_write_the_same_file(spark, data_folder, t
     assert "hybrid RMSE" in report and "over 3 rows" in report and report == capsys.readouterr().out
 
 
+def test_a_folder_of_deliveries_can_be_loaded_again_as_it_grows(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, lines in (("b.csv", "u,b\nann,inn\noops\nbo,inn\n"), ("a.csv", "u,b,s\n" + "cy,den,2\n" * 9)):
+        (tmp_path / "in" / name).write_text(lines)
+        run_command("load", "--kind=pairs", tmp_path / "in", tmp_path / "warehouse")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    expected = [("ann", 1), ("bo", 2), *(("cy", place) for place in range(1, 10))]
+    assert_same_rows(warehouse.records("pairs").select("user_id", "pair_no"), expected)
+    assert_same_rows(warehouse.quarantine("pairs").drop("file_name"), [(3, "bad_fields", "oops")])
+
+
 def test_odd_values_come_through_the_files_unchanged(spark, odd_dir):
     from_files = hybrid_predict_job(spark, odd_dir, TINY)
     ratings, pairs = read_tables(spark, odd_dir, "ratings", "score_pairs")

@@ -51,7 +51,10 @@ class MatrixStore:
 
 
 class SimilarityStore:
-    """The weights of all pairs of businesses with two or more common raters."""
+    """The weights of all pairs of businesses with two or more common raters.
+
+    ``NeighborModel.from_similarities`` scores from them without pairing the ratings again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._pairs = KeyedTable(spark, folder, ["business_a", "business_b"])

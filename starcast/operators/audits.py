@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.profiles import ATTRIBUTES, city_name
@@ -32,17 +32,22 @@ def input_quality(tables: Mapping[str, DataFrame], user_profiles: DataFrame, bus
         for kind in kinds:
             groups = lookup(groups, profiled[kind], f"{kind}_id", like=table)
 
+        def total(term: str, applies: bool = True) -> Column:
+            return F.expr(f"coalesce(sum({term}), 0)" if applies else "bigint(NULL)")
+
+        def unknown(kind: str) -> Column:
+            return total(f"if({kind}_id IS NULL OR has_{kind}, 0, n)", applies=kind in kinds)
+
         has_ids = " AND ".join(f"{kind}_id IS NOT NULL" for kind in kinds)
-        checks = {
-            "n_rows": "n",
-            "n_null_id": f"if({has_ids}, 0, n)",
-            "n_repeats": f"if({has_ids}, n - 1, 0)",
-            "n_bad_stars": stars and "n_bad",
-        } | {
-            f"n_unknown_{kind}": kind in kinds and f"if({kind}_id IS NULL OR has_{kind}, 0, n)" for kind in profiled
-        }
-        totals = (F.expr(f"coalesce(sum({term}), 0)" if term else "bigint(NULL)") for term in checks.values())
-        return groups.select(F.lit(name), *totals).toDF("table_name", *checks)
+        return groups.select(
+            F.lit(name).alias("table_name"),
+            total("n").alias("n_rows"),
+            total(f"if({has_ids}, 0, n)").alias("n_null_id"),
+            total(f"if({has_ids}, n - 1, 0)").alias("n_repeats"),
+            total("n_bad", applies=stars is not None).alias("n_bad_stars"),
+            unknown("user").alias("n_unknown_user"),
+            unknown("business").alias("n_unknown_business"),
+        )
 
     return reduce(DataFrame.union, (audit(name, table) for name, table in tables.items()))
 

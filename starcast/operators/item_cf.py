@@ -42,9 +42,27 @@ class NeighborModel:
     def fit(cls, index: RatingIndex, links: DataFrame | None = None) -> "NeighborModel":
         """A model for any request, or a smaller one for just the businesses that ``links`` focus on."""
         totals = shared_moments(links_of(index.cells, "business") if links is None else links, 2)
-        weights = totals.select("a", "b", corated_weight().alias("corated_weight"))
+        return cls._of_pairs(index, totals.withColumn("corated_weight", corated_weight()))
+
+    @classmethod
+    def from_similarities(cls, index: RatingIndex, similarities: DataFrame) -> "NeighborModel":
+        """A model that reuses a stored ``corated_similarity`` table of the same ratings."""
+        pairs = similarities
+        for end in "ab":
+            nodes = index.businesses.selectExpr(f"business_id AS business_{end}", f"business AS {end}")
+            pairs = lookup(pairs, nodes, f"business_{end}", "inner", like=similarities)
+        return cls._of_pairs(index, pairs.withColumnsRenamed({"n_corated": "n_shared", "weight": "corated_weight"}))
+
+    @classmethod
+    def _of_pairs(cls, index: RatingIndex, pairs: DataFrame) -> "NeighborModel":
+        weights = pairs.select("a", "b", "n_shared", "corated_weight")
         return cls(index, materialize(both_ways(weights, "business", "neighbor"), "corated"))
 
+    def like_minded(self) -> DataFrame:
+        """The businesses that correlate positively, as ``similarity.like_minded`` would pair them anew."""
+        correlated = self.corated.where("n_shared >= 3").where(denoised("corated_weight") > 0)
+        return correlated.withColumnsRenamed({"neighbor": "peer", "corated_weight": "weight"})
+
     def neighbors(self, requests: Requests, k: int = N_NEIGHBORS) -> DataFrame:
         """The ``k`` rated businesses with the highest signed weight for each distinct warm request."""
         history = history_of(self.index.cells)

@@ -17,17 +17,19 @@ from starcast.sources.scratch import materialize
 LIST_LENGTH = 10
 
 
-def top_n_recommendations(index: RatingIndex, business_profiles: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+def top_n_recommendations(
+    index: RatingIndex, business_profiles: DataFrame, n: int = LIST_LENGTH, peers: DataFrame | None = None
+) -> DataFrame:
     """For each user, the ``n`` businesses most like those they rated, unless rated or closed.
 
-    Every rated business votes for its ten closest peers with its weight times the user's stars.
+    Every rated business votes for its ten :func:`closest_peers` with its weight times the user's stars.
     """
     closed_ids = last_profiles(business_profiles, "business_id").where("is_open = 0").select("business_id")
     closed = index.businesses.join(closed_ids, "business_id", "left_semi").selectExpr("business AS peer")
-    all_peers = materialize(closest_peers(index).select("business", "peer", "weight"), "peers")
-    peers = lookup(all_peers, closed, "peer", "left_anti")
+    closest = materialize(closest_peers(index, peers=peers).select("business", "peer", "weight"), "peers")
+    still_open = lookup(closest, closed, "peer", "left_anti")
 
-    votes = lookup(spread(index.cells.select("user", "business", "stars")), peers, "business", "inner")
+    votes = lookup(spread(index.cells.select("user", "business", "stars")), still_open, "business", "inner")
     # What a user has rated joins the same aggregation as a veto, which saves an anti-join.
     ballots = votes.selectExpr("user", "peer", "weight * stars AS vote").union(
         index.cells.selectExpr("user", "business AS peer", "double(NULL) AS vote")

@@ -10,8 +10,10 @@ from starcast.jobs.feed_updates import MatrixStore, PredictionStore, SimilarityS
 from starcast.jobs.ingest import Warehouse
 from starcast.jobs.profile_updates import BusinessFeatureHistory, UserFeatureStore
 from starcast.operators.index import RatingIndex
+from starcast.operators.item_cf import NeighborModel
 from starcast.operators.similarity import corated_similarity
 from starcast.plans import updates
+from starcast.plans.neighbors import ITEM_CF_PREDICT_SQL
 from starcast.sources.json_files import accepted_records
 from starcast.sources.scratch import materialize, release, scratch_path, scratch_scope, shared_folder
 from starcast.sources.tables import read_requests, read_table, read_tables
@@ -97,6 +99,14 @@ def test_refreshed_similarities_equal_those_from_scratch(spark, small_dir, tmp_p
     assert store.refresh(ratings, feed).isEmpty()
 
 
+def test_scoring_from_stored_similarities_gives_the_same_predictions(spark, odd_dir, tmp_path):
+    ratings, store = read_table(spark, odd_dir, "ratings"), SimilarityStore(spark, str(tmp_path))
+    store.reset(ratings)
+    model = NeighborModel.from_similarities(RatingIndex.build(ratings), store.read())
+    scored = model.predict(read_requests(spark, odd_dir)).drop("route", "n_rated")
+    assert_matches_sql(scored, ITEM_CF_PREDICT_SQL, odd_dir)
+
+
 def test_rescoring_twice_moves_nothing_the_second_time(spark, small_dir, tmp_path):
     ratings, feed = read_tables(spark, small_dir, "ratings", "rating_feed")
     requests, store = read_requests(spark, small_dir), PredictionStore(spark, str(tmp_path))

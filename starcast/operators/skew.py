@@ -103,11 +103,15 @@ class PinnedRows:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self._rows, self._key = rows, key
+        self._rows, self._keys = rows, [key]
         # With a broadcast, the few tasks that hold the table do all the work, so it must be very little.
         self._salt = None if fits_broadcast(rows, share=0.15) else _Salt(rows.select(key))
         if self._salt:
-            self._rows = self._placed(self._salt.scatter(rows)).sortWithinPartitions(key, "_salt").persist()
+            # Catalyst folds a salt that is always 0, and would then not recognise the cached partitioning.
+            self._keys += ["_salt"] if self._salt.splits_any else []
+            self._rows = self._placed(self._salt.scatter(rows)).sortWithinPartitions(*self._keys).persist()
+            # Nor is that partitioning known to the planner until the cache is filled.
+            self._rows.count()
 
     def __enter__(self) -> "PinnedRows":
         return self
@@ -119,12 +123,12 @@ class PinnedRows:
     def lookup(self, table: DataFrame) -> DataFrame:
         """The rows that have a match in ``table``, with its columns."""
         if not self._salt:
-            return table.join(F.broadcast(self._rows), self._key)
+            return table.join(F.broadcast(self._rows), self._keys)
         placed = self._placed(self._salt.replicate(table)).hint("merge")
-        return self._rows.join(placed, [self._key, "_salt"]).drop("_salt")
+        return self._rows.join(placed, self._keys).drop("_salt")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(shuffle_partitions(rows.sparkSession), self._key, "_salt")
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *self._keys)
 
 
 class _Salt:
@@ -133,13 +137,15 @@ class _Salt:
     def __init__(self, *key_parts: DataFrame):
         # Salts land on tasks by hash, so it takes several for each task to fill them evenly.
         self._width = max(4 * shuffle_partitions(key_parts[0].sparkSession), _MIN_SALTS)
-        self._is_hot = F.expr(" AND ".join(map(self._hot_condition, key_parts)))
+        conditions = [self._hot_condition(part) for part in key_parts]
+        self.splits_any = all(conditions)
+        self._is_hot = F.expr(" AND ".join(conditions) if self.splits_any else "false")
 
-    def _hot_condition(self, keys: DataFrame) -> str:
+    def _hot_condition(self, keys: DataFrame) -> str | None:
         digest = f"xxhash64({', '.join(keys.columns)})"
         counts = _frequent_digests(keys.selectExpr(f"{digest} AS digest"))
         listed = ", ".join(f"{value}L" for value, count in counts.items() if count > self._width)
-        return f"{digest} IN ({listed})" if listed else "false"
+        return f"{digest} IN ({listed})" if listed else None
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         # Not floats: the last digit of a sum may differ when a task is retried.

@@ -70,6 +70,14 @@ def test_pinned_rows_serve_one_lookup_after_another(any_session):
             assert_same_rows(pinned.lookup(table).select("key", "n", "name"), facts.join(table, "key"))
 
 
+@pytest.mark.parametrize("kept", ["true", "key LIKE 'k%'"], ids=["with hot keys", "without"])
+def test_pinned_rows_are_neither_shuffled_nor_sorted_again(shuffling, kept):
+    facts, names = frame(shuffling, FACTS, "key STRING, n INT"), frame(shuffling, NAMES, "key STRING, name STRING")
+    with PinnedRows(facts.where(kept), "key") as pinned:
+        above_cache, cache, _ = plan_of(pinned.lookup(names)).partition("InMemoryTableScan")
+    assert cache and "Exchange" not in above_cache and "Sort [" not in above_cache
+
+
 def test_running_totals_and_previous_values_carry_across_slices(shuffling):
     amounts = {"hot": random.Random(1).choices(range(-3, 9), k=3000), "one": [5], "zeros": [0] * 900}
     rows = [(key, place, amount) for key, values in amounts.items() for place, amount in enumerate(values)]

@@ -141,7 +141,8 @@ def test_a_long_history_is_narrowed_without_losing_a_neighbor(spark):
     index = RatingIndex.build(ratings_of(spark, {"avid": history, "w": {"target": 3.25}, **others}))
     pairs = frame(spark, [("avid", business) for business in (*history, "target")] + [("u1", "b001")], PAIRS)
     requests, model = Requests.of(pairs, index), NeighborModel.fit(index)
-    weights = {(business, neighbor): weight for business, neighbor, weight in rows_of(model.corated)}
+    corated = rows_of(model.corated.select("business", "neighbor", "corated_weight"))
+    weights = {(business, neighbor): weight for business, neighbor, weight in corated}
 
     candidates = defaultdict(list)
     for row in whole_histories(requests.warm, history_of(index.cells)).toArrow().to_pylist():

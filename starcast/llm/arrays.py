@@ -72,3 +72,22 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For columns of natural numbers: one place of each distinct row, in sorted order, and every row's rank."""
+    keys = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        span = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * span >= 1 << 63:
+            keys = _ranks(keys)[1]
+        keys = keys * span + column
+    return _ranks(keys)
+
+
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    is_new = run_starts(keys[order])
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(is_new) - 1
+    return order[is_new], ranks

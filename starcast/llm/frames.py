@@ -2,10 +2,11 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +17,7 @@ SLICE_BYTES = 1 << 19
 MAX_BROADCAST_IDS = 1_000_000
 
 _ROW_OVERHEAD_BYTES = 256
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -77,3 +79,20 @@ def uniform_draw(*columns: Column | str) -> Column:
 def wide_digest(*columns: Column | str) -> Column:
     """A 128-bit digest; among billions of rows, 64 bits would collide."""
     return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0") for seed in (1, 2))))
+
+
+def bounded_sample(rows: DataFrame, most: int, *keys: Column | str) -> DataFrame:
+    """Up to ``most`` rows to fit a model on, those whose ``keys`` draw lowest."""
+    draw = uniform_draw(*keys)
+    return rows.where(draw < (1.2 * most + 100) / max(rows.count(), 1)).orderBy(draw).limit(most)
+
+
+@contextmanager
+def without_leftovers(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, and not only at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

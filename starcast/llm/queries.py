@@ -4,10 +4,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.decontamination import find_contamination
+from starcast.llm.embedding_duplicates import CellSettings, find_embedding_duplicates
+from starcast.llm.html_extraction import extract_main_text, fit_content_model, label_by_markup
+from starcast.llm.language_id import fit_language_identifier, identify_languages
+from starcast.llm.language_model import fit_language_model, score_documents
+from starcast.llm.mixing import mix_sources
 from starcast.llm.near_duplicates import find_near_duplicates
 from starcast.llm.odd_sketch import MinHashSettings
 from starcast.llm.secret_scan import BASE_RULES, find_secrets
 from starcast.llm.tables import read_corpus_table
+from starcast.llm.toxicity import fit_toxicity_model, score_toxicity
+from starcast.llm.url_filter import UrlRule, judge_urls
+
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+TOXIC_FROM = 0.3
+
+
+def is_held_out(n_folds: int) -> Column:
+    """Whether ``doc_id`` is in the fold that no model learns from. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(2).alias("held_out")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by ``URL_RULES`` or else by its host's trust and distrust."""
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +43,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(docs, MinHashSettings(shingle_words=3, threshold=0.85))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a training mix in which no source dominates, each as often as it is to be read."""
+    return mix_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with weights learned from the pages that mark their article."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_content_model(label_by_markup(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten-word passages of the benchmark, and of which items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -29,6 +68,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label whose cosine is at least 0.93, and keep one of each group."""
+    return find_embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), CellSettings(threshold=0.93))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, with its nearest examples; a quarter of the labels is held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~is_held_out(4))))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    evidence = F.array_join(F.col("evidence.doc_id").cast("array<string>"), ",").alias("nearest_examples")
+    return scored.select("doc_id", is_held_out(4), "score", predicted, evidence)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials: counts and a digest for the base rules, and the spans of all rules."""
     base_kinds = [rule.kind for rule in BASE_RULES]
@@ -45,3 +98,20 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~is_held_out(7)))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = score_documents(docs, model)
+    return scores.select("doc_id", is_held_out(7), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, and how often it switches language; a quarter of the labels is held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    identified = identify_languages(docs, fit_language_identifier(docs.where(~is_held_out(4))))
+    n_switches = F.greatest(F.size("segments") - 1, F.lit(0)).cast("long").alias("n_switches")
+    return identified.select("doc_id", is_held_out(4), "lang_pred", "score", n_switches)

@@ -110,13 +110,14 @@ def _context(token: Token, has_marks: bool) -> Context:
 
 def _prior(context: Context) -> float:
     name, zone, place = context
-    if zone == "furniture" or place == "outside":
-        return 0.001
-    if place == "inside":
+    is_tag = name.startswith("<")
+    if place == "inside" and (is_tag or zone != "furniture"):
         return 0.95
+    if place == "outside" or zone == "furniture":
+        return 0.001
     if zone == "link":
         return 0.1
-    return 0.8 if not name.startswith("<") or name.lstrip("</") in _PROSE_TAGS else 0.2
+    return 0.2 if is_tag and name.lstrip("</") not in _PROSE_TAGS else 0.8
 
 
 def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,6 +31,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _LAYOUT_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -87,7 +88,7 @@ class Page:
         return "\n\n".join(filter(None, map(self.block_text, blocks)))
 
     def _add_text(self, source: str) -> None:
-        text, around = html.unescape(source), self._open[-1]
+        text, around = _decoded(source), self._open[-1]
         if around.zone != "furniture":
             self._blocks[-1].append(text)
         if n_words := len(text.split()):
@@ -135,6 +136,11 @@ class Page:
         self.tokens.append(Token(opening + name, zone, marked, 0, len(self._blocks) - 1))
 
 
+def _decoded(source: str) -> str:
+    # Python refuses to read a number of thousands of digits, and eight are already beyond Unicode.
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", source) if "&#" in source else source)
+
+
 def _role(name: str, attributes: str) -> str | None:
     """Whether an element calls itself ``furniture`` or ``content``."""
     if name in _FURNITURE_TAGS:

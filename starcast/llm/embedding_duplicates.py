@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -12,15 +13,15 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import bounds_of, owners_of, portions, rows_as_lists
 from starcast.llm.components import label_components, smallest_reachable, with_components
 from starcast.llm.frames import bounded_sample, wide_digest
+from starcast.llm.tiles import compare_in_tiles
 from starcast.operators.skew import lookup
-from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialize, release
 
 _IS_COMPARABLE = (
     "vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x <> 0) "
     "AND forall(embedding, x -> abs(x) < double('inf'))"
 )
-_CELL = ("label", "width", "cell")
+_CELL = ("label_hash", "width", "cell")
 _KMEANS_STEPS = 10
 _PRODUCTS_AT_ONCE = 1 << 22
 
@@ -129,39 +130,29 @@ def _unit_vectors(lists: pa.ListArray, width: int) -> np.ndarray:
 
 
 def _compare_cell_mates(placed: DataFrame, settings: CellSettings) -> DataFrame:
-    mates = placed.select("*", F.size("embedding").alias("width"), F.explode("cells").alias("cell"))
+    mates = placed.selectExpr("*", "xxhash64(label) AS label_hash", "size(embedding) AS width", "explode(cells) AS cell")
     sizes = mates.groupBy(*_CELL).agg(F.ceil(F.count("*") / settings.tile_rows).alias("n_blocks"))
-    crowded = materialize(sizes.where("n_blocks > 1"), "crowded-cells")
-    blocked = lookup(mates, crowded, _CELL).fillna({"n_blocks": 1})
-    paired = blocked.selectExpr(
-        "*", "pmod(xxhash64(digest), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
-    )
-    tiles = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    sized = lookup(mates, materialize(sizes.where("n_blocks > 1"), "crowded-cells"), _CELL).fillna({"n_blocks": 1})
+    blocked = sized.drop("label").selectExpr("*", "n_blocks AS n_open_blocks", "pmod(xxhash64(digest), n_blocks) AS block")
+    compare = partial(_compare_tile, threshold=settings.threshold)
+    return compare_in_tiles(blocked, _CELL, compare, "digest BINARY, first LONG, n_links LONG, root LONG")
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, settings.threshold)
 
-    keys = (*_CELL, "low", "high")
-    spread = tiles.drop("n_blocks", "other").repartition(shuffle_partitions(placed.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInArrow(compare, "digest BINARY, first LONG, n_links LONG, root LONG")
-
-
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _compare_tile(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, threshold: float) -> pa.RecordBatch:
     """Each linked vector's number of links in this tile, and the root of its tree of them."""
-    width, cell, low, high = (tile[name][0].as_py() for name in ("width", "cell", "low", "high"))
-    blocks, ids, copies = (tile[name].to_numpy() for name in ("block", "first", "copies"))
-    units = _unit_vectors(tile["embedding"].combine_chunks(), width)
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    cell, ids, copies = tile["cell"][0].as_py(), tile["first"].to_numpy(), tile["copies"].to_numpy()
+    units = _unit_vectors(tile["embedding"], tile["width"][0].as_py())
     is_close = units[left] @ units[right].T >= threshold
-    rows, columns = np.nonzero(np.triu(is_close, 1) if low == high else is_close)
+    rows, columns = np.nonzero(np.triu(is_close, 1) if left is right else is_close)
     a, b = left[rows], right[columns]
 
     # A pair counts only in the lowest of the cells that it shares.
-    probes = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T
+    probes = tile["cells"].flatten().to_numpy().reshape(len(tile), -1).T
     for own, other in product(probes, probes):
         is_new = (own[a] != other[b]) | (own[a] >= cell)
         a, b = a[is_new], b[is_new]
 
     n_links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
     roots = ids[smallest_reachable(len(tile), a, b)]
-    return pa.table({"digest": tile["digest"], "first": ids, "n_links": n_links, "root": roots}).filter(n_links > 0)
+    found = pa.record_batch({"digest": tile["digest"], "first": ids, "n_links": n_links, "root": roots})
+    return found.filter(n_links > 0)

@@ -1,19 +1,21 @@
 """Near-duplicate documents: MinHash bands propose pairs, odd sketches sift them, full sets confirm them.
 
 A group of copies is never expanded into its pairs. Equal shingle sets are first folded into one.
-Each member of a bucket is then compared with the bucket's first member only, which joins almost
-every group. What that leaves is settled exactly: members of a bucket that still lie in different
-components are compared in tiles, and only pairs that pass the sketch leave the join.
+Each document is then compared with one other only, the first member of one of its buckets, which
+joins almost every group. What that leaves is settled exactly, in tiles that return spanning forests:
+sketches gather the bucket mates that may still belong together into clusters, and only the texts of
+those clusters travel to be compared in full.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.components import label_components, with_components
 from starcast.llm.frames import annotate, filter_by_ids, unwrap, wrap
-from starcast.llm.odd_sketch import SKETCH_SCHEMA, MinHashSettings, reach_threshold, sketch_texts
+from starcast.llm.odd_sketch import SKETCH_SCHEMA, MinHashSettings, reach_threshold, sketch_texts, spanning_links
+from starcast.llm.tiles import compare_in_tiles
 from starcast.operators.ordering import top_k
 from starcast.operators.skew import lookup, tiled_join
 from starcast.sources.scratch import materialize
@@ -35,13 +37,14 @@ def find_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
 
     members = _shared_buckets(sets)
     involved = materialize(members.select("doc_id").distinct(), "involved")
-    sets = materialize(filter_by_ids(sets.drop("digest"), involved), "involved-sets")
+    sets = materialize(filter_by_ids(sets.select("doc_id", "n_shingles", "sketch"), involved), "involved-sets")
     texts = materialize(filter_by_ids(docs.where("text IS NOT NULL"), involved).distinct(), "involved-texts")
 
-    links = copies.union(_confirmed(_pairs_with_first(members, sets, settings), texts, settings))
-    components = label_components(links)
-    missed = _confirmed(_pairs_across_components(members, sets, components, settings), texts, settings)
-    if not missed.isEmpty():
+    components = label_components(copies.union(_confirmed(_pairs_with_first(members, sets, settings), texts, settings)))
+    suspected = _links_across(members.drop("first"), components, sets, settings)
+    if not suspected.isEmpty():
+        clusters = label_components(suspected).toDF("doc_id", "bucket")
+        missed = _links_across(clusters, components, sets.join(texts, "doc_id"), settings)
         components = label_components(components.toDF("a", "b").union(missed))
     return with_components(sketched.select("doc_id", "n_shingles"), components, "doc_id")
 
@@ -78,51 +81,47 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
 
 
 def _pairs_with_first(members: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """For each document, the one among its buckets' first members that the sketches put nearest, if near enough."""
     pairs = materialize(members.where("first < doc_id").selectExpr("first AS a", "doc_id AS b").distinct(), "pairs")
-    return _with_both_ends(pairs, sets.drop("buckets")).where(_passes_sketch(settings)).select("a", "b")
-
-
-def _pairs_across_components(
-    members: DataFrame, sets: DataFrame, components: DataFrame, settings: MinHashSettings
-) -> DataFrame:
-    """Pairs that share a bucket but no component yet. The bucket's largest component is not paired with itself."""
-    placed = materialize(with_components(members.drop("first"), components, "doc_id").drop("kept"), "placed")
-    parts = placed.groupBy("bucket", "component_id").count().groupBy("bucket")
-    largest = F.expr("max_by(component_id, struct(count, component_id)) AS largest")
-    mixed = materialize(parts.agg(largest, F.count("*").alias("n_parts")).where("n_parts > 1"), "mixed-buckets")
-    unsettled = lookup(placed, mixed, "bucket", "inner").selectExpr(
-        "bucket", "doc_id", "component_id", "component_id = largest AS in_largest"
-    )
-    unsettled = materialize(unsettled.join(sets, "doc_id"), "unsettled")
-
-    pairs = tiled_join(_as_end(unsettled.where("NOT in_largest"), "a"), _as_end(unsettled, "b"), "bucket")
-    is_open = F.expr("component_id_a <> component_id_b AND (in_largest_b OR a < b)")
-    is_first_meeting = F.expr("bucket = array_min(array_intersect(buckets_a, buckets_b))")
-    return pairs.where(is_open & _passes_sketch(settings) & is_first_meeting).select("a", "b")
-
-
-def _passes_sketch(settings: MinHashSettings) -> Column:
-    size_ratio = F.expr("least(n_shingles_a, n_shingles_b) / greatest(n_shingles_a, n_shingles_b)")
-    estimate = settings.estimated_similarity(settings.odd_bits("sketch_a", "sketch_b"))
-    lowest_estimate = settings.estimated_similarity(F.lit(settings.max_odd_bits))
-    return (size_ratio >= settings.threshold) & (estimate >= lowest_estimate)
+    estimate = settings.estimated_similarity(settings.odd_bits("sketch_a", "sketch_b")).alias("estimate")
+    estimated = _with_both_ends(pairs, sets.select("doc_id", "sketch")).select("a", "b", estimate)
+    near = estimated.where(F.col("estimate") >= settings.estimated_similarity(F.lit(settings.max_odd_bits)))
+    return materialize(top_k(near, ["b"], [F.desc("estimate"), "a"], 1, "place").select("a", "b"), "candidates")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    pairs = materialize(pairs, "candidates")
-    if pairs.isEmpty():
-        return pairs
     check = partial(reach_threshold, settings=settings)
     checked = annotate(_with_both_ends(pairs, texts), check, "similar BOOLEAN", "text_a", "text_b")
     return materialize(checked.where("similar").select("a", "b"), "links")
 
 
-def _with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    with_b = lookup(pairs, _as_end(table, "b"), "b", "inner")
-    return lookup(with_b, _as_end(table, "a"), "a", "inner", like=pairs)
+def _links_across(members: DataFrame, components: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Links that join whatever is alike within each ``bucket`` of ``members`` but not yet in one component.
 
+    A bucket's largest component has blocks of its own, which are never compared with each other.
+    """
+    placed = materialize(with_components(members, components, "doc_id").drop("kept"), "placed")
+    sizes = placed.groupBy("bucket", "component_id").count().groupBy("bucket").agg(
+        F.expr("max_by(component_id, struct(count, component_id)) AS largest"),
+        F.expr(f"ceil((sum(count) - max(count)) / {settings.tile_rows}) AS n_open_blocks"),
+        F.expr(f"ceil(max(count) / {settings.tile_rows}) AS n_settled_blocks"),
+    )
+    mixed = materialize(sizes.where("n_open_blocks > 0"), "mixed-buckets")
+    blocked = lookup(placed, mixed, "bucket", "inner").selectExpr(
+        *placed.columns,
+        "n_open_blocks",
+        "n_open_blocks + n_settled_blocks AS n_blocks",
+        "if(component_id = largest, n_open_blocks + pmod(xxhash64(doc_id), n_settled_blocks), "
+        "pmod(xxhash64(doc_id), n_open_blocks)) AS block",
+    )
+    compare = partial(spanning_links, settings=settings)
+    links = compare_in_tiles(blocked.join(sets, "doc_id"), ["bucket"], compare, "a LONG, b LONG")
+    return materialize(links.distinct(), "links")
 
-def _as_end(table: DataFrame, end: str) -> DataFrame:
-    """Name the columns of a table of documents for one end of a pair."""
-    special = {"doc_id": end, "bucket": "bucket"}
-    return table.toDF(*(special.get(name, f"{name}_{end}") for name in table.columns))
+
+def _with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Add the other column of a table of documents, as ``<name>_a`` and ``<name>_b``."""
+    joined, (_, name) = pairs, table.columns
+    for end in "ba":
+        joined = lookup(joined, table.toDF(end, f"{name}_{end}"), end, "inner", like=pairs)
+    return joined

@@ -11,12 +11,15 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import bounds_of, mix, owners_of, rows_as_lists, run_starts
+from starcast.llm.arrays import bounds_of, group_sums, mix, owners_of, ranges, rows_as_lists, run_starts
+from starcast.llm.components import smallest_reachable
+from starcast.llm.frames import text_slices
 from starcast.llm.words import WHITE_SPACE, Words, gram_hashes
 
 SKETCH_SCHEMA = "n_shingles LONG, digest BINARY, buckets ARRAY<LONG>, sketch ARRAY<LONG>"
@@ -29,7 +32,8 @@ class MinHashSettings:
     """Texts are near duplicates if the Jaccard similarity of their shingle sets reaches ``threshold``.
 
     There are as many bands of ``band_rows`` samples as it takes for a pair right at the threshold to
-    share none with probability ``miss_rate`` at most. All ``n_samples`` go into the odd sketch.
+    share none with probability ``miss_rate`` at most. All ``n_samples`` go into the odd sketch. A task
+    compares about ``tile_rows`` documents with as many others at a time.
     """
 
     shingle_words: int = 5
@@ -38,6 +42,7 @@ class MinHashSettings:
     miss_rate: float = 1e-6
     n_samples: int = 512
     sketch_bits: int = 1024
+    tile_rows: int = 500
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold < 1 or self.sketch_bits % 64:
@@ -59,6 +64,11 @@ class MinHashSettings:
         mean = self.sketch_bits / 2 * (1 - slope)
         return math.ceil(mean + _SAFETY_DEVIATIONS * math.sqrt(folding_variance + sampling_variance))
 
+    def is_reached(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+        """Whether sets that share so much of their union are similar enough, in exact arithmetic."""
+        ratio = Fraction(self.threshold).limit_denominator(10**6)
+        return (shared > 0) & (shared * ratio.denominator >= union * ratio.numerator)
+
     def odd_bits(self, sketch: str, other: str) -> Column:
         """The population count of the XOR of two sketch columns."""
         return F.expr(" + ".join(f"bit_count({sketch}[{i}] ^ {other}[{i}])" for i in range(self.sketch_bits // 64)))
@@ -113,14 +123,48 @@ def _minhash_samples(shingles: np.ndarray, bounds: np.ndarray, n_samples: int) -
 
 
 def reach_threshold(texts: pa.Array, others: pa.Array, settings: MinHashSettings) -> tuple[list[bool]]:
-    """For pairs of texts, whether their full shingle sets are similar enough, in exact arithmetic."""
+    """For pairs of texts, whether their full shingle sets are similar enough."""
     distinct = pa.concat_arrays([texts, others]).dictionary_encode()
     shingles, bounds = shingle_sets(distinct.dictionary, settings.shingle_words)
-    sets = np.split(shingles, bounds[1:-1])
-    numerator, denominator = Fraction(str(settings.threshold)).as_integer_ratio()
-    verdicts = []
-    for a, b in distinct.indices.to_numpy().reshape(2, -1).T.tolist():
-        merged = np.sort(np.concatenate([sets[a], sets[b]]))
-        shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
-        verdicts.append(shared > 0 and shared * denominator >= (len(merged) - shared) * numerator)
-    return (verdicts,)
+    sets, ends = np.split(shingles, bounds[1:-1]), distinct.indices.to_numpy().reshape(2, -1)
+    shared = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in ends.T.tolist()])
+    return (settings.is_reached(shared, np.diff(bounds)[ends].sum(axis=0) - shared).tolist(),)
+
+
+def spanning_links(
+    tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, settings: MinHashSettings
+) -> pa.RecordBatch:
+    """Just enough links to join the components of all similar ``left`` and ``right`` rows.
+
+    Similar are those that sizes and sketches cannot rule out and, if the tile has texts, full sets confirm.
+    """
+    ids, sizes, labels = (np.array(tile[name]) for name in ("doc_id", "n_shingles", "component_id"))
+    sketches = tile["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
+    full_sets = _FullSets(tile["text"], settings) if "text" in tile.column_names else None
+    max_odd_bits, a, b = settings.max_odd_bits, [], []
+    for place, row in enumerate(left):
+        others = right[place + 1 :] if left is right else right
+        size_ratios = np.minimum(sizes[others], sizes[row]) / np.maximum(sizes[others], sizes[row])
+        others = others[(labels[others] != labels[row]) & (size_ratios >= settings.threshold)]
+        others = others[np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1) <= max_odd_bits]
+        if len(others):
+            b.append(others[full_sets.confirm(row, others)] if full_sets else others)
+            a.append(np.full(len(b[-1]), row))
+    roots = ids[smallest_reachable(len(tile), np.concatenate(a), np.concatenate(b))] if a else ids
+    return pa.record_batch({"a": roots[roots != ids], "b": ids[roots != ids]})
+
+
+class _FullSets:
+    def __init__(self, texts: pa.Array, settings: MinHashSettings):
+        parts = [shingle_sets(texts[part], settings.shingle_words) for part in text_slices(texts)]
+        self._settings, self._sizes = settings, np.concatenate([np.diff(bounds) for _, bounds in parts])
+        self._bounds = bounds_of(self._sizes)
+        self._members, distinct = pd.factorize(np.concatenate([shingles for shingles, _ in parts]))
+        self._holder = np.full(len(distinct), -1, np.int32)
+
+    def confirm(self, row: int, others: np.ndarray) -> np.ndarray:
+        self._holder[self._members[self._bounds[row] : self._bounds[row + 1]]] = row
+        sizes = self._sizes[others]
+        is_shared = self._holder[self._members[ranges(self._bounds[others], sizes)]] == row
+        shared = group_sums(is_shared.astype(np.int64), bounds_of(sizes))
+        return self._settings.is_reached(shared, sizes + self._sizes[row] - shared)

@@ -5,7 +5,6 @@ otherwise shuffles with the hot keys split. A salt is a hash of the row and of t
 from: that parts exact copies too, and unlike a random number it is the same when a task is retried.
 """
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,13 +13,16 @@ from pyspark.sql import functions as F
 from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialize
 
-HOT_SHARE = 0.002
 TILE_ROWS = 1000
 
-_MIN_SALTS = 256
+# Salts land on tasks by hash, so it takes several pieces for each task to fill them evenly.
+_PIECES_PER_TASK = 4
+_MIN_PIECES = 256
+_MIN_HOT_ROWS = 256
 _N_SKETCHES = 128
+_MAX_SKETCH_ITEMS = 1_000_000
 _MAX_REMEMBERED = 256
-_remembered: dict[int, dict[int, int]] = {}
+_remembered: dict[tuple[int, int], str] = {}
 
 
 def fits_broadcast(table: DataFrame, share: float = 1) -> bool:
@@ -46,13 +48,15 @@ def lookup(
     Finding the hot keys takes a pass over ``rows``. Where that would be costly, ``like`` names a
     cheaper DataFrame with the same hot keys, or one for each key column; a key is then hot if all
     its parts are. The salted join shuffles both sides afresh, which lets adaptive execution split
-    whatever skew remains.
+    whatever skew remains. Few rows never make a large table shuffle.
     """
     keys = _as_list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if fits_broadcast(rows):
-        return rows.join(table, keys, how)
+        # Spark broadcasts the left side only in an inner join; for the others, its keys thin the table out.
+        matching = table if how == "inner" else table.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
+        return rows.join(matching, keys, how)
     if isinstance(like, Mapping):
         salt = _Salt(*(like[key].select(key) for key in keys))
     else:
@@ -132,51 +136,53 @@ class PinnedRows:
 
 
 class _Salt:
-    """Splits the keys that hold over ``HOT_SHARE`` of the rows, and more rows than there are salts."""
+    """Cuts each key that would fill a good part of a task into pieces that do not, as many as its own rows need.
+
+    A table therefore grows by at most a few rows per task, however many keys are hot.
+    """
 
     def __init__(self, *key_parts: DataFrame):
-        # Salts land on tasks by hash, so it takes several for each task to fill them evenly.
-        self._width = max(4 * shuffle_partitions(key_parts[0].sparkSession), _MIN_SALTS)
-        conditions = [self._hot_condition(part) for part in key_parts]
-        self.splits_any = all(conditions)
-        self._is_hot = F.expr(" AND ".join(conditions) if self.splits_any else "false")
-
-    def _hot_condition(self, keys: DataFrame) -> str | None:
-        digest = f"xxhash64({', '.join(keys.columns)})"
-        counts = _frequent_digests(keys.selectExpr(f"{digest} AS digest"))
-        listed = ", ".join(f"{value}L" for value, count in counts.items() if count > self._width)
-        return f"{digest} IN ({listed})" if listed else None
+        widths = [_salt_widths(part) for part in key_parts]
+        self.splits_any = all(widths)
+        # A key has no more rows than the rarest of its parts.
+        self._width = F.expr(f"array_min(array({', '.join(widths)}))" if self.splits_any else "1")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         # Not floats: the last digit of a sum may differ when a task is retried.
         stable = (name for name, kind in rows.dtypes if kind in ("string", "bigint", "int", "timestamp"))
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), F.lit(self._width)).cast("int")
-        return rows.withColumn("_salt", F.when(self._is_hot, salt).otherwise(0))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), self._width).cast("int")
+        return rows.withColumn("_salt", F.when(self._width > 1, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        last = F.when(self._is_hot, self._width - 1).otherwise(0)
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._width - 1)))
 
 
-def _frequent_digests(digests: DataFrame) -> dict[int, int]:
-    """The approximate counts of the digests above ``HOT_SHARE``, from a fixed number of bounded sketches.
+def _salt_widths(keys: DataFrame) -> str | None:
+    """SQL for each key's number of salts, a power of two, from a fixed number of bounded sketches; None if all is 1.
 
-    They are taken once per plan. An outdated answer could cost some balance, but never a row.
+    It is worked out once per plan. An outdated answer could cost some balance, but never a row.
     """
-    plan = digests.semanticHash()
-    frequent = _remembered.get(plan)
-    if frequent is None:
-        most = int(1 / HOT_SHARE)
+    n_pieces = min(max(_PIECES_PER_TASK * shuffle_partitions(keys.sparkSession), _MIN_PIECES), _MAX_SKETCH_ITEMS // 4)
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    digests = keys.selectExpr(f"{digest} AS digest")
+    plan = digests.semanticHash(), n_pieces
+    cases = _remembered.get(plan)
+    if cases is None:
         parts = digests.withColumn("part", F.spark_partition_id() % _N_SKETCHES).groupBy("part")
-        counts, n_rows = Counter(), 0
-        for _, top, size in parts.agg(F.expr(f"approx_top_k(digest, {most}, {4 * most})"), F.count("*")).collect():
-            counts.update(dict(top))
-            n_rows += size
-        frequent = {digest: count for digest, count in counts.items() if count > HOT_SHARE * n_rows}
+        sketches = parts.agg(F.expr(f"approx_top_k(digest, {n_pieces}, {4 * n_pieces}) AS top"), F.expr("count(*) AS n"))
+        # The entry without a digest carries the number of all rows, and so comes first.
+        entries = sketches.selectExpr("inline(concat(top, array(struct(bigint(NULL) AS item, n AS count))))")
+        counts = entries.groupBy("item").agg(F.sum("count").alias("n")).where(f"n > {_MIN_HOT_ROWS}")
+        largest = counts.orderBy(F.desc("n"), "item").limit(n_pieces + 1).collect()
+        by_width: dict[int, list[str]] = {}
+        for value, count in largest[1:]:
+            if full_pieces := count * n_pieces // largest[0].n:
+                by_width.setdefault(1 << full_pieces.bit_length(), []).append(f"{value}L")
+        cases = " ".join(f"WHEN {{0}} IN ({', '.join(values)}) THEN {width}" for width, values in by_width.items())
         if len(_remembered) >= _MAX_REMEMBERED:
             _remembered.clear()
-        _remembered[plan] = frequent
-    return frequent
+        _remembered[plan] = cases
+    return f"CASE {cases.format(digest)} ELSE 1 END" if cases else None
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:

@@ -1,6 +1,7 @@
 """The joins and windows for hot keys give what plain ones give, and spread a hot key over tasks."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -46,6 +47,27 @@ def test_a_key_with_one_hot_part_does_not_multiply_the_table(shuffling):
     assert _Salt(facts.select("key"), facts.select("n")).replicate(facts).count() == len(FACTS)
 
 
+def test_salts_follow_each_keys_own_size_at_a_high_partition_count(spark):
+    session, n_tasks, n_rows = spark.newSession(), 2000, 2_000_000
+    # Key k has about 1 / k of the rows of key 1, so hundreds of keys are too large for their task.
+    facts = session.range(n_rows).selectExpr(f"bigint(exp(id / {n_rows} * 9)) AS key", "id")
+    session.conf.set("spark.sql.shuffle.partitions", n_tasks)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 8)
+    salt, keys = _Salt(facts.select("key")), facts.select("key").distinct()
+    largest_piece = salt.scatter(facts).groupBy("key", "_salt").count().agg(F.max("count")).first()[0]
+    assert largest_piece < n_rows / n_tasks / 2
+    assert salt.replicate(keys).count() - keys.count() < 8 * n_tasks
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, how):
+    few, large = frame(spark, [(3,), (3,), (-1,), (None,)], "id BIGINT"), spark.range(10**7).selectExpr("id", "-id AS n")
+    found = lookup(few, large, "id", how)
+    assert "BroadcastHashJoin" in plan_of(found)
+    assert not re.search(r"Exchange .*\n(.*(Project|Filter) .*\n)*.*Range \(", plan_of(found))
+    assert_same_rows(found, few.join(large.where("id < 9"), "id", how))
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")

@@ -1,6 +1,6 @@
 """Gradient-boosted regression trees with L1 and L2 leaf penalties and learned routes for missing values.
 
-MLlib's ``GBTRegressor`` has neither, and it scans the data once per level of every tree.
+MLlib's ``GBTRegressor`` has neither.
 """
 
 from starcast.boosting.model import BoostedModel

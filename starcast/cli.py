@@ -26,7 +26,7 @@ _BOOSTING_OPTIONS = {
     "l1": "L1 penalty on leaf values",
     "l2": "L2 penalty on leaf values",
     "max_bins": "most bins that a feature is cut into",
-    "trees_per_pass": "trees started in each pass over the data",
+    "overlap": "trees that grow at once; above 1 it is faster on small data, but not strictly sequential",
 }
 _BLEND_OPTIONS = {
     "n_neighbors": "similar businesses behind a neighbour prediction",

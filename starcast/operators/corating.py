@@ -8,6 +8,9 @@ share a second via. So each node sets aside its busiest ``min_shared - 1`` hubs:
 ``min_shared`` common vias still meets through one of the rest, and the hubs set aside are then
 looked up for just the pairs that met. This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE
 2006), and it is exact. What remains of the join is cut into tiles.
+
+Where several hubs overlap, their nodes really do share them, and only requests can tell which of all
+those pairs matter. Then the work starts from the list of needed pairs, and looks the hubs up for each.
 """
 
 from pyspark.sql import DataFrame
@@ -20,6 +23,15 @@ from starcast.sources.scratch import materialize
 
 HUB_DEGREE = 128
 
+# Listing pairs takes several passes over the links, so it must spare the join more rows than this for each.
+_LISTING_ROWS_PER_LINK = 16
+_LOWER_FIRST = (
+    "least(node, other) AS a",
+    "greatest(node, other) AS b",
+    "if(node < other, stars, other_stars) AS x",
+    "if(node < other, other_stars, stars) AS y",
+)
+
 
 def links_of(cells: DataFrame, kind: str, wanted: str = "true") -> DataFrame:
     """Links for comparing the nodes of one ``kind``. ``wanted`` is a SQL condition on the cells."""
@@ -54,20 +66,68 @@ def shared_moments(links: DataFrame, min_shared: int, hub_degree: int = HUB_DEGR
     return pairing.with_hubs(totals, min_shared)
 
 
-def listed_moments(links: DataFrame, pairs: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def needed_moments(links: DataFrame, asked: DataFrame, min_shared: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """A part of :func:`shared_moments` that holds every pair that is ``asked`` for.
+
+    A row of ``asked`` compares a ``node``, all of whose links are wanted, with the nodes linked to its
+    ``via``, whose degree it has too. Each node takes the cheaper way: the join, or the list of its pairs.
+    """
+    hubs = links.where(f"wanted AND via_degree > {hub_degree}")
+    first_kept = top_k(hubs, ["node"], [F.desc("via_degree")], min_shared, "place").where(f"place = {min_shared}")
+    costs = first_kept.selectExpr("node", "via_degree AS saving").union(asked.selectExpr("node", "-via_degree"))
+    savings = costs.groupBy("node").agg(F.sum("saving").alias("saving")).where("saving > 0")
+    balance = savings.select("saving").union(links.select(F.lit(-_LISTING_ROWS_PER_LINK))).agg(F.sum("saving"))
+    if (balance.first()[0] or 0) <= 0:
+        return shared_moments(links, min_shared, hub_degree)
+
+    listed = materialize(savings, "listed-nodes")
+    marked = materialize(lookup(links, listed, "node"), "links")
+    for_join = marked.withColumn("wanted", F.expr("wanted AND saving IS NULL"))
+    for_list = marked.withColumn("wanted", F.expr("saving IS NOT NULL"))
+    askers = lookup(asked, listed, "node", "left_semi").selectExpr("node AS a", "via")
+    pairs = tiled_join(askers, for_join.where("NOT wanted").selectExpr("node AS b", "via"), "via").where("a <> b")
+    from_list = listed_moments(for_list, pairs, hub_degree).where(f"n_shared >= {min_shared}")
+    return shared_moments(for_join, min_shared, hub_degree).unionByName(from_list)
+
+
+def listed_moments(
+    links: DataFrame, pairs: DataFrame, hub_degree: int = HUB_DEGREE, hub_sample: int | None = None
+) -> DataFrame:
     """The moments of each distinct unordered pair in ``pairs``, even if it has no common via.
 
-    A node paired with itself is passed through, and its moments mean nothing.
+    All links of ``a`` must be wanted. A node paired with itself is passed through, and its moments mean
+    nothing. Only vias that are no hubs are joined. A pair then takes the hubs of the node that has fewer
+    and looks them up for the other: all of them, or for an estimate the ``hub_sample`` least busy.
     """
-    pairing = _Pairing(links, 1, hub_degree)
-    listed = pairing.empty_meetings(pairs).withColumn("listed", F.lit(True))
-    totals = (
-        pairing.meetings()
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy(*pairing.pair_columns)
-        .agg(F.expr("max(listed) AS listed"), *moments())
-    )
-    return pairing.with_hubs(totals.where("listed"), min_shared=0)
+    listed = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "true AS listed")
+    if hubs_dominate(links.where("wanted"), "via_degree", hub_degree):
+        listed = materialize(listed.distinct(), "listed-pairs")
+        through_hubs = _looked_up(links.where(f"via_degree > {hub_degree}"), listed.where("a < b"), hub_sample)
+        met = _joined(links.where(f"via_degree <= {hub_degree}")).unionByName(through_hubs)
+    else:
+        met = _joined(links)
+    totals = met.unionByName(listed, allowMissingColumns=True).groupBy("a", "b")
+    return totals.agg(F.expr("max(listed) AS listed"), *moments()).where("listed").select("a", "b", *MOMENTS)
+
+
+def _joined(links: DataFrame) -> DataFrame:
+    partners = links.selectExpr("via", "node AS other", "stars AS other_stars", "wanted AS other_wanted")
+    met = tiled_join(links.where("wanted").select("via", "node", "stars"), partners, "via")
+    return met.where("node < other OR NOT other_wanted").selectExpr(*_LOWER_FIRST)
+
+
+def _looked_up(hub_links: DataFrame, pairs: DataFrame, hub_sample: int | None) -> DataFrame:
+    counts = materialize(hub_links.groupBy("node").count(), "hub-counts")
+    sized = pairs
+    for end in "ab":
+        sized = lookup(sized, counts.toDF(end, f"hubs_{end}"), end, "inner", like=pairs)
+    turned = sized.selectExpr("if(hubs_a <= hubs_b, a, b) AS node", "if(hubs_a <= hubs_b, b, a) AS other")
+    turned = materialize(turned, "hub-pairs")
+    walked = top_k(hub_links, ["node"], ["via_degree", "via"], hub_sample, "place") if hub_sample else hub_links
+    asking = tiled_join(turned, walked.select("node", "via", "stars"), "node")
+    others = hub_links.selectExpr("node AS other", "via", "stars AS other_stars")
+    met = lookup(asking, others, ["other", "via"], "inner", like={"other": turned, "via": hub_links})
+    return met.selectExpr(*_LOWER_FIRST)
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -111,13 +171,6 @@ class _Pairing:
             f"if({leads}, other_stars, stars) AS y",
         )
 
-    def empty_meetings(self, pairs: DataFrame) -> DataFrame:
-        """The given pairs, turned the way :meth:`meetings` turns them."""
-        with_b = self._with_cuts(both_ways(pairs.select("a", "b"), "partner", "node"))
-        with_a = self._with_cuts(with_b.selectExpr("partner AS node", "node AS b", "cut AS cut_b"))
-        turned = with_a.withColumnRenamed("node", "a").where("cut < cut_b OR cut = cut_b AND a <= b")
-        return turned.select(*self.pair_columns)
-
     def with_hubs(self, totals: DataFrame, min_shared: int) -> DataFrame:
         """Add to each pair's totals the hubs of ``a`` to which ``b`` is linked as well.
 

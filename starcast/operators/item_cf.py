@@ -9,7 +9,7 @@ requested one. How alike two businesses are depends on how many raters they have
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,14 @@ from starcast.functions.draws import hashed_draw
 from starcast.functions.similarity import corated_weight, gap_weight
 from starcast.functions.stars import NEUTRAL_STARS, denoised
 from starcast.operators.candidates import contenders, history_of, whole_histories
-from starcast.operators.corating import both_ways, focused_links, links_of, listed_moments, shared_moments
+from starcast.operators.corating import (
+    both_ways,
+    focused_links,
+    links_of,
+    listed_moments,
+    needed_moments,
+    shared_moments,
+)
 from starcast.operators.index import NODE_PAIR, RatingIndex
 from starcast.operators.ordering import top_k
 from starcast.operators.routing import Requests
@@ -39,9 +46,10 @@ class NeighborModel:
     corated: DataFrame
 
     @classmethod
-    def fit(cls, index: RatingIndex, links: DataFrame | None = None) -> "NeighborModel":
-        """A model for any request, or a smaller one for just the businesses that ``links`` focus on."""
-        totals = shared_moments(links_of(index.cells, "business") if links is None else links, 2)
+    def fit(cls, index: RatingIndex, totals: DataFrame | None = None) -> "NeighborModel":
+        """A model for any request, or a smaller one from the ``totals`` of just the pairs that some requests need."""
+        if totals is None:
+            totals = shared_moments(links_of(index.cells, "business"), 2)
         return cls._of_pairs(index, totals.withColumn("corated_weight", corated_weight()))
 
     @classmethod
@@ -101,7 +109,7 @@ def predict_variants(ratings: DataFrame, pairs: DataFrame, k: int, formulas: Map
     A formula aggregates a request's rows of :meth:`NeighborModel.neighbors`, as :func:`weighted_rating` does.
     """
     index, requests, links = _prepare(ratings, pairs)
-    return NeighborModel.fit(index, links).score(requests, k, formulas)
+    return _model_for(index, requests, links).score(requests, k, formulas)
 
 
 def sampled_cf_predict(
@@ -109,23 +117,22 @@ def sampled_cf_predict(
 ) -> DataFrame:
     """An estimate of :func:`item_cf_predict` that does bounded work per request and per busy pair.
 
-    A very active user's neighbours are chosen from about ``history_size`` of their businesses. Two
-    businesses that are both very busy are compared through about ``audience_size`` of the smaller
-    one's raters. The samples are drawn by hashing ids, so every run gives the same result, and a
-    request that touches neither case gets the exact value.
+    A very active user's neighbours are chosen from about ``history_size`` of their businesses, drawn by
+    hashing ids, and only the pairs that this leaves are weighed. Where very active users would make up
+    most of that work, a pair is compared through at most ``audience_size`` of them. Every run gives the
+    same result, and a request that touches neither case gets the exact value.
     """
-    index = RatingIndex.build(ratings)
-    drawn = index.with_ids(index.cells, user_id="user", business_id="business").select(
-        *index.cells.columns,
-        (hashed_draw("user_id") * F.col("business_degree") < audience_size).alias("in_audience"),
-        (hashed_draw("user_id", "business_id") * F.col("user_degree") < history_size).alias("in_history"),
-    )
-    cells = materialize(drawn, "drawn-cells")
-    thinned = RatingIndex(
-        index.nodes.withColumn("degree", F.expr(f"if(kind = 'user', least(degree, {history_size}), degree)")),
-        cells.where("in_history"),
+    index, requests, links = _prepare(ratings, pairs)
+    asking = lookup(index.cells, requests.warm.select("user").distinct(), "user", "left_semi")
+    drawn = index.with_ids(asking, user_id="user", business_id="business").where(
+        hashed_draw("user_id", "business_id") * F.col("user_degree") < history_size
     )
-    scored = NeighborModel.fit(thinned, links_of(cells, "business", wanted="in_audience")).predict(pairs, k)
+    thinned = replace(index, cells=materialize(drawn.select(*index.cells.columns), "drawn-cells"))
+    requests = replace(requests, warm=requests.warm.withColumn("user_degree", F.least("user_degree", F.lit(history_size))))
+
+    compared = whole_histories(requests.warm, history_of(thinned.cells)).selectExpr("business AS a", "neighbor AS b")
+    totals = listed_moments(links, compared.where("a <> b"), hub_sample=audience_size).where("n_shared >= 2")
+    scored = NeighborModel.fit(thinned, totals).score(requests, k, {"cf_prediction": weighted_rating()})
     return scored.drop("n_rated").fillna(NEUTRAL_STARS, "cf_prediction")
 
 
@@ -149,7 +156,7 @@ def needed_similarity(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
 def explain_neighbors(ratings: DataFrame, pairs: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
     """The neighbours behind each distinct warm request, with their weights and the user's stars."""
     index, requests, links = _prepare(ratings, pairs)
-    ranked = NeighborModel.fit(index, links).neighbors(requests, k)
+    ranked = _model_for(index, requests, links).neighbors(requests, k)
     chosen = materialize(ranked.drop("business_mean", "neighbor_mean"), "neighbors")
     met = _with_common_raters(links, chosen).where("n_shared > 0 AND business <> neighbor")
     counts = both_ways(met.selectExpr("business AS a", "neighbor AS b", "n_shared"), "business", "neighbor")
@@ -165,6 +172,11 @@ def _prepare(ratings: DataFrame, pairs: DataFrame) -> tuple[RatingIndex, Request
     return index, requests, focused_links(index.cells, "business", requests.warm)
 
 
+def _model_for(index: RatingIndex, requests: Requests, links: DataFrame) -> NeighborModel:
+    asked = requests.warm.selectExpr("business AS node", "user AS via", "user_degree AS via_degree")
+    return NeighborModel.fit(index, needed_moments(links, asked, 2))
+
+
 def _with_common_raters(links: DataFrame, compared: DataFrame) -> DataFrame:
     totals = listed_moments(links, compared.selectExpr("business AS a", "neighbor AS b"))
     return totals.select(

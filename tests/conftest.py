@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from starcast.session import get_session
 from tests.odd_tables import write_odd_tables
@@ -43,14 +43,20 @@ def any_session(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+def _tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +64,16 @@ def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[tuple[str, str]]:
+    """The plan and the path of every Parquet table that is written from now on."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer: DataFrameWriter, path: str) -> None:
+        tables.append((writer._df._jdf.queryExecution().executedPlan().toString(), path))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    return tables

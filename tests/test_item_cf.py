@@ -5,12 +5,16 @@ from itertools import combinations
 
 import pytest
 
+from starcast.operators import corating
 from starcast.operators.candidates import contenders, history_of, whole_histories
 from starcast.operators.corating import _Pairing, focused_links, links_of, listed_moments, shared_moments
 from starcast.operators.index import RatingIndex
 from starcast.operators.item_cf import NeighborModel, item_cf_predict, needed_similarity, sampled_cf_predict
 from starcast.operators.routing import Requests
+from starcast.operators.skew import tiled_join
+from starcast.operators.user_cf import user_cf_predict
 from starcast.plans import neighbors
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import read_table
 from tests.compare import assert_same_rows, frame, rows_of, run_sql
 
@@ -158,9 +162,59 @@ def test_a_long_history_is_narrowed_without_losing_a_neighbor(spark):
     assert narrowed < sum(map(len, candidates.values())) / 5
 
 
-def test_no_plan_of_a_prediction_leaves_the_jvm_or_pairs_everything(spark, small_dir):
-    plan = neighbors.item_cf_predict(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "CartesianProduct", "NestedLoop"))
+def test_no_plan_of_a_prediction_leaves_the_jvm_or_pairs_everything(spark, small_dir, written):
+    materialize(neighbors.item_cf_predict(spark, small_dir), "result")
+    assert any("corated" in path for _, path in written)
+    assert not any(word in plan for plan, _ in written for word in ("Python", "CartesianProduct", "NestedLoop"))
+
+
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """The number of rows that each join of the pairing makes."""
+    counts = []
+
+    def join_and_count(*sides):
+        counts.append((joined := tiled_join(*sides)).count())
+        return joined
+
+    monkeypatch.setattr(corating, "tiled_join", join_and_count)
+    return counts
+
+
+def with_bulk_raters(n_bulk: int, size: int):
+    """Bulk raters of nearly all businesses, two by two of equal degree, and a small request for each business."""
+    chance = random.Random(size)
+    by_user = {f"bulk{u}": {f"b{b}": chance.randint(1, 5) for b in range(size - u // 2)} for u in range(n_bulk)}
+    by_user |= {f"u{b}": {f"b{(b + step) % size}": chance.randint(1, 5) for step in (1, 2)} for b in range(size)}
+    return by_user, [(f"u{b}", f"b{b}") for b in range(size)] + [("bulk0", "b0")]
+
+
+@pytest.mark.parametrize(("predict", "n_bulk"), [(item_cf_predict, 2), (item_cf_predict, 5), (sampled_cf_predict, 2)])
+def test_with_several_bulk_raters_the_work_follows_the_requests(spark, joined_rows, predict, n_bulk):
+    work = []
+    for size in (600, 300):
+        by_user, requests = with_bulk_raters(n_bulk, size)
+        ratings, pairs = ratings_of(spark, by_user), frame(spark, requests, PAIRS)
+        scored = predict(ratings, pairs)
+        work.append(sum(joined_rows) - sum(work))
+    assert work[0] < 2.1 * work[1] < 2.1 * 30 * 300
+    from_all_pairs = NeighborModel.fit(RatingIndex.build(ratings)).predict(pairs).select(*scored.columns)
+    exact = "true" if predict is item_cf_predict else "user_id <> 'bulk0'"
+    assert_same_rows(scored.where(exact), from_all_pairs.where(exact))
+
+
+def test_three_popular_businesses_do_not_pair_all_their_raters(spark, joined_rows, monkeypatch):
+    work = []
+    for size in (600, 300):
+        chance = random.Random(size)
+        by_user = {f"u{u}": {name: chance.randint(1, 5) for name in (*"xyz", f"b{u // 4}")} for u in range(size)}
+        ratings, pairs = ratings_of(spark, by_user), frame(spark, [(f"u{u}", f"b{u // 5}") for u in range(size)], PAIRS)
+        scored = user_cf_predict(ratings, pairs)
+        work.append(sum(joined_rows) - sum(work))
+    assert work[0] < 2.1 * work[1] < 2.1 * 30 * 300
+    monkeypatch.setattr(corating, "_LISTING_ROWS_PER_LINK", 10**6)
+    assert_same_rows(scored, user_cf_predict(ratings, pairs))
+    assert joined_rows[-1] >= 300**2 and scored.where("n_neighbors > 0").count() > 100
 
 
 def test_sampled_prediction_stays_close_to_the_exact_one(spark, medium_dir):

@@ -10,6 +10,8 @@ from starcast.operators.ratings import valid_ratings
 from starcast.operators.skew import PinnedRows, lookup
 from starcast.sources.scratch import materialize, release, repeat
 
+_PEELS_PER_ROUND = 3
+
 
 def connected_components(index: RatingIndex) -> DataFrame:
     """Every user and business with its component, named by its lowest business id, and that one's size."""
@@ -63,22 +65,35 @@ def _roots(links: DataFrame) -> DataFrame:
 def dense_core(index: RatingIndex, min_links: int = 5) -> DataFrame:
     """The largest set of users and businesses in which each has ``min_links`` links within the set.
 
-    Nodes with too few links are peeled off until none is left. Each step shuffles only the links of
-    the nodes that just went, and rewrites only the counts.
+    Nodes with too few links are peeled off until none is left. A round peels several times and then stores
+    only the counts. The links stay where they are, and are cut down whenever half of their nodes have gone.
     """
     links = both_ways(index.cells.selectExpr("user AS a", "business AS b"), "node", "other")
-    counts = index.nodes.selectExpr("node", "degree AS n_links")
-    superseded: list[DataFrame] = []
-    while True:
-        leaving = materialize(counts.where(f"n_links < {min_links}").select("node"), "leaving")
-        if leaving.isEmpty():
-            break
-        losses = lookup(links, leaving, "node", "left_semi").selectExpr("other AS node", "-1L AS n_links")
+    counts = materialize(index.nodes.selectExpr("node", "degree AS n_links"), "link-counts")
+    is_leaving = F.col("n_links") < min_links
+
+    def peel(standing: DataFrame) -> DataFrame:
+        losses = pinned.lookup(standing.where(is_leaving).select("node")).selectExpr("other AS node", "-1L AS n_links")
         # A node that went earlier has only losses here, which leaves it below zero.
-        changed = counts.where(f"n_links >= {min_links}").union(losses).groupBy("node")
-        counts = materialize(changed.agg(F.sum("n_links").alias("n_links")).where("n_links > 0"), "link-counts")
-        release(leaving, *superseded)
-        superseded = [counts]
+        changed = standing.where(~is_leaving).union(losses).groupBy("node")
+        return changed.agg(F.sum("n_links").alias("n_links")).where("n_links > 0")
+
+    def census() -> tuple[int, int]:
+        return counts.agg(F.count("*"), F.count_if(is_leaving)).first()
+
+    n_nodes, n_leaving = census()
+    while n_leaving:
+        n_linked = n_nodes
+        with PinnedRows(links, "node") as pinned:
+            while n_leaving and 2 * n_nodes > n_linked:
+                earlier, counts = counts, repeat(peel, counts, _PEELS_PER_ROUND, "link-counts")
+                release(earlier)
+                n_nodes, n_leaving = census()
+        if n_leaving:
+            kept = links
+            for end in links.columns:
+                kept = lookup(kept, counts.selectExpr(f"node AS {end}"), end, "left_semi", like=links)
+            links = materialize(kept, "links")
     return counts.join(index.nodes, "node").selectExpr("kind AS node_kind", "id AS node_id", "n_links")
 
 

@@ -64,6 +64,15 @@ def test_peeling_goes_on_until_nothing_changes(shuffling):
     assert dense_core(index_of(shuffling, square), 3).isEmpty()
 
 
+def test_a_long_cascade_takes_a_round_per_three_steps_on_ever_fewer_links(spark, caplog):
+    square = [(user, business) for user in "pq" for business in ("b0", "hub")]
+    index = index_of(spark, square + [(f"u{place}", f"b{place + step}") for place in range(9) for step in (0, 1)])
+    with caplog.at_level("INFO", "starcast"):
+        assert_same_rows(dense_core(index, 2), brute_force_core(square, 2))
+    stored = [record.args[0] for record in caplog.records if record.name.startswith("starcast")]
+    assert stored.count("link-counts") == 1 + 18 // 3 and "links" in stored
+
+
 def test_markets_stay_apart_although_everyone_rates_one_business(any_session):
     chance = random.Random(4)
     users = [(town, f"{town}-u{number}") for town in "ABCD" for number in range(80)]

@@ -33,12 +33,10 @@ class MatrixStore:
     def merge(self, feed: DataFrame) -> None:
         """Upsert any part of the feed, and quarantine the invalid reviews in it."""
         self._quarantine.upsert(feed.where(~is_valid_review()).dropDuplicates(["review_id"]))
-        stored = self._matrix.read().selectExpr(*PAIR, "change_kind AS was", "struct(rated_at, review_id) AS held")
-        newer = (
-            latest_reviews(feed)
-            .join(stored, list(PAIR), "left")
-            .where("held.review_id IS NULL OR struct(rated_at, review_id) > held")
-        )
+        reviews = materialize(latest_reviews(feed), "latest-reviews")
+        stored = self._matrix.matching(reviews)
+        held = stored.selectExpr(*PAIR, "change_kind AS was", "struct(rated_at, review_id) AS held")
+        newer = reviews.join(held, list(PAIR), "left").where("held.review_id IS NULL OR struct(rated_at, review_id) > held")
         kind = "if(was IN ('kept', 'updated'), 'updated', 'inserted') AS change_kind"
         self._matrix.upsert(newer.selectExpr(*PAIR, "stars", "review_id", "rated_at", kind))
 

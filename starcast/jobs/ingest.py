@@ -34,7 +34,7 @@ class Warehouse:
         concurrently(self._spark, *(partial(self._load, lines, kind) for kind in kinds))
 
     def records(self, kind: str) -> DataFrame:
-        """The accepted records. Pairs also have a ``pair_no``, their place in their file."""
+        """The accepted records. Pairs have their place in their file as ``pair_no``; JSON keeps any ``delivery``."""
         return self._table("records", kind).read()
 
     def quarantine(self, kind: str) -> DataFrame:
@@ -51,6 +51,7 @@ class Warehouse:
             parsed, fields = _CSV_PARSERS[kind](lines.where(lines.file_kind == kind)), _CSV_FIELDS
         else:
             parsed, fields = json_files.parse_lines(lines, kind), json_files.columns_of(kind)
+            fields += [name for name in lines.columns if name == "delivery"]
         kept = parsed.selectExpr(*_LINE, *fields, "outcome", "if(outcome = 'ok', NULL, raw_line) AS raw_line")
         judged = materialize(kept, "parsed")
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from starcast.operators.features import (
     USER_FEATURES,
     business_feature_columns,
-    last_profiles,
     user_feature_columns,
     user_features,
 )
 from starcast.operators.ordering import OrderedGroups, latest
 from starcast.operators.skew import lookup
+from starcast.sources.lines import with_delivery
 from starcast.sources.scratch import materialize
 from starcast.sources.versions import KeyedTable
 
@@ -23,30 +23,31 @@ class UserFeatureStore:
         self._users = KeyedTable(spark, folder, ["user_id"])
 
     def reset(self, profiles: DataFrame) -> None:
-        self._users.replace(user_features(profiles).selectExpr("*", "'kept' AS change_kind", "bigint(NULL) AS line_no"))
+        features, unapplied = F.struct(*USER_FEATURES), F.lit(None).cast("STRUCT<delivery: STRING, line_no: BIGINT>")
+        columns = {"features": features, "position": unapplied, "original": features}
+        self._users.replace(user_features(profiles).withColumns(columns).select("user_id", *columns))
 
     def apply(self, delivered: DataFrame) -> None:
         """Upsert each user's last delivered record, unless a later one has been applied already."""
-        features = ", ".join(USER_FEATURES)
-        stored = self._users.read().selectExpr("user_id", "line_no AS applied", f"struct({features}) AS held")
-        newer = (
-            last_profiles(delivered.select("user_id", "line_no", *user_feature_columns()), "user_id")
-            .join(stored, "user_id", "left")
-            .where("applied IS NULL OR line_no > applied")
+        records = with_delivery(delivered).select(
+            "user_id", F.struct(*user_feature_columns()).alias("features"), F.expr("struct(delivery, line_no) AS position")
         )
-        kind = f"CASE WHEN held IS NULL THEN 'inserted' WHEN held = struct({features}) THEN 'kept' ELSE 'updated' END"
-        self._users.upsert(newer.selectExpr("user_id", *USER_FEATURES, f"{kind} AS change_kind", "line_no"))
+        last = materialize(latest(records, ["user_id"], ["position"]), "delivered")
+        stored = self._users.matching(last).selectExpr("user_id", "position AS applied", "original")
+        self._users.upsert(last.join(stored, "user_id", "left").where("applied IS NULL OR position > applied").drop("applied"))
 
     def read(self) -> DataFrame:
-        """The features, with the ``change_kind`` that the user's last applied record had."""
-        return self._users.read().drop("line_no")
+        """The features, with a ``change_kind`` that compares them with those at the last reset."""
+        kind = "CASE WHEN original IS NULL THEN 'inserted' WHEN original = features THEN 'kept' ELSE 'updated' END"
+        return self._users.read().selectExpr("user_id", "features.*", f"{kind} AS change_kind")
 
 
 class BusinessFeatureHistory:
     """Numbered versions of each business's features: a record opens one if it changes a feature.
 
-    ``sources`` names where records come from, earliest first; within a source ``line_no`` orders them.
-    Beside the versions, each business has a head: the last record seen, changed or not.
+    ``sources`` names where records come from, earliest first; within a source ``delivery``, if they have
+    one, and ``line_no`` order them. Beside the versions, each business has a head: the last record seen,
+    changed or not.
     """
 
     def __init__(self, spark: SparkSession, folder: str, sources: tuple[str, ...]):
@@ -56,9 +57,9 @@ class BusinessFeatureHistory:
 
     def merge(self, profiles: DataFrame, source: str) -> None:
         """Add the versions opened by those records that come after their business's head."""
-        records = profiles.dropna(subset="business_id").select(
+        records = with_delivery(profiles.dropna(subset="business_id")).select(
             "business_id",
-            F.struct(F.lit(self._sources.index(source)).alias("source_no"), "line_no").alias("position"),
+            F.struct(F.lit(self._sources.index(source)).alias("source_no"), "delivery", "line_no").alias("position"),
             F.struct(*business_feature_columns()).alias("features"),
             F.expr("bigint(NULL) AS n_versions"),
         )
@@ -88,6 +89,6 @@ class BusinessFeatureHistory:
 
     def _after_heads(self, records: DataFrame) -> DataFrame:
         """The records not yet seen, together with the heads that they continue from."""
-        heads = self._heads.read().join(records.select("business_id").distinct(), "business_id", "left_semi")
+        heads = self._heads.matching(records)
         marked = lookup(records, heads.selectExpr("business_id", "position AS seen"), "business_id")
         return marked.where("seen IS NULL OR position > seen").drop("seen").unionByName(heads)

@@ -55,12 +55,12 @@ def load_predictor(spark: SparkSession, folder: str) -> HybridPredictor:
     )
 
 
-def score_delivered_files(predictor_folder: str, pairs: DataFrame, output_folder: str) -> DataFrame:
-    """Score the pairs of delivered files with a saved predictor, into one predictions CSV per file."""
+def score_delivered_files(predictor_folder: str, files: DataFrame, pairs: DataFrame, output_folder: str) -> DataFrame:
+    """Score the accepted ``pairs`` with a saved predictor, into one predictions CSV per ``file_name`` in ``files``."""
     predictor = load_predictor(pairs.sparkSession, predictor_folder)
     columns = ["file_name", "pair_no", *PAIR]
     scored = materialize(predictor.predict(pairs.select(*columns)).select(*columns, *PREDICTORS.values()), "scored")
-    write_predictions_per_file(scored, output_folder)
+    write_predictions_per_file(scored, output_folder, files)
     return scored
 
 

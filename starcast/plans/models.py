@@ -1,8 +1,9 @@
 """The tree model and the hybrid predictor: scoring, serving and tuning.
 
-The three queries that stand for the production job fit the full model of 700 trees. The others fit
-one or many models on the way to something else, and use ``SHORT_MODEL``: the same but for its 40 trees,
-after which nearly all of the held-out gain has been made (see :func:`model_learning_curve`).
+The queries that stand for the production job, or judge or explain its predictions, fit ``FULL_MODEL``.
+Its 700 trees overlap as they grow, which takes 706 passes over the data instead of 4,900. The others fit
+one or many models on the way to something else, and use ``SHORT_MODEL``: 40 trees, strictly one after
+the other, which make nearly all of the held-out gain (see :func:`model_learning_curve`).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from starcast.sources.data_folder import write_data_folder, write_rating_csv
 from starcast.sources.scratch import scratch_path
 from starcast.sources.tables import read_requests, read_side_inputs, read_table, read_tables
 
-FULL_MODEL = BoostingSettings()
+FULL_MODEL = BoostingSettings(overlap=7)
 SHORT_MODEL = BoostingSettings(n_trees=40)
 
 _SCORED = ("row_id", "user_id", "business_id", *PREDICTORS.values())
@@ -90,7 +91,8 @@ def score_files_with_saved_model(spark: SparkSession, data_dir: str) -> DataFram
     folder, pairs = concurrently(
         spark, lambda: saved_predictor(spark, data_dir), lambda: ingest_pair_csv(spark, data_dir)
     )
-    return score_delivered_files(folder, pairs, scratch_path(spark, "scored-files"))
+    files = read_table(spark, data_dir, "csv_lines").where("file_kind = 'pairs'")
+    return score_delivered_files(folder, files, pairs, scratch_path(spark, "scored-files"))
 
 
 def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +108,14 @@ def hybrid_rerank_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     return _hybrid_predictor(spark, data_dir).recommend(read_table(spark, data_dir, "business_profiles"))
 
 
-def explain_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_model_predictions(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_MODEL) -> DataFrame:
     """Split every prediction of the tree model into the contributions of its twenty features."""
-    return _tree_predictor(spark, data_dir, SHORT_MODEL).explain(read_requests(spark, data_dir))
+    return _tree_predictor(spark, data_dir, settings).explain(read_requests(spark, data_dir))
 
 
-def hybrid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_calibration(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_MODEL) -> DataFrame:
     """Whether a prediction shown as four stars means four stars, for the blend and its two predictors."""
-    return calibration(_labelled_scores(spark, data_dir, SHORT_MODEL), PREDICTORS)
+    return calibration(_labelled_scores(spark, data_dir, settings), PREDICTORS)
 
 
 def blend_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +128,9 @@ def model_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.parameter_search(training_features(spark, data_dir), SHORT_MODEL)
 
 
-def model_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_learning_curve(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_MODEL) -> DataFrame:
     """Training and held-out error after each tree, to see how many trees are worth fitting."""
-    predictor = _tree_predictor(spark, data_dir, SHORT_MODEL)
+    predictor = _tree_predictor(spark, data_dir, settings)
     return tuning.learning_curve(predictor, *read_tables(spark, data_dir, "ratings", "score_pairs"))
 
 

@@ -4,9 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs.feed_updates import MatrixStore, PredictionStore, SimilarityStore
 from starcast.jobs.profile_updates import BusinessFeatureHistory, UserFeatureStore
-from starcast.operators.features import BUSINESS_FEATURES, USER_FEATURES
-from starcast.plans.features import BUSINESS_ENCODING_SQL, USER_FEATURES_SQL
-from starcast.plans.ingest import INGEST_BUSINESS_JSON_SQL, INGEST_USER_JSON_SQL
+from starcast.jobs.training_updates import TrainingTable
+from starcast.operators.features import BUSINESS_FEATURES, FEATURES, USER_FEATURES
+from starcast.plans.features import (
+    BUSINESS_ENCODING_SQL,
+    TIP_LIKES_BY_PAIR_SQL,
+    TRAINING_FEATURES_SQL,
+    USER_FEATURES_SQL,
+)
+from starcast.plans.ingest import (
+    INGEST_ACTIVITY_JSON_SQL,
+    INGEST_BUSINESS_JSON_SQL,
+    INGEST_RATING_CSV_SQL,
+    INGEST_USER_JSON_SQL,
+)
 from starcast.plans.neighbors import (
     CORATED_PAIR_SIMILARITY_SQL,
     CORATED_PAIRS_SQL,
@@ -14,9 +25,10 @@ from starcast.plans.neighbors import (
     ITEM_CF_STEPS_SQL,
 )
 from starcast.plans.ratings import RATING_MATRIX_SQL, VALID_RATINGS_SQL, VALID_REVIEWS_SQL
+from starcast.plans.streams import CURRENT_ACTIVITY_COUNTS_SQL
 from starcast.sources.json_files import accepted_records
 from starcast.sources.scratch import scratch_path
-from starcast.sources.tables import read_requests, read_table, read_tables
+from starcast.sources.tables import read_requests, read_side_inputs, read_table, read_tables
 
 LATEST_REVIEWS_SQL = f"""
 SELECT user_id, business_id, stars, review_id FROM ({VALID_REVIEWS_SQL})
@@ -116,3 +128,31 @@ openers AS (
 SELECT business_id, row_number() OVER in_order::INT AS version_no, source_table, source_line,
        lead(source_line) OVER in_order IS NULL AS is_current, {", ".join(BUSINESS_FEATURES)}
 FROM openers WINDOW in_order AS (PARTITION BY business_id ORDER BY source_table, source_line)"""
+
+
+def refresh_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored training table up to date with delivered files, and mark the new and changed rows."""
+    ratings, csv_lines, json_lines = read_tables(spark, data_dir, "ratings", "csv_lines", "json_lines")
+    table = TrainingTable(spark, scratch_path(spark, "training-table"))
+    table.create(ratings, read_side_inputs(spark, data_dir))
+    table.apply(csv_lines.unionByName(json_lines))
+    return table.read()
+
+
+REFRESH_TRAINING_FEATURES_SQL = f"""
+WITH rated AS (
+    SELECT user_id, business_id, stars, [{", ".join(FEATURES)}] AS original FROM ({TRAINING_FEATURES_SQL})
+    UNION ALL SELECT user_id, business_id, stars, NULL FROM ({INGEST_RATING_CSV_SQL}) WHERE outcome = 'ok'),
+liked AS (
+    SELECT user_id, business_id, sum(tip_likes) AS tip_likes
+    FROM (SELECT user_id, business_id, tip_likes FROM ({TIP_LIKES_BY_PAIR_SQL})
+          UNION ALL SELECT user_id, business_id, amount FROM ({INGEST_ACTIVITY_JSON_SQL}) WHERE file_kind = 'tip')
+    GROUP BY ALL)
+SELECT user_id, business_id, stars, {", ".join(f"{name}::DOUBLE AS {name}" for name in FEATURES)},
+       CASE WHEN original IS NULL THEN 'inserted'
+            WHEN original IS DISTINCT FROM [{", ".join(FEATURES)}] THEN 'updated' ELSE 'kept' END AS change_kind
+FROM rated
+LEFT JOIN ({UPSERT_USER_FEATURES_SQL}) USING (user_id)
+LEFT JOIN (FROM ({BUSINESS_FEATURE_HISTORY_SQL}) WHERE is_current) USING (business_id)
+LEFT JOIN ({CURRENT_ACTIVITY_COUNTS_SQL}) USING (business_id)
+LEFT JOIN liked USING (user_id, business_id)"""

@@ -26,17 +26,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def describe_files(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes with the name, size or time of any file at these paths. No file is opened."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    n_files, size, digest = files.selectExpr(
+        "count(*)", "sum(length)", "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    ).first()
+    return f"{n_files} files, {size} bytes, listing {digest}"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file under a draft name and then name it, so it is never seen half written."""
-    system, location = locate(spark, path)
-    draft = location.suffix(".draft")
+    """Write a small file under a draft name and then name it, so it is never seen half written."""
+    system, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    move_over(spark, draft.toString(), path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

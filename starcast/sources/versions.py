@@ -7,16 +7,18 @@ must be one writer per folder at a time.
 
 import json
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.operators.skew import lookup
+from starcast.session import shuffle_partitions
 from starcast.sources.storage import exists, list_names, read_text, write_text
 
 _MARKER = "_COMPLETE"
@@ -76,61 +78,94 @@ class Table(Versions):
         self._write(rows, "whole")
 
     def read(self) -> DataFrame:
-        return self._scan([self.newest()])
+        return self._scan(self.newest())
 
     def _write(self, rows: DataFrame, label: str) -> None:
         with self.writing(label, rows.schema.json()) as path:
             rows.write.parquet(path)
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self.note(versions[0])))
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+    def _scan(self, version: Version) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(json.loads(self.note(version)))).parquet(version.path)
 
 
-class BatchLog(Table):
+class _BucketedTable(Table, ABC):
+    """A whole version, stored in buckets by ``key``, and the few small versions that came after it.
+
+    After ``max_changes`` of those, all are merged into a new whole version.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_changes: int = 16):
+        super().__init__(spark, folder)
+        self.key = list(key)
+        self._max_changes = max_changes
+
+    def replace(self, rows: DataFrame) -> None:
+        n_buckets = shuffle_partitions(self.spark)
+        bucketed = rows.withColumn("_bucket", self._bucket(n_buckets)).hint("rebalance", "_bucket")
+        with self.writing("whole", json.dumps(bucketed.schema.jsonValue() | {"n_buckets": n_buckets})) as path:
+            bucketed.write.partitionBy("_bucket").parquet(path)
+
+    def read(self) -> DataFrame:
+        return self._combined({version: self._scan(version).drop("_bucket") for version in self._live()})
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with a key of ``rows``, which should be cheap to scan. Only their buckets are read."""
+        scans = {version: self._scan(version) for version in self._live()}
+        oldest = min(scans)
+        if n_buckets := json.loads(self.note(oldest)).get("n_buckets"):
+            touched = [bucket for (bucket,) in rows.select(self._bucket(n_buckets)).distinct().collect()]
+            scans[oldest] = scans[oldest].where(F.col("_bucket").isin(touched)).drop("_bucket")
+        return lookup(self._combined(scans), rows.select(*self.key).distinct(), self.key, "left_semi")
+
+    @abstractmethod
+    def _combined(self, scans: dict[Version, DataFrame]) -> DataFrame:
+        """The table's rows, from those of its live versions, newest first."""
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets)).cast("int")
+
+    def _live(self) -> list[Version]:
+        """The versions back to the last whole one, newest first."""
+        live = []
+        for version in self.complete():
+            live.append(version)
+            if version.label == "whole":
+                break
+        return live or [self.newest()]
+
+
+class BatchLog(_BucketedTable):
     """A table to which a stream appends. A micro-batch that is replayed takes its earlier place."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        live = self._live() if self.exists() else []
+        # Only once a later batch arrives is it certain that none of those before will be replayed.
+        if len(live) > self._max_changes and live[0].label != f"batch-{batch_id}":
+            self.replace(self.read())
         self._write(rows, f"batch-{batch_id}")
 
-    def read(self) -> DataFrame:
-        last_attempts = {version.label: version for version in reversed(list(self.complete()))}
-        return self._scan(list(last_attempts.values()) or [self.newest()])
+    def _combined(self, scans: dict[Version, DataFrame]) -> DataFrame:
+        last_attempts = {version.label: scans[version] for version in reversed(scans)}
+        return reduce(DataFrame.unionByName, last_attempts.values())
 
 
-class KeyedTable(Table):
+class KeyedTable(_BucketedTable):
     """A table that takes upserts: new rows replace all stored rows with the same, never null, key.
 
-    An upsert writes only the rows given, and reading lays them over the last whole version. After
-    ``max_changes`` upserts the two are merged into a new whole version.
+    An upsert writes only the rows given, and reading lays them over the last whole version.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_changes: int = 16):
-        super().__init__(spark, folder)
-        self.key = list(key)
-        self._max_changes = max_changes
-
     def upsert(self, rows: DataFrame) -> None:
-        n_live = len(self._live())
+        n_live = len(self._live()) if self.exists() else 0
         self._write(rows, "changes" if n_live else "whole")
         if n_live >= self._max_changes:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        live = self._live()
-        if len(live) < 2:
-            return super().read()
-        *changes, whole = (self._scan([version]).withColumn("_version", F.lit(version.number)) for version in live)
+    def _combined(self, scans: dict[Version, DataFrame]) -> DataFrame:
+        *changes, whole = (scan.withColumn("_version", F.lit(version.number)) for version, scan in scans.items())
+        if not changes:
+            return whole.drop("_version")
         changed = reduce(DataFrame.unionByName, changes)
         newest = changed.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
         marked = lookup(whole.unionByName(changed), newest, self.key)
         return marked.where("_newest IS NULL OR _version = _newest").select(*whole.columns).drop("_version")
-
-    def _live(self) -> list[Version]:
-        """The versions back to the last whole one, newest first."""
-        live = []
-        for version in self.complete():
-            live.append(version)
-            if version.label == "whole":
-                break
-        return live

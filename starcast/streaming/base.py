@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starcast.operators.skew import lookup
 from starcast.sources.scratch import materialize, scratch_scope
 from starcast.sources.versions import KeyedTable
 
@@ -45,16 +44,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished micro-batch."""
 
-    def _for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def _for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each micro-batch over as a stored table, which may be read often without running state again."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 handle(materialize(batch, "micro-batch", self.spark), batch_id)
 
-        return self._launch(stream.writeStream.outputMode(mode).foreachBatch(run), "main")
+        return self._launch(stream.writeStream.foreachBatch(run), "main")
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**self._trigger)
@@ -73,9 +70,9 @@ class StreamJob(ABC):
 class RunningTotals:
     """A table of sums by key, to which each micro-batch adds exactly once even if it is replayed."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str):
+    def __init__(self, spark: SparkSession, folder: str, *key: str):
         self._key = key
-        self._table = KeyedTable(spark, folder, [key])
+        self._table = KeyedTable(spark, folder, key)
 
     def seed(self, totals: DataFrame) -> None:
         """Set the starting sums, unless the table has been started before."""
@@ -86,10 +83,9 @@ class RunningTotals:
         """Add rows of a key and amounts. A sum stays null until it gets an amount that is not."""
         rows = amounts.withColumn("batch_id", F.expr("-1L"))
         if self._table.exists():
-            touched = lookup(self._table.read(), amounts.select(self._key).distinct(), self._key, "left_semi")
-            rows = rows.unionByName(touched, allowMissingColumns=True)
-        sums = (F.sum(name).alias(name) for name in rows.columns if name not in (self._key, "batch_id"))
-        totals = rows.groupBy(self._key).agg(*sums, F.max("batch_id").alias("batch_id"))
+            rows = rows.unionByName(self._table.matching(amounts), allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in (*self._key, "batch_id"))
+        totals = rows.groupBy(*self._key).agg(*sums, F.max("batch_id").alias("batch_id"))
         self._table.upsert(totals.where(f"batch_id < {batch_id}").withColumn("batch_id", F.expr(f"{batch_id}L")))
 
     def read(self) -> DataFrame:

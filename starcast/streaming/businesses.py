@@ -10,7 +10,6 @@ from starcast.functions.profiles import checkin_slots
 from starcast.functions.time import micros, utc_day
 from starcast.operators.ratings import valid_ratings, valid_reviews
 from starcast.sources.json_files import accepted_records
-from starcast.sources.versions import KeyedTable
 from starcast.streaming.base import RunningTotals, StreamJob
 
 
@@ -54,7 +53,8 @@ class ActivityCounts(StreamJob):
         self._totals.seed(self._counts)
         checkins = accepted_records(lines, "checkin").withColumn("checkin_count", checkin_slots()).drop("time_slots")
         photos = accepted_records(lines, "photo").selectExpr("*", "1L AS photo_count")
-        amounts = checkins.unionByName(photos, allowMissingColumns=True).dropDuplicates(["line_no"]).drop("line_no")
+        line = ["delivery", "line_no"]
+        amounts = checkins.unionByName(photos, allowMissingColumns=True).dropDuplicates(line).drop(*line)
         return [self._for_each_batch(amounts, self._totals.add)]
 
     def read(self) -> DataFrame:
@@ -65,7 +65,8 @@ class TrendingBusinesses(StreamJob):
     """Each business's reviews in week-long windows that start at every UTC midnight.
 
     Whether a review is too late is judged by its own two times and not by a watermark, so the
-    result does not depend on what happened to arrive before it.
+    result does not depend on what happened to arrive before it. Each micro-batch adds to the stored
+    windows, so the stream keeps no state for them.
     """
 
     LOW_STARS = 2
@@ -73,28 +74,26 @@ class TrendingBusinesses(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(days=7), **options):
         super().__init__(spark, folder, **options)
         self._max_delay = max_delay
-        self._windows = KeyedTable(spark, f"{folder}/windows", ["business_id", "window_start"])
+        self._windows = RunningTotals(spark, f"{folder}/windows", "business_id", "window_start")
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
         too_late = F.unix_micros("received_at") - F.unix_micros("rated_at") > micros(self._max_delay)
-        windows = (
+        amounts = (
             valid_reviews(feed.where(~too_late))
-            .groupBy("business_id", F.window("rated_at", "7 days", "1 day"))
-            .agg(
-                F.count("*").alias("n_reviews"),
-                F.avg("stars").alias("mean_stars"),
-                F.count_if(F.col("stars") <= self.LOW_STARS).alias("n_low"),
-            )
-            .select("business_id", utc_day("window.start").alias("window_start"), "n_reviews", "mean_stars", "n_low")
+            .select("business_id", "stars", F.window("rated_at", "7 days", "1 day"))
+            .withColumn("window_start", utc_day("window.start"))
+            .selectExpr("*", "1L AS n_reviews", f"bigint(stars <= {self.LOW_STARS}) AS n_low")
+            .drop("window")
         )
         set_aside = valid_reviews(feed.where(too_late)).writeStream.format("parquet")
         return [
-            self._for_each_batch(windows, lambda changed, _: self._windows.upsert(changed), mode="update"),
+            self._for_each_batch(amounts, self._windows.add),
             self._launch(set_aside.option("path", f"{self.folder}/late"), "late"),
         ]
 
     def read(self) -> DataFrame:
-        return self._windows.read()
+        figures = ("n_reviews", "stars / n_reviews AS mean_stars", "n_low")
+        return self._windows.read().selectExpr("business_id", "window_start", *figures)
 
     def late_reviews(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/late")

@@ -24,7 +24,7 @@ class HybridScoring(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, predictor_folder: str, **options):
         super().__init__(spark, folder, **options)
         self._predictor_folder = predictor_folder
-        self._predictions = BatchLog(spark, f"{folder}/predictions")
+        self._predictions = BatchLog(spark, f"{folder}/predictions", ["row_id"])
 
     def start(self, requests: DataFrame) -> list[StreamingQuery]:
         predictor = load_predictor(self.spark, self._predictor_folder)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.operators.ratings import PAIR, valid_reviews
-from starcast.operators.skew import lookup
 from starcast.operators.timeline import rating_sessions, tips_around_reviews
 from starcast.sources.versions import BatchLog, KeyedTable
 from starcast.streaming.base import StreamJob
@@ -23,7 +22,7 @@ class RatingSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30), **options):
         super().__init__(spark, folder, **options)
         self._gap = gap
-        self._reviews = BatchLog(spark, f"{folder}/reviews")
+        self._reviews = BatchLog(spark, f"{folder}/reviews", ["user_id"])
         self._sessions = KeyedTable(spark, f"{folder}/sessions", ["user_id"])
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
@@ -34,8 +33,7 @@ class RatingSessions(StreamJob):
 
     def _regroup(self, arrived: DataFrame, batch_id: int) -> None:
         self._reviews.append(arrived, batch_id)
-        touched = lookup(self._reviews.read(), arrived.select("user_id").distinct(), "user_id", "left_semi")
-        self._sessions.upsert(rating_sessions(touched, self._gap))
+        self._sessions.upsert(rating_sessions(self._reviews.matching(arrived), self._gap))
 
 
 class ReviewTipMatch(StreamJob):
@@ -44,7 +42,7 @@ class ReviewTipMatch(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, reach: timedelta = timedelta(hours=24), **options):
         super().__init__(spark, folder, **options)
         self._reach = reach
-        self._events = BatchLog(spark, f"{folder}/events")
+        self._events = BatchLog(spark, f"{folder}/events", PAIR)
         self._matches = KeyedTable(spark, f"{folder}/matches", ["review_id"])
 
     def start(self, feed: DataFrame, tips: DataFrame) -> list[StreamingQuery]:
@@ -57,6 +55,6 @@ class ReviewTipMatch(StreamJob):
 
     def _match(self, arrived: DataFrame, batch_id: int) -> None:
         self._events.append(arrived, batch_id)
-        touched = lookup(self._events.read(), arrived.select(*PAIR).distinct(), PAIR, "left_semi")
+        touched = self._events.matching(arrived)
         reviews, tips = touched.where("review_id IS NOT NULL"), touched.where("review_id IS NULL")
         self._matches.upsert(tips_around_reviews(reviews, tips, self._reach))

@@ -15,10 +15,11 @@ from starcast.jobs.serving import ModelRegistry
 from starcast.operators.features import FeatureTables
 from starcast.operators.hybrid import HybridSettings, TreePredictor, hybrid_predict
 from starcast.plans.models import hybrid_predict_job
+from starcast.sources import predictions
 from starcast.sources.csv_files import read_pairs, read_ratings
-from starcast.sources.data_folder import read_data_folder
-from starcast.sources.json_files import read_records
-from starcast.sources.predictions import write_predictions, write_predictions_per_file
+from starcast.sources.data_folder import read_data_folder, write_rating_csv
+from starcast.sources.json_files import columns_of, parse_lines, read_records
+from starcast.sources.predictions import is_complete, write_predictions, write_predictions_per_file
 from starcast.sources.tables import read_side_inputs, read_table, read_tables
 from tests.compare import assert_same_rows, frame, rows_of
 from tests.odd_tables import ODD_IDS
@@ -77,6 +78,12 @@ def test_one_run_and_a_saved_predictor_write_the_same_file(spark, data_folder, t
     assert lines == written_lines(tmp_path / "later")
     assert "hybrid RMSE" in report and "over 3 rows" in report and report == capsys.readouterr().out
 
+    run_command("predict", data_folder, pairs, tmp_path / "again", *options, "--run-folder", tmp_path / "run")
+    assert lines == written_lines(tmp_path / "again")
+    pairs.write_text("u,b\nann,pub\n")
+    with pytest.raises(ValueError, match="other inputs"):
+        run_command("predict", data_folder, pairs, tmp_path / "direct", *options, "--run-folder", tmp_path / "run")
+
 
 def test_a_folder_of_deliveries_can_be_loaded_again_as_it_grows(spark, tmp_path):
     (tmp_path / "in").mkdir()
@@ -116,6 +123,7 @@ def test_a_broken_rating_stops_the_job(spark, tmp_path, line):
     [
         ("photo", '{"business_id": "inn"', "not a JSON object"),
         ("photo", '{"business_id": "inn"} trailing', "not a JSON object"),
+        ("photo", '{"business_id": "inn"},{"_end":true}] junk', "not a JSON object"),
         ("photo", '{"business_id": 5}', "an id is not a string"),
         ("user", '{"user_id": "ann", "fans": "many"}', "not a number"),
         ("checkin", '{"business_id": "inn", "time": "Fri-19"}', "neither an object nor an array"),
@@ -127,6 +135,47 @@ def test_a_broken_record_stops_the_job(spark, data_folder, kind, line, problem):
         read_records(spark, str(data_folder / f"{kind}.json"), kind).collect()
     with pytest.raises(Exception, match=problem):
         FeatureTables.build(read_data_folder(spark, str(data_folder))[1])
+    if problem != "not a number":
+        assert parse_lines(frame(spark, [(1, "f", kind, line)], "json_lines"), kind).first().outcome != "ok"
+
+
+@pytest.mark.parametrize(
+    ("kind", "value", "cases"),
+    [
+        (
+            "business",
+            "attributes.WiFi",
+            {
+                '"attributes":{"WiFi":"free","P":{"k":1,"k":1}}': "free",
+                '"attributes":{"WiFi":"free","X":"1","X":"2"}': "free",
+                '"attributes":{"HasTV":{"k":[1]},"WiFi":"no"}': "no",
+                '"attributes":{"WiFi":1,"wifi":"free"}': None,
+                r'"attributes":"{\"WiFi\":\"free\"}"': None,
+                '"attributes":[{"WiFi":"free"}]': None,
+                '"attributes":""': None,
+            },
+        ),
+        ("checkin", "size(time_slots)", {'"time":{"a":1,"a":2,"c":1}': 3, '"time":[{"k":1,"k":1},2]': 2, '"time":{}': 0}),
+        ("tip", "likes", {'"likes":12345678.0': 12345678, '"likes":"3e2"': 300, '"likes":9007199254740993': 2**53 + 1}),
+    ],
+)
+def test_unusual_but_sound_values_are_read_before_and_after_the_id(spark, tmp_path, kind, value, cases):
+    ids = '"business_id":"b","user_id":"u"'
+    lines = [f"{{{first},{second}}}" for entry in cases for first, second in ((entry, ids), (ids, entry))]
+    (tmp_path / "lines.json").write_text("\n".join(lines))
+    delivered = parse_lines(frame(spark, [(n, "f", kind, line) for n, line in enumerate(lines)], "json_lines"), kind)
+    sound = delivered.where("outcome = 'ok'").selectExpr("line_id AS line_no", *columns_of(kind))
+    for records in (sound, read_records(spark, str(tmp_path / "lines.json"), kind)):
+        found = rows_of(records.orderBy("line_no").selectExpr("business_id", value))
+        assert found == [("b", expected) for expected in cases.values() for _ in range(2)]
+
+
+def test_ids_with_line_breaks_come_back_from_an_export_of_one_line_each(spark, tmp_path):
+    ids = ["a\nb", "\r\n", '"\n"', r'"\n"', r"a\nb", 'x",\n', ",", "", None]
+    rows = [(name, other, 4.0) for name, other in zip(ids, reversed(ids))]
+    write_rating_csv(frame(spark, rows, "ratings").coalesce(1), str(tmp_path / "train.csv"))
+    assert spark.read.text(str(tmp_path / "train.csv")).count() == len(rows) + 1
+    assert_same_rows(read_ratings(spark, str(tmp_path / "train.csv")), rows)
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
@@ -163,6 +212,28 @@ def test_each_delivered_file_gets_its_own_csv(shuffling, tmp_path):
     assert written_lines(tmp_path / "file_name=a.csv") == ["u,b,2.0"]
     assert written_lines(tmp_path / "file_name=..%2Fb.csv") == [f"{name},{name},1.5" for name in ids]
 
+    files = frame(shuffling, [("../b.csv",), ("c.csv",), ("c.csv",)], "file_name STRING")
+    write_predictions_per_file(frame(shuffling, [], schema), str(tmp_path), files)
+    assert written_lines(tmp_path / "file_name=..%2Fb.csv") == written_lines(tmp_path / "file_name=c.csv") == []
+
+
+def test_output_that_a_crash_leaves_half_replaced_is_marked_until_a_run_completes_it(spark, tmp_path, monkeypatch):
+    def scores(value):
+        return spark.range(6).selectExpr("id AS row_id", "'u' AS user_id", "'b' AS business_id", f"{value} AS prediction")
+
+    def move_or_die(session, source, target, move=predictions.move_over):
+        if target.endswith("1.csv"):
+            raise ConnectionError("power cut")
+        move(session, source, target)
+
+    write_predictions(scores(1), str(tmp_path), n_parts=3)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(predictions, "move_over", move_or_die)
+        write_predictions(scores(2), str(tmp_path), n_parts=5)
+    assert not is_complete(spark, str(tmp_path))
+    write_predictions(scores(3), str(tmp_path), n_parts=2)
+    assert is_complete(spark, str(tmp_path)) and written_lines(tmp_path) == ["u,b,3"] * 6
+
 
 def test_a_run_that_dies_while_writing_resumes_from_its_stored_work(spark, odd_dir, tmp_path, monkeypatch):
     ratings, pairs = read_tables(spark, odd_dir, "ratings", "score_pairs")

@@ -1,22 +1,27 @@
 """Stored tables: unfinished writes stay unseen, and updates can be repeated, split and reordered."""
 
+import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from starcast.jobs.feed_updates import MatrixStore, PredictionStore, SimilarityStore, with_reviews_applied
 from starcast.jobs.ingest import Warehouse
 from starcast.jobs.profile_updates import BusinessFeatureHistory, UserFeatureStore
+from starcast.jobs.training_updates import TrainingTable
 from starcast.operators.index import RatingIndex
 from starcast.operators.item_cf import NeighborModel
 from starcast.operators.similarity import corated_similarity
 from starcast.plans import updates
 from starcast.plans.neighbors import ITEM_CF_PREDICT_SQL
 from starcast.sources.json_files import accepted_records
+from starcast.sources.lines import read_delivery
 from starcast.sources.scratch import materialize, release, scratch_path, scratch_scope, shared_folder
-from starcast.sources.tables import read_requests, read_table, read_tables
+from starcast.sources.tables import read_requests, read_side_inputs, read_table, read_tables
 from starcast.sources.versions import BatchLog, KeyedTable
 from tests.compare import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
 
@@ -43,11 +48,23 @@ def test_a_failed_write_is_not_seen(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1), ("b", 3)])
 
 
-def test_a_replayed_batch_is_appended_once(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path))
-    for batch_id in (0, 1, 1):
-        log.append(frame(spark, [("a", 1)], ROWS), batch_id)
-    assert_same_rows(log.read(), [("a", 1)] * 2)
+def test_a_replayed_batch_is_appended_once_also_when_the_log_is_compacted(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), ["key"], max_changes=2)
+    for batch_id in (0, 1, 1, 1, 2, 2):
+        log.append(frame(spark, [("a", batch_id)], ROWS), batch_id)
+    assert_same_rows(log.read(), [("a", 0), ("a", 1), ("a", 2)])
+    assert [version.label for version in log.complete()][:3] == ["batch-2", "batch-2", "whole"]
+
+
+def test_looking_up_a_key_opens_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(frame(spark, [(f"k{number}", number) for number in range(100)], ROWS))
+    table.upsert(frame(spark, [("k8", 0)], ROWS))
+    others = [part for part in tmp_path.glob("*-whole/*/*.parquet") if "k7" not in pq.read_table(part)["key"].to_pylist()]
+    for part in others:
+        # Made-up damage, which any read of the file would trip over.
+        part.write_bytes(b"not parquet")
+    assert others and rows_of(table.matching(frame(spark, [("k7", 0)] * 2, ROWS))) == [("k7", 7)]
 
 
 def test_scratch_tables_live_in_the_shared_folder_and_only_they_are_removed(spark, small_dir):
@@ -121,8 +138,40 @@ def test_user_features_end_the_same_however_files_are_applied(spark, odd_dir, tm
     store.reset(read_table(spark, odd_dir, "user_profiles"))
     for part in ("line_no > 80", "line_no <= 80", "true"):
         store.apply(delivered.where(part))
-    expected = run_sql(updates.UPSERT_USER_FEATURES_SQL, odd_dir)
-    assert_same_rows(store.read().drop("change_kind"), expected.drop_columns("change_kind"))
+    assert_matches_sql(store.read(), updates.UPSERT_USER_FEATURES_SQL, odd_dir)
+
+
+def deliveries(spark, folder, kind, *files):
+    """The records of each file, which is newer than the one before although its name sorts earlier."""
+    for number, records in enumerate(files):
+        path = folder / f"{9 - number}.json"
+        path.write_text("".join(json.dumps(record) + "\n" for record in records))
+        os.utime(path, (number + 1, number + 1))
+        yield accepted_records(read_delivery(spark, str(path), kind), kind)
+
+
+def test_a_later_delivery_wins_and_changes_are_told_against_the_start(spark, tmp_path):
+    def users(**fans):
+        return [{"user_id": name, "fans": number} for name, number in fans.items()]
+
+    start, first, second = deliveries(
+        spark, tmp_path, "user", users(ann=1, bo=2), users(bo=5, cy=3, ann=7), users(ann=99, bo=2, cy=3)
+    )
+    store = UserFeatureStore(spark, str(tmp_path / "store"))
+    store.reset(start)
+    for delivered in (first, second, first):
+        store.apply(delivered)
+    expected = [("ann", 99.0, "updated"), ("bo", 2.0, "kept"), ("cy", 3.0, "inserted")]
+    assert_same_rows(store.read().select("user_id", "user_fans", "change_kind"), expected)
+
+
+def test_a_later_delivery_opens_a_version_although_its_line_numbers_start_anew(spark, tmp_path):
+    records = [{"business_id": "inn", "stars": stars} for stars in (1, 2, 3)]
+    history = BusinessFeatureHistory(spark, str(tmp_path / "store"), ("files",))
+    for delivered in deliveries(spark, tmp_path, "business", records[:2], records[2:]):
+        history.merge(delivered, "files")
+    found = history.read().select("version_no", "source_line", "business_stars")
+    assert_same_rows(found, [(1, 1, 1.0), (2, 2, 2.0), (3, 1, 3.0)])
 
 
 def test_records_seen_before_open_no_version(spark, odd_dir, tmp_path):
@@ -134,3 +183,12 @@ def test_records_seen_before_open_no_version(spark, odd_dir, tmp_path):
     history.merge(delivered, "json_lines")
     history.merge(profiles, "business_profiles")
     assert_matches_sql(history.read(), updates.BUSINESS_FEATURE_HISTORY_SQL, odd_dir)
+
+
+def test_the_training_table_ends_the_same_however_files_are_grouped_and_repeated(spark, odd_dir, tmp_path):
+    ratings, csv_lines, json_lines = read_tables(spark, odd_dir, "ratings", "csv_lines", "json_lines")
+    table, lines = TrainingTable(spark, str(tmp_path)), csv_lines.union(json_lines)
+    table.create(ratings, read_side_inputs(spark, odd_dir))
+    for part in ("file_kind IN ('train', 'user', 'tip', 'photo')", "file_kind <> 'user'"):
+        table.apply(lines.where(part))
+    assert_matches_sql(table.read(), updates.REFRESH_TRAINING_FEATURES_SQL, odd_dir)

@@ -10,6 +10,7 @@ import json
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -91,22 +92,32 @@ def fit_language_model(
         n_shards = (max(math.ceil(total / shard_entries), 1) for total in (n_entries, n_tokens))
         model = LanguageModel(uri, order, discount, *n_shards, n_tokens)
         model = replace(model, n_words=_write_vocabulary(blocks, model))
-        encoded = _with_word_facts(blocks, model, ["id", "count"])
+        encoded = _encode(blocks, model, ["count"])
+        release(blocks)
         _write_tries(encoded, model)
         release(encoded)
     write_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
     return model
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, n_waves: int = 2) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that under its
     lowest order alone, the add-one unigram model. ``n_known`` counts the tokens seen in training. A null
     or empty text is just its end token. Null and repeated ids are passed on and other columns ignored;
     no rows give no rows. A model of no documents knows only the unknown word, and scores everything 0.
+
+    The blocks are scored in ``n_waves`` turns. More of them take less scratch space, but each reads the model.
     """
+    with without_leftovers(docs.sparkSession):
+        blocks = _tokenise(docs)
+        waves = [_score_blocks(blocks.where(f"pmod(xxhash64(block), {n_waves}) = {n}"), model) for n in range(n_waves)]
+    release(blocks)
+    return reduce(DataFrame.union, waves)
 
+
+def _score_blocks(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     def questions(block: _Block) -> pa.RecordBatch:
         shards, grams, firsts, _ = block.routed_grams()
         return make_parcels(block.number, shards[firsts], dict(zip(model.gram_fields, (own[firsts] for own in grams))))
@@ -116,18 +127,22 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in parcels:
             yield refill(batch, trie.codes([unpack(batch[name]) for name in model.gram_fields]))
 
-    with without_leftovers(docs.sparkSession):
-        encoded = _with_word_facts(_tokenise(docs), model, ["id", "count", "n_followers"])
-        asked = _for_each_block(encoded.drop("doc_ids"), model, questions, parcel_schema(model.gram_fields))
-        answers = materialize(ask_shards(asked, answer, code_names(model.order)), "gram-codes")
-        scores = _for_each_block(_with_answers(encoded, answers, "gram_codes"), model, _Block.scores, _SCORE_SCHEMA)
-        scores = materialize(scores, "text-scores")
+    encoded = _encode(blocks, model, ["count", "n_followers"])
+    sequences = encoded.select("block", "lengths", "ids")
+    asked = _for_each_block(sequences, model, questions, parcel_schema(model.gram_fields))
+    answers = materialize(ask_shards(asked, answer, code_names(model.order)), "gram-codes")
+    answered = _with_answers(encoded, answers)
+    scores = materialize(_for_each_block(answered, model, _Block.scores, _SCORE_SCHEMA), "scores")
     release(encoded, answers)
     return scores
 
 
 class _Block:
-    """One row of blocks inside a task. A token is the place of its word among the block's distinct words."""
+    """One row of blocks inside a task.
+
+    At first it has ``tokens``, the places of its words among its distinct ones. Once encoded it has their
+    ``ids`` instead, and the vocabulary's facts about the distinct ids in the order of their first use.
+    """
 
     def __init__(self, row: pa.RecordBatch, model: LanguageModel):
         self._row, self._model = row, model
@@ -140,15 +155,21 @@ class _Block:
         fields = {"hash": hashes[places], "place": places, "count": unpack(self._row["counts"])[places]}
         return make_parcels(self.number, shards[places], fields)
 
+    def encoded(self, facts: Sequence[str]) -> pa.RecordBatch:
+        answers = self._row["answers"].flatten()
+        sources = np.argsort(unpack(answers.field("place")))[unpack(self._row["tokens"])]
+        ids = unpack(answers.field("id"))[sources]
+        first_uses = sources[~pd.Index(ids).duplicated()]
+        columns = {name: self._row[name] for name in ("block", "doc_ids", "lengths")} | {"ids": pack(ids)}
+        return pa.record_batch(columns | {name: pack(unpack(answers.field(name))[first_uses]) for name in facts})
+
     def token_facts(self, *names: str) -> list[np.ndarray]:
-        """What the vocabulary said about each token's word."""
-        answers, tokens = self._row["word_facts"].flatten(), unpack(self._row["tokens"])
-        sources = np.argsort(unpack(answers.field("place")))[tokens]
-        return [unpack(answers.field(name))[sources] for name in names]
+        places, _ = pd.factorize(unpack(self._row["ids"]))
+        return [unpack(self._row[name])[places] for name in names]
 
     def routed_grams(self) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
         """For each token the shard and ids of the n-gram whose second word it is; and the distinct ones."""
-        (ids,), lengths = self.token_facts("id"), unpack(self._row["lengths"])
+        ids, lengths = unpack(self._row["ids"]), unpack(self._row["lengths"])
         remaining = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(ids))
         grams = [np.roll(ids, 1), ids]
         grams += [np.roll(ids, -step) * (remaining > step) for step in range(1, self._model.order - 1)]
@@ -162,7 +183,7 @@ class _Block:
         return make_parcels(self.number, shards[firsts], fields)
 
     def scores(self) -> pa.RecordBatch:
-        model, ranks, answers = self._model, self.routed_grams()[-1], self._row["gram_codes"].flatten()
+        model, ranks, answers = self._model, self.routed_grams()[-1], self._row["answers"].flatten()
         lengths = unpack(self._row["lengths"])
         bounds, positions = bounds_of(lengths), ranges(np.zeros_like(lengths), lengths)
 
@@ -220,29 +241,28 @@ def _word_parcels(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     return _for_each_block(blocks.select("block", "words", "counts"), model, _Block.word_parcels, schema)
 
 
-def _with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
+def _with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
     """Add each block's parcels, in the order of their shards. Together they are no larger than the block."""
     parcels = F.sort_array(F.collect_list(F.struct("shard", *answers.columns[3:])))
-    return blocks.join(answers.groupBy(F.col("sender").alias("block")).agg(parcels.alias(name)), "block")
+    return blocks.join(answers.groupBy(F.col("sender").alias("block")).agg(parcels.alias("answers")), "block")
 
 
-def _with_word_facts(blocks: DataFrame, model: LanguageModel, facts: Sequence[str]) -> DataFrame:
-    """Trade the word hashes of stored ``blocks``, which are released, for what the vocabulary knows of them."""
+def _encode(blocks: DataFrame, model: LanguageModel, facts: Sequence[str]) -> DataFrame:
+    """Trade the blocks' word hashes for the vocabulary's ids, and for these of its ``facts``."""
 
     def answer(shard: int, parcels: Batches) -> Batches:
         known = map_arrays(model.file("words", shard))
         if "n_followers" in facts:
             known |= map_arrays(model.file("followers", shard))
-        columns = {name: np.append(known[name], 0) for name in facts}
+        columns = {name: np.append(known[name], 0) for name in ("id", *facts)}
         for batch in parcels:
             rows = find(known["hash"], unpack(batch["hash"]))
-            yield refill(batch, {"place": unpack(batch["place"])} | {name: columns[name][rows] for name in facts})
+            yield refill(batch, {"place": unpack(batch["place"])} | {name: own[rows] for name, own in columns.items()})
 
-    answers = ask_shards(_word_parcels(blocks, model).drop("count"), answer, ["place", *facts])
-    encoded = _with_answers(blocks.select("block", "doc_ids", "lengths", "tokens"), answers, "word_facts")
-    encoded = materialize(encoded, "encoded-blocks")
-    release(blocks)
-    return encoded
+    answers = ask_shards(_word_parcels(blocks, model).drop("count"), answer, ["place", "id", *facts])
+    answered = _with_answers(blocks.select("block", "doc_ids", "lengths", "tokens"), answers)
+    schema = "block LONG, doc_ids ARRAY<LONG>" + "".join(f", {name} BINARY" for name in ("lengths", "ids", *facts))
+    return materialize(_for_each_block(answered, model, lambda block: block.encoded(facts), schema), "encoded-blocks")
 
 
 def _write_vocabulary(blocks: DataFrame, model: LanguageModel) -> int:
@@ -286,7 +306,7 @@ def _write_tries(encoded: DataFrame, model: LanguageModel) -> None:
         write_arrays(model.file("followers", shard), {"n_followers": totals[ranks]})
         yield pa.record_batch({"shard": [shard]})
 
-    counted = _for_each_block(encoded.drop("doc_ids"), model, _Block.counted_grams, parcel_schema(fields))
+    counted = _for_each_block(encoded, model, _Block.counted_grams, parcel_schema(fields))
     followers = build_shards(counted, model.n_gram_shards, write_trie, parcel_schema(["rank", "count"]))
     build_shards(followers, model.n_word_shards, write_followers, "shard LONG").count()
 

@@ -6,8 +6,6 @@ bytes. That takes about a fifth of the shuffle that a row for each n-gram would.
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import bounds_of, portions, run_starts
+from starcast.llm.tiles import runs_of
 from starcast.llm.words import raw_bytes
 from starcast.sources.storage import locate
 
@@ -88,17 +87,10 @@ def ask_shards(parcels: DataFrame, work: ShardWork, fields: Sequence[str]) -> Da
 
 
 def _visit(parcels: DataFrame, work: ShardWork, schema: str) -> DataFrame:
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            shards = batch["shard"].to_numpy()
-            for start, stop in pairwise([*np.flatnonzero(run_starts(shards)), len(shards)]):
-                own = batch[start:stop]
-                for part in portions(own["size"].to_numpy(), _ENTRIES_AT_ONCE):
-                    yield int(shards[start]), own[part]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, own in groupby(pieces(batches), itemgetter(0)):
-            yield from work(shard, map(itemgetter(1), own))
+        for (shard,), pieces in runs_of(batches, ["shard"]):
+            bounded = (own[part] for own in pieces for part in portions(own["size"].to_numpy(), _ENTRIES_AT_ONCE))
+            yield from work(shard, bounded)
 
     return parcels.sortWithinPartitions("shard").mapInArrow(run, schema)
 

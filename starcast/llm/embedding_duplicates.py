@@ -130,10 +130,12 @@ def _unit_vectors(lists: pa.ListArray, width: int) -> np.ndarray:
 
 
 def _compare_cell_mates(placed: DataFrame, settings: CellSettings) -> DataFrame:
-    mates = placed.selectExpr("*", "xxhash64(label) AS label_hash", "size(embedding) AS width", "explode(cells) AS cell")
+    mates = placed.selectExpr(
+        "* EXCEPT (label)", "xxhash64(label) AS label_hash", "size(embedding) AS width", "explode(cells) AS cell"
+    )
     sizes = mates.groupBy(*_CELL).agg(F.ceil(F.count("*") / settings.tile_rows).alias("n_blocks"))
     sized = lookup(mates, materialize(sizes.where("n_blocks > 1"), "crowded-cells"), _CELL).fillna({"n_blocks": 1})
-    blocked = sized.drop("label").selectExpr("*", "n_blocks AS n_open_blocks", "pmod(xxhash64(digest), n_blocks) AS block")
+    blocked = sized.selectExpr("*", "n_blocks AS n_open_blocks", "pmod(xxhash64(digest), n_blocks) AS block")
     compare = partial(_compare_tile, threshold=settings.threshold)
     return compare_in_tiles(blocked, _CELL, compare, "digest BINARY, first LONG, n_links LONG, root LONG")
 

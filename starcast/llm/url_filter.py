@@ -85,7 +85,8 @@ def judge_urls(
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
     choices = [F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict])) for rule in ranked]
     chosen = F.coalesce(*choices, F.lit(None).cast("array<string>"))
-    ruled = wrap(pages, host=url_host("url"), path=url_path("url")).withColumns({"rule": chosen[0], "ruling": chosen[1]})
+    located = wrap(pages, host=url_host("url"), path=url_path("url"))
+    ruled = located.withColumns({"rule": chosen[0], "ruling": chosen[1]})
 
     all_seeds = _seeds_among(ruled, settings.blocked_words)
     if seeds is not None:
@@ -128,8 +129,8 @@ def propagate_standing(
             share = settings.damping * F.col("fresh") / F.col("degree")
             passed = pinned.lookup(state.where("fresh > 0")).select("next", share, share, F.lit(False))
             both = state.withColumn("fresh", F.lit(0.0)).union(passed).groupBy("node")
-            totals = (F.sum("score").alias("score"), F.sum("fresh").alias("fresh"), F.max("is_blocked").alias("is_blocked"))
-            earlier, state = state, materialize(both.agg(*totals), "standing")
+            totals = both.agg(F.sum("score"), F.sum("fresh"), F.max("is_blocked")).toDF(*state.columns)
+            earlier, state = state, materialize(totals, "standing")
             release(earlier)
 
     hosts = state.groupBy(F.expr("substr(node, 2) AS host")).agg(

@@ -62,7 +62,8 @@ def test_winnowing_keeps_two_in_seven_grams_and_leaves_no_window_empty():
 
 
 def test_dropping_leaves_clean_rows_and_their_columns_alone(spark):
-    docs = with_clashes(texts_frame(spark, [(1, "A leak!"), (2, "a clean leak"), (2, "a clean leak"), (3, None)]), "n_hit")
+    rows = [(1, "A leak!"), (2, "a clean leak"), (2, "a clean leak"), (3, None)]
+    docs = with_clashes(texts_frame(spark, rows), "n_hit")
     kept = drop_contaminated(docs, with_clashes(items_frame(spark, [(1, "a leak")])))
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "n_hit"), [(2, "n_hit"), (2, "n_hit"), (3, "n_hit")])

@@ -28,7 +28,7 @@ LAYOUTS = [
     f'<div class="cookie-notice">{CHATTER}</div><div>{MENU}</div><div class="has-sidebar">{BODY}</div><aside>{CHATTER}',
     f"<div><div>{MENU}</div></div><div><div>{BODY}</div></div><div><div>{MENU}</div><div>Legal</div></div>",
     f"<div>{CHATTER}</div><article>{BODY}<form><label>Your name</label><input></form></article><div>{CHATTER}</div>",
-    f"<article><h1>Boats</h1><p>{FIRST}<div class=advert><b>Buy now</b></div><p>{SECOND}<p hidden>x<p>The end.</article>",
+    f"<article><h1>Boats</h1><p>{FIRST}<div class=advert><b>Buy now</b></div><p>{SECOND}<p hidden>x<p>The end.",
     f"<form><main><header><h1>Boats</h1><p>By nobody</header><!-- <p>old --><p>{FIRST}<p>{SECOND}<p>The end.",
 ]
 

@@ -71,7 +71,8 @@ def test_the_smoothed_probabilities_of_every_context_add_up_to_one():
 
 
 def test_odd_rows_with_a_saved_model(spark, tmp_path):
-    rows = [(1, None), (2, ""), (3, " \t"), (None, "a b"), (4, "A\x0bb\xa0c"), (4, "A\x0bb\xa0c"), (5, "a b " * 400_000)]
+    rows = [(1, None), (2, ""), (3, " \t"), (None, "a b"), (4, "A\x0bb\xa0c"), (4, "A\x0bb\xa0c")]
+    rows.append((5, "a b " * 400_000))
     docs, folder = with_clashes(texts_frame(spark, rows), "tokens"), str(tmp_path / "a model")
     fitted = fit_language_model(docs, folder)
     assert (fitted.n_tokens, fitted.n_words) == (800_013, 4)

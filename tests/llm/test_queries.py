@@ -6,6 +6,7 @@ import re
 import pytest
 
 from starcast.llm import definitions, queries
+from starcast.llm.__main__ import main
 from starcast.llm.tables import read_corpus_table
 from tests.llm.corpus import assert_matches_corpus_sql
 
@@ -47,8 +48,9 @@ def test_held_out_toxicity_is_far_better_than_calling_everything_clean(spark, me
     assert n_wrong < n_toxic / 2
 
 
-def test_secret_counts_and_the_digest_agree_with_the_spans(spark, medium_dir):
-    findings = queries.secret_findings(spark, medium_dir).selectExpr("*", "sha2(spans, 256) AS digest").collect()
+def test_the_command_writes_secret_counts_and_a_digest_that_agree_with_the_spans(spark, medium_dir, tmp_path):
+    main(["secret_findings", medium_dir, f"{tmp_path}/found"])
+    findings = spark.read.parquet(f"{tmp_path}/found").selectExpr("*", "sha2(spans, 256) AS digest").collect()
     assert any(row.n_assign for row in findings)
     for row in findings:
         kinds = [span.partition(":")[0] for span in row.spans.split(",") if span]

@@ -84,7 +84,8 @@ def test_odd_rows(spark, model):
 
 
 def test_odd_labels_and_the_bound_on_the_index(spark, corpus):
-    docs = with_clashes(texts_frame(spark, [row[:2] for row in corpus[:600]] * 2 + [(None, "zurg"), (-1, None)]), "toxic")
+    rows = [row[:2] for row in corpus[:600]] * 2 + [(None, "zurg"), (-1, None)]
+    docs = with_clashes(texts_frame(spark, rows), "toxic")
     labels = [(doc_id, label) for doc_id, _, toxic in corpus for label in (toxic, 0, None)] + [(None, 1), (-1, 0)]
     bounded = fit_toxicity_model(docs, with_clashes(labels_frame(spark, labels)), ToxicitySettings(max_postings=80))
     assert 20 <= len(bounded.example_ids) <= 80

@@ -36,7 +36,8 @@ class MatrixStore:
         reviews = materialize(latest_reviews(feed), "latest-reviews")
         stored = self._matrix.matching(reviews)
         held = stored.selectExpr(*PAIR, "change_kind AS was", "struct(rated_at, review_id) AS held")
-        newer = reviews.join(held, list(PAIR), "left").where("held.review_id IS NULL OR struct(rated_at, review_id) > held")
+        is_newer = "held.review_id IS NULL OR struct(rated_at, review_id) > held"
+        newer = reviews.join(held, list(PAIR), "left").where(is_newer)
         kind = "if(was IN ('kept', 'updated'), 'updated', 'inserted') AS change_kind"
         self._matrix.upsert(newer.selectExpr(*PAIR, "stars", "review_id", "rated_at", kind))
 

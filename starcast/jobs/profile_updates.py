@@ -30,11 +30,14 @@ class UserFeatureStore:
     def apply(self, delivered: DataFrame) -> None:
         """Upsert each user's last delivered record, unless a later one has been applied already."""
         records = with_delivery(delivered).select(
-            "user_id", F.struct(*user_feature_columns()).alias("features"), F.expr("struct(delivery, line_no) AS position")
+            "user_id",
+            F.struct(*user_feature_columns()).alias("features"),
+            F.struct("delivery", "line_no").alias("position"),
         )
         last = materialize(latest(records, ["user_id"], ["position"]), "delivered")
         stored = self._users.matching(last).selectExpr("user_id", "position AS applied", "original")
-        self._users.upsert(last.join(stored, "user_id", "left").where("applied IS NULL OR position > applied").drop("applied"))
+        newer = last.join(stored, "user_id", "left").where("applied IS NULL OR position > applied")
+        self._users.upsert(newer.drop("applied"))
 
     def read(self) -> DataFrame:
         """The features, with a ``change_kind`` that compares them with those at the last reset."""

@@ -57,7 +57,8 @@ class TrainingTable:
         new = rated.join(self._rows.matching(rated), _LINE, "left_anti")
         rows = self._current_features().attach(self._rows.read().unionByName(new, allowMissingColumns=True))
         changed = rows.withColumn("current", F.struct(*FEATURES)).where("NOT current <=> features")
-        self._rows.upsert(changed.selectExpr(*_RATING, "current AS features", "coalesce(original, features) AS original"))
+        versions = ("current AS features", "coalesce(original, features) AS original")
+        self._rows.upsert(changed.selectExpr(*_RATING, *versions))
 
     def read(self) -> DataFrame:
         """The rows, with a ``change_kind`` that compares them with the table at the start."""

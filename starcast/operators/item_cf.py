@@ -128,7 +128,8 @@ def sampled_cf_predict(
         hashed_draw("user_id", "business_id") * F.col("user_degree") < history_size
     )
     thinned = replace(index, cells=materialize(drawn.select(*index.cells.columns), "drawn-cells"))
-    requests = replace(requests, warm=requests.warm.withColumn("user_degree", F.least("user_degree", F.lit(history_size))))
+    thinned_degree = F.least("user_degree", F.lit(history_size))
+    requests = replace(requests, warm=requests.warm.withColumn("user_degree", thinned_degree))
 
     compared = whole_histories(requests.warm, history_of(thinned.cells)).selectExpr("business AS a", "neighbor AS b")
     totals = listed_moments(links, compared.where("a <> b"), hub_sample=audience_size).where("n_shared >= 2")

@@ -169,7 +169,8 @@ def _salt_widths(keys: DataFrame) -> str | None:
     cases = _remembered.get(plan)
     if cases is None:
         parts = digests.withColumn("part", F.spark_partition_id() % _N_SKETCHES).groupBy("part")
-        sketches = parts.agg(F.expr(f"approx_top_k(digest, {n_pieces}, {4 * n_pieces}) AS top"), F.expr("count(*) AS n"))
+        top = F.expr(f"approx_top_k(digest, {n_pieces}, {4 * n_pieces}) AS top")
+        sketches = parts.agg(top, F.count("*").alias("n"))
         # The entry without a digest carries the number of all rows, and so comes first.
         entries = sketches.selectExpr("inline(concat(top, array(struct(bigint(NULL) AS item, n AS count))))")
         counts = entries.groupBy("item").agg(F.sum("count").alias("n")).where(f"n > {_MIN_HOT_ROWS}")

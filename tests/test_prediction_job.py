@@ -155,7 +155,11 @@ def test_a_broken_record_stops_the_job(spark, data_folder, kind, line, problem):
                 '"attributes":""': None,
             },
         ),
-        ("checkin", "size(time_slots)", {'"time":{"a":1,"a":2,"c":1}': 3, '"time":[{"k":1,"k":1},2]': 2, '"time":{}': 0}),
+        (
+            "checkin",
+            "size(time_slots)",
+            {'"time":{"a":1,"a":2,"c":1}': 3, '"time":[{"k":1,"k":1},2]': 2, '"time":{}': 0},
+        ),
         ("tip", "likes", {'"likes":12345678.0': 12345678, '"likes":"3e2"': 300, '"likes":9007199254740993': 2**53 + 1}),
     ],
 )
@@ -219,7 +223,8 @@ def test_each_delivered_file_gets_its_own_csv(shuffling, tmp_path):
 
 def test_output_that_a_crash_leaves_half_replaced_is_marked_until_a_run_completes_it(spark, tmp_path, monkeypatch):
     def scores(value):
-        return spark.range(6).selectExpr("id AS row_id", "'u' AS user_id", "'b' AS business_id", f"{value} AS prediction")
+        pairs = spark.range(6).selectExpr("id AS row_id", "'u' AS user_id", "'b' AS business_id")
+        return pairs.withColumn("prediction", F.lit(value))
 
     def move_or_die(session, source, target, move=predictions.move_over):
         if target.endswith("1.csv"):

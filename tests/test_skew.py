@@ -61,7 +61,8 @@ def test_salts_follow_each_keys_own_size_at_a_high_partition_count(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, how):
-    few, large = frame(spark, [(3,), (3,), (-1,), (None,)], "id BIGINT"), spark.range(10**7).selectExpr("id", "-id AS n")
+    few = frame(spark, [(3,), (3,), (-1,), (None,)], "id BIGINT")
+    large = spark.range(10**7).selectExpr("id", "-id AS n")
     found = lookup(few, large, "id", how)
     assert "BroadcastHashJoin" in plan_of(found)
     assert not re.search(r"Exchange .*\n(.*(Project|Filter) .*\n)*.*Range \(", plan_of(found))

@@ -60,7 +60,8 @@ def test_looking_up_a_key_opens_only_its_own_bucket(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(frame(spark, [(f"k{number}", number) for number in range(100)], ROWS))
     table.upsert(frame(spark, [("k8", 0)], ROWS))
-    others = [part for part in tmp_path.glob("*-whole/*/*.parquet") if "k7" not in pq.read_table(part)["key"].to_pylist()]
+    parts = tmp_path.glob("*-whole/*/*.parquet")
+    others = [part for part in parts if "k7" not in pq.read_table(part)["key"].to_pylist()]
     for part in others:
         # Made-up damage, which any read of the file would trip over.
         part.write_bytes(b"not parquet")

@@ -70,9 +70,10 @@ class SimilarityStore:
         """
         index = RatingIndex.build(with_reviews_applied(ratings, feed))
         reviewed = feed.where(is_valid_review()).select("business_id").distinct()
-        fresh = corated_similarity(index, index.businesses.join(reviewed, "business_id", "left_semi"))
+        focus = index.businesses.join(reviewed, "business_id", "left_semi")
+        fresh = materialize(corated_similarity(index, focus), "fresh-pairs")
         key = self._pairs.key
-        stored = self.read().toDF(*key, "n_old", "mean_a_old", "mean_b_old", "weight_old")
+        stored = self._pairs.matching(fresh).toDF(*key, "n_old", "mean_a_old", "mean_b_old", "weight_old")
         reweighed = f"n_corated IS DISTINCT FROM n_old OR abs(weight - weight_old) > {TOLERANCE}"
         shifted = f"abs(mean_a - mean_a_old) + abs(mean_b - mean_b_old) > {TOLERANCE}"
         changed = materialize(fresh.join(stored, key, "left").where(f"{reweighed} OR {shifted}"), "changed-pairs")

@@ -23,6 +23,7 @@ _IS_COMPARABLE = (
 )
 _CELL = ("label_hash", "width", "cell")
 _KMEANS_STEPS = 10
+_MAX_TRIAL_PAIRS = 2000
 _PRODUCTS_AT_ONCE = 1 << 22
 
 
@@ -31,18 +32,22 @@ class CellSettings:
     """Vectors link at a cosine of ``threshold`` or more.
 
     The centres are fitted on up to ``sample_rows`` distinct vectors, and every vector then joins its
-    ``n_probes`` nearest cells, so that a pair across a cell border still meets. A cell above
-    ``tile_rows`` is cut into tiles for different tasks, and is still compared in full.
+    ``n_probes`` nearest cells, so that a pair across a cell border still meets. The more cells, the more
+    borders: probes are added until pairs right at the threshold meet at the rate ``min_recall``. A cell
+    above ``tile_rows`` is cut into tiles for different tasks, and is still compared in full.
     """
 
     threshold: float = 0.93
     n_probes: int = 3
+    min_recall: float = 0.98
     sample_rows: int = 50_000
     tile_rows: int = 1000
 
     def __post_init__(self) -> None:
         if not -1 <= self.threshold <= 1 or min(self.n_probes, self.sample_rows, self.tile_rows) < 1:
             raise ValueError("needs a threshold from -1 to 1 and positive counts")
+        if not 0 <= self.min_recall <= 1:
+            raise ValueError("needs a min_recall from 0 to 1")
 
 
 def find_embedding_duplicates(vectors: DataFrame, settings: CellSettings = CellSettings()) -> DataFrame:
@@ -95,19 +100,37 @@ def nearest_cells(units: np.ndarray, centres: np.ndarray, n_probes: int) -> np.n
     return cells
 
 
+def probes_needed(units: np.ndarray, centres: np.ndarray, settings: CellSettings) -> int:
+    """The fewest probes that reach ``min_recall``, tried on unit vectors that the centres were not fitted on.
+
+    Each is paired with itself turned by the threshold's angle towards another one. A random direction
+    would mostly leave the space in which the data lie, cross few borders, and so flatter the recall.
+    """
+    others = np.roll(units, 1, axis=0)
+    sideways = _normalised(others - (others * units).sum(axis=1, keepdims=True) * units)
+    turned = settings.threshold * units + math.sqrt(1 - settings.threshold**2) * sideways
+    for n_probes in range(settings.n_probes, len(centres)):
+        own, other = (nearest_cells(side, centres, n_probes) for side in (units, turned))
+        if (own[:, :, None] == other[:, None, :]).any(axis=(1, 2)).sum() >= settings.min_recall * len(units):
+            return n_probes
+    return len(centres)
+
+
 def _with_cells(distinct: DataFrame, settings: CellSettings) -> DataFrame:
     """There are about as many cells as vectors of the largest label in each, which balances the two costs."""
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
-    centres = np.ones((1, 1))
+    centres, n_probes = np.ones((1, 1)), 1
     if largest:
         sample = bounded_sample(distinct, settings.sample_rows, "digest").select("embedding").toArrow()
         lists = sample["embedding"].combine_chunks()
-        usual_width = int(np.median(lists.value_lengths()))
-        centres = spherical_kmeans(_unit_vectors(lists, usual_width), math.ceil(math.sqrt(largest)))
+        units = _unit_vectors(lists, width=int(np.median(lists.value_lengths())))
+        held_out, training = np.split(units, [min(len(units) // 5, _MAX_TRIAL_PAIRS)])
+        centres = spherical_kmeans(training, math.ceil(math.sqrt(largest)))
+        n_probes = probes_needed(held_out, centres, settings)
 
     @F.arrow_udf("array<int>")
     def cells(embeddings: pa.Array) -> pa.Array:
-        return rows_as_lists(nearest_cells(_unit_vectors(embeddings, centres.shape[1]), centres, settings.n_probes))
+        return rows_as_lists(nearest_cells(_unit_vectors(embeddings, centres.shape[1]), centres, n_probes))
 
     return distinct.withColumn("cells", cells("embedding"))
 
@@ -124,7 +147,10 @@ def _unit_vectors(lists: pa.ListArray, width: int) -> np.ndarray:
         matrix = np.zeros((len(lists), width))
         matrix[rows[columns < width], columns[columns < width]] = values[columns < width]
     # Scaling by a power of two is exact, and keeps the squares of extreme numbers in range.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return _normalised(np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]))
+
+
+def _normalised(matrix: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)
     return np.divide(matrix, norms, out=matrix, where=norms > 0)
 

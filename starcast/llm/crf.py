@@ -11,6 +11,8 @@ _BATCH_CHAINS = 32
 _LEAST_UPDATES = 60
 _LEARNING_RATE = 0.1
 _L2 = 0.01
+_SWEEP_SPACING = 128
+_ROUNDING_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -38,34 +40,52 @@ class ChainModel:
         # The floor keeps products clear of subnormal numbers, which are very slow.
         return np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))
 
+    def marginals(self, potentials: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The label probabilities at every position, given the whole of its chain."""
+        before, after = self._messages(potentials, bounds)
+        return _as_shares(before * potentials * after)
+
     def forward_backward(self, potentials: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The label probabilities at every position, and the expected number of each transition.
-
-        All chains advance together, the longest first, so that each step is one matrix product.
-        """
-        lengths = np.diff(bounds)
-        starts = bounds[np.argsort(-lengths, kind="stable")]
-        n_going = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        moves = np.exp(self.transitions)
-        summing = np.ones_like(moves)
-
-        emissions, forwards = [], []
-        for step, n in enumerate(n_going):
-            emissions.append(potentials.take(starts[:n] + step, axis=0))
-            reached = forwards[-1][:n] @ moves * emissions[-1] if step else emissions[-1]
-            forwards.append(reached / (reached @ summing))
-
-        marginals, expected = np.empty_like(potentials), np.zeros_like(moves)
-        ahead = potentials[:0]
-        for step in reversed(range(len(n_going))):
-            forward, backward = forwards[step], np.ones_like(forwards[step])
-            backward[: len(ahead)] = ahead @ moves.T
-            totals = (forward * backward) @ summing
-            marginals[starts[: len(forward)] + step] = forward * backward / totals
-            expected += (forward / totals)[: len(ahead)].T @ ahead * moves
-            ahead = backward * emissions[step]
-            ahead /= ahead @ summing
-        return marginals, expected
+        """The :meth:`marginals`, and the expected number of each transition."""
+        before, after = self._messages(potentials, bounds)
+        moves, followed = np.exp(self.transitions), ranges(bounds[:-1], np.maximum(np.diff(bounds) - 1, 0))
+        left, right = (before * potentials)[followed], (after * potentials)[followed + 1]
+        totals = (left @ moves * right).sum(axis=1, keepdims=True)
+        return _as_shares(before * potentials * after), (left / totals).T @ right * moves
+
+    def _messages(self, potentials: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What all items before each position say of its label, and what all after it say."""
+        moves, lengths = np.exp(self.transitions), np.diff(bounds)
+        backwards = _sweep(np.ascontiguousarray(potentials[::-1]), lengths[::-1], moves.T)
+        return _sweep(potentials, lengths, moves), backwards[::-1]
+
+
+def _sweep(potentials: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The forward message into every position of chains with these lengths.
+
+    Sweeps set out side by side from evenly spaced places, so that a step is one matrix product and a long
+    chain takes few of them. Each runs on over the trail of the one ahead and corrects it, until the two
+    agree to within rounding. What remains is what one sweep from the chain's start would have written.
+    """
+    offsets = ranges(np.zeros_like(lengths), lengths)
+    places, is_start = np.flatnonzero(offsets % _SWEEP_SPACING == 0), np.append(offsets == 0, True)
+    uniform = np.full(len(moves), 1 / len(moves), potentials.dtype)
+    rounding = _ROUNDING_STEPS * np.finfo(potentials.dtype).eps
+
+    messages, carried = np.zeros_like(potentials), uniform
+    while len(places):
+        messages[places] = carried
+        carried = _as_shares((carried * potentials.take(places, axis=0)) @ moves)
+        places = places + 1
+        change = np.abs(messages.take(places, axis=0, mode="clip") / carried - 1) @ uniform
+        going = np.flatnonzero((change > rounding) & ~is_start[places])
+        places, carried = places[going], carried.take(going, axis=0)
+    return messages
+
+
+def _as_shares(rows: np.ndarray) -> np.ndarray:
+    # On rows this short, a product is several times faster than a sum along the axis.
+    return rows / (rows @ np.ones((rows.shape[1], 1), rows.dtype))
 
 
 def fit_chain_model(

@@ -36,7 +36,6 @@ _SCHEMA = "lang_pred STRING, score DOUBLE, segments ARRAY<STRUCT<lang: STRING, s
 _N_FEATURES = 1 << 17
 _AFFIX_SIZES = (1, 2, 3, 4)
 _GRAM_SIZES = (2, 3)
-_CHAIN_WORDS = 128
 _TRAINING_CHAIN_WORDS = 48
 _MEAN_RUN_WORDS = 20
 _VALUES_AT_ONCE = 1 << 23
@@ -99,19 +98,14 @@ class LanguageIdentifier:
     chain_model: ChainModel
 
     def word_probabilities(self, words: Words) -> np.ndarray:
-        """Every word's probability of each language. Long texts are decoded as consecutive chains."""
+        """Every word's probability of each language. A text is one chain, however long it is."""
         numbers, hashes = pd.factorize(words.hashes())
         examples = np.empty(len(hashes), np.int64)
         examples[numbers] = np.arange(len(words))
         potentials = np.empty((len(hashes), len(self.languages)), np.float32)
         for part in portions(4 * words.sizes[examples] * len(self.languages), _VALUES_AT_ONCE):
             potentials[part] = self.chain_model.potentials(self.lexicon.features(words, examples[part], hashes[part]))
-
-        n_chains = -(-words.counts // _CHAIN_WORDS)
-        owners = np.repeat(np.arange(len(n_chains)), n_chains)
-        offsets = ranges(np.zeros_like(n_chains), n_chains) * words.counts[owners] // n_chains[owners]
-        chain_bounds = np.append(words.bounds[owners] + offsets, len(words))
-        return self.chain_model.forward_backward(potentials.take(numbers, axis=0), chain_bounds)[0]
+        return self.chain_model.marginals(potentials.take(numbers, axis=0), words.bounds)
 
     def identify(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.ListArray]:
         has_letter = pc.match_substring_regex(texts, r"\pL")

@@ -40,6 +40,30 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], transitions)
 
 
+@pytest.mark.parametrize("evidence", [0.01, 3.0])
+def test_long_chains_equal_one_plain_pass_in_each_direction(evidence):
+    generator = np.random.default_rng(1)
+    model = ChainModel(np.empty((0, 3)), 7 * np.eye(3) + generator.normal(size=(3, 3)))
+    bounds, moves = np.array([0, 128, 257, 257, 3000]), np.exp(model.transitions)
+    potentials = np.exp(generator.normal(0, evidence, (3000, 3)))
+    before, after = np.ones((2, 3000, 3))
+    for start, stop in pairwise(bounds):
+        for place in range(start + 1, stop):
+            before[place] = before[place - 1] / before[place - 1].sum() * potentials[place - 1] @ moves
+        for place in range(stop - 2, start - 1, -1):
+            after[place] = moves @ (after[place + 1] / after[place + 1].sum() * potentials[place + 1])
+    weights = before * potentials * after
+    expected = weights / weights.sum(axis=1, keepdims=True)
+    assert np.allclose(model.marginals(potentials, bounds), expected, rtol=1e-9, atol=0)
+
+
+def test_one_telling_item_decides_a_long_chain_of_neutral_ones():
+    potentials = np.ones((1000, 2), np.float32)
+    potentials[500, 0] = 1e-6
+    model = ChainModel(np.empty((0, 2)), 10 * np.eye(2, dtype=np.float32))
+    assert model.marginals(potentials, np.array([0, 1000]))[:, 1].min() > 0.95
+
+
 def test_short_held_out_texts_get_their_language(spark, identifier):
     identified = identify_languages(labelled_frame(spark, labelled_rows(1, 100, 4)), identifier)
     assert identified.where("lang_pred = lang AND score > 0.9").count() == 300

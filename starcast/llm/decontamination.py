@@ -5,25 +5,23 @@ Of every ``w`` consecutive k-gram hashes the smallest is a fingerprint. Two text
 and each hit is extended word by word to see whether it belongs to a shared span of full length.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import as_lists, bounds_of, owners_of, portions, ranges
+from starcast.llm.arrays import as_lists, owners_of, portions, ranges, run_starts
 from starcast.llm.frames import annotate, unwrap, wide_digest, wrap
 from starcast.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes
 from starcast.operators.skew import lookup, tiled_join
 from starcast.sources.scratch import materialize
 
-_OVERLAP_SCHEMA = (
-    "n_words LONG, n_hit LONG, hit_spans ARRAY<STRUCT<start: LONG, end: LONG>>, item_ids ARRAY<STRING>, "
-    "contaminated BOOLEAN"
-)
+_COVERAGE_SCHEMA = "n_words LONG, n_hit LONG, hit_spans ARRAY<STRUCT<start: LONG, end: LONG>>"
+_OVERLAP_SCHEMA = f"{_COVERAGE_SCHEMA}, item_ids ARRAY<STRING>, contaminated BOOLEAN"
 _OVERLAP_COLUMNS = ("n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
+_WINDOWS_SCHEMA = "windows ARRAY<STRUCT<start: LONG, size: LONG, print: LONG, words: LONG>>"
 _GRAM_WORDS = 5
 _HITS_AT_ONCE = 200_000
 _ITEM_OVERHEAD_BYTES = 32
@@ -48,15 +46,7 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 0
     if size <= max_broadcast_bytes:
         return annotate(docs, _ItemIndex(items.toArrow(), span_words).overlaps, _OVERLAP_SCHEMA, "text")
-
-    def overlaps(texts: pa.Array, suspects: pa.ListArray) -> tuple:
-        distinct = pa.Table.from_struct_array(suspects.flatten()).group_by(["item_id", "text"]).aggregate([])
-        return _ItemIndex(distinct, span_words).overlaps(texts)
-
-    keyed = wrap(docs, digest=wide_digest("text"))
-    suspects = _suspected_items(keyed.select("digest", "row.text"), items, span_words)
-    judged = annotate(lookup(keyed, suspects, "digest"), overlaps, _OVERLAP_SCHEMA, "row.text", "items")
-    return unwrap(judged, *_OVERLAP_COLUMNS)
+    return _overlaps_by_shuffle(docs, items, span_words)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span_words: int = 10) -> DataFrame:
@@ -66,19 +56,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span_words: int = 1
 
 def winnow(hashes: np.ndarray, remaining: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions and values of fingerprints such that every ``span`` words hold one. Ties all count."""
-    gram = min(_GRAM_WORDS, span)
-    grams = gram_hashes(hashes, remaining, gram)
-    minima = grams.copy()
-    for step in range(1, span - gram + 1):
-        np.minimum(minima[:-step], grams[step:], out=minima[:-step])
+    grams, minima = _sliding_minima(hashes, remaining, span)
     is_window = remaining >= span
     is_chosen = is_window & (grams == minima)
-    for step in range(1, span - gram + 1):
+    for step in range(1, span - _GRAM_WORDS + 1):
         is_chosen[step:] |= is_window[:-step] & (grams[step:] == minima[:-step])
     positions = np.flatnonzero(is_chosen)
     return positions, grams[positions]
 
 
+def _sliding_minima(hashes: np.ndarray, remaining: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the k-gram at each position, and the smallest such hash within ``span`` words from there."""
+    grams = gram_hashes(hashes, remaining, min(_GRAM_WORDS, span))
+    minima = grams.copy()
+    for step in range(1, span - _GRAM_WORDS + 1):
+        np.minimum(minima[:-step], grams[step:], out=minima[:-step])
+    return grams, minima
+
+
 class _Texts:
     """Hashed words, each with its text and the number of words that are left in it."""
 
@@ -103,6 +98,31 @@ class _Texts:
             own = own[np.argsort(prints[own])]
             yield span, positions[own], prints[own]
 
+    def windows(self, spans: Sequence[int], wanted: Callable[[int, np.ndarray], np.ndarray]) -> pa.ListArray:
+        """Each text's runs of ``spans`` words, with their fingerprint and a hash of all their words.
+
+        ``wanted`` takes a span and the fingerprint at every position, and marks the positions to list.
+        """
+        parts = [np.empty((4, 0), np.int64)]
+        for span in spans:
+            prints = _sliding_minima(self.hashes, self.remaining, span)[1].view(np.int64)
+            words = gram_hashes(self.hashes, self.remaining, span).view(np.int64)
+            starts = np.flatnonzero((self.remaining >= span) & wanted(span, prints))
+            parts.append(np.stack([starts, np.full(len(starts), span), prints[starts], words[starts]]))
+        table = np.concatenate(parts, axis=1)
+        starts, *columns = table.take(np.argsort(table[0], kind="stable"), axis=1)
+        windows = pa.StructArray.from_arrays([self.room(starts, -1), *columns], ["start", "size", "print", "words"])
+        return as_lists(windows, np.searchsorted(starts, self.bounds))
+
+    def coverage(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Each text's number of words, how many are among the sorted positions ``hits``, and the runs of those."""
+        spaced = hits + self.owners[hits]
+        firsts = hits[np.diff(spaced, prepend=-2) != 1]
+        lasts = hits[np.diff(spaced, append=-2) != 1]
+        runs = pa.StructArray.from_arrays([self.room(firsts, -1), self.room(lasts, -1) + 1], ["start", "end"])
+        n_hit = np.diff(np.searchsorted(hits, self.bounds))
+        return self.counts, n_hit, as_lists(runs, np.searchsorted(firsts, self.bounds))
+
 
 class _ItemIndex:
     """The fingerprints of a bounded set of items, as the build side of a join inside a task."""
@@ -126,11 +146,9 @@ class _ItemIndex:
             pairs = np.column_stack([docs.owners[starts], self._ranks[items]])
             found = np.unique(np.concatenate([found, pairs[pairs[:, 1] >= 0]]), axis=0)
 
-        rows = np.arange(len(texts) + 1)
-        hits = np.flatnonzero(is_hit)
-        n_hit = np.bincount(docs.owners[hits], minlength=len(texts))
-        item_ids = as_lists(self._names.take(found[:, 1]), np.searchsorted(found[:, 0], rows))
-        return docs.counts, n_hit, _runs(docs, hits), item_ids, n_hit > 0
+        n_words, n_hit, hit_spans = docs.coverage(np.flatnonzero(is_hit))
+        item_ids = as_lists(self._names.take(found[:, 1]), np.searchsorted(found[:, 0], np.arange(len(texts) + 1)))
+        return n_words, n_hit, hit_spans, item_ids, n_hit > 0
 
     def _shared_spans(self, docs: _Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The first word, the length and the item of shared spans, which may overlap."""
@@ -161,34 +179,55 @@ class _ItemIndex:
         return agreed
 
 
-def _runs(docs: _Texts, hits: np.ndarray) -> pa.ListArray:
-    """Each text's runs of hit words."""
-    spaced = hits + docs.owners[hits]
-    firsts = hits[np.diff(spaced, prepend=-2) != 1]
-    lasts = hits[np.diff(spaced, append=-2) != 1]
-    spans = pa.StructArray.from_arrays([docs.room(firsts, -1), docs.room(lasts, -1) + 1], ["start", "end"])
-    return as_lists(spans, np.searchsorted(firsts, docs.bounds))
+def _overlaps_by_shuffle(docs: DataFrame, items: DataFrame, span_words: int) -> DataFrame:
+    """Texts are known by a ``digest``, so copies are gathered once. What one gathers is no more than its result."""
+
+    def whole_windows(batch: pa.Array) -> tuple[pa.ListArray]:
+        texts = _Texts(batch)
+        spans = np.minimum(texts.counts, span_words)[texts.owners]
+        return (texts.windows(np.unique(spans).tolist(), lambda span, _: spans == span),)
+
+    def coverage(batch: pa.Array, passages: pa.ListArray) -> tuple:
+        texts, (starts, sizes) = _Texts(batch), (column.to_numpy() for column in passages.flatten().flatten())
+        origins = np.repeat(texts.bounds[:-1], passages.value_lengths().fill_null(0))
+        return texts.coverage(np.unique(ranges(origins + starts, sizes)))
+
+    item_windows = annotate(items, whole_windows, _WINDOWS_SCHEMA, "text").select("item_id", F.inline("windows"))
+    item_windows = materialize(item_windows.drop("start").distinct(), "item-windows")
+    keyed = wrap(docs, digest=wide_digest("text"))
+    shared = _shared_windows(keyed.select("digest", "row.text"), item_windows)
+
+    sources = tiled_join(shared.select("digest", "words").distinct(), item_windows.select("words", "item_id"), "words")
+    item_ids = sources.groupBy("digest").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    passages = shared.groupBy("digest").agg(F.collect_list(F.struct("start", "size")).alias("passages"))
+    matched = lookup(keyed, materialize(passages.join(item_ids, "digest"), "overlaps"), "digest")
+    judged = annotate(matched, coverage, _COVERAGE_SCHEMA, "row.text", "passages")
+    verdicts = {"item_ids": F.coalesce("item_ids", F.array()), "contaminated": F.col("n_hit") > 0}
+    return unwrap(judged.withColumns(verdicts), *_OVERLAP_COLUMNS)
 
 
-def _suspected_items(texts: DataFrame, items: DataFrame, span_words: int) -> DataFrame:
-    """For each text ``digest``, the ``items`` with which it shares a fingerprint."""
-    sized = annotate(items, lambda batch: (np.minimum(_Texts(batch).counts, span_words),), "span LONG", "text")
-    sized = materialize(sized.where("span > 0").withColumn("item", wide_digest("item_id", "text")), "items")
-    spans = [span for (span,) in sized.select("span").distinct().collect()]
+def _shared_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """``digest``, ``start``, ``size`` and ``words`` of the texts' windows that some item has too.
+
+    Fingerprints meet only the items' distinct ones, and a hit is extended to the windows that chose it.
+    A stock phrase in many texts and many items therefore costs their sum, and not their product.
+    """
+    spans = [span for (span,) in item_windows.select("size").distinct().collect()]
 
-    def fingerprints(rows: DataFrame, key: str) -> DataFrame:
-        listed = annotate(rows, partial(_fingerprint_lists, spans=spans), "prints ARRAY<LONG>", "text")
-        return materialize(listed.select(key, F.explode(F.array_distinct("prints")).alias("print")), "fingerprints")
+    def one_per_fingerprint(batch: pa.Array) -> tuple[pa.ListArray]:
+        own = _Texts(batch)
+        return (own.windows(spans, lambda _, prints: run_starts(prints, own.owners)),)
 
-    hits = tiled_join(fingerprints(texts, "digest"), fingerprints(sized, "item"), "print")
-    pairs = lookup(materialize(hits.select("digest", "item").distinct(), "suspects"), sized, "item", "inner")
-    return materialize(pairs.groupBy("digest").agg(F.expr("collect_list(struct(item_id, text)) AS items")), "suspects")
+    def around_hits(batch: pa.Array, hits: pa.ListArray) -> tuple[pa.ListArray]:
+        return (_Texts(batch).windows(spans, lambda _, prints: np.isin(prints, hits.flatten())),)
 
+    def also_in_items(rows: DataFrame, key: str) -> DataFrame:
+        known = materialize(item_windows.select(key).distinct(), "item-hashes")
+        return lookup(materialize(rows, "text-hashes"), known, key, "left_semi")
 
-def _fingerprint_lists(batch: pa.Array, spans: list[int]) -> tuple[pa.ListArray]:
-    texts = _Texts(batch)
-    owners, prints = np.empty(0, np.int64), np.empty(0, np.uint64)
-    for positions, values in map(texts.fingerprints, spans):
-        owners, prints = np.append(owners, texts.owners[positions]), np.append(prints, values)
-    bounds = bounds_of(np.bincount(owners, minlength=len(batch)))
-    return (as_lists(prints[np.argsort(owners, kind="stable")].view(np.int64), bounds),)
+    listed = annotate(texts, one_per_fingerprint, _WINDOWS_SCHEMA, "text")
+    prints = listed.select("digest", F.explode(F.array_distinct("windows.print")).alias("print"))
+    hits = also_in_items(prints, "print").groupBy("digest").agg(F.collect_set("print").alias("hits"))
+    suspects = lookup(texts, materialize(hits, "hits"), "digest", "inner")
+    extended = annotate(suspects, around_hits, _WINDOWS_SCHEMA, "text", "hits").select("digest", F.inline("windows"))
+    return materialize(also_in_items(extended.drop("print"), "words").distinct(), "shared-windows")

@@ -55,6 +55,15 @@ def test_hits_equal_those_from_trying_every_window(shuffling, max_broadcast_byte
         assert (row.n_hit, row.contaminated) == (len(hit), bool(hit))
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, written):
+    phrase, n_each = "which one of the following statements is most accurate", 300
+    items = [(number, f"q{number} {phrase} a{number}") for number in range(n_each)]
+    docs = texts_frame(spark, [(number, f"d{number} {phrase} e{number}") for number in range(n_each)] + items[7:8])
+    found = find_contamination(docs, items_frame(spark, items), max_broadcast_bytes=0)
+    assert_same_rows(found.where("contaminated").select("doc_id", "n_hit", "item_ids"), [(7, 11, ["7"])])
+    assert max(spark.read.parquet(path).count() for _, path in written) < 3 * n_each
+
+
 def test_winnowing_keeps_two_in_seven_grams_and_leaves_no_window_empty():
     positions, _ = winnow(mix(np.arange(70_000)), np.arange(70_000, 0, -1), 10)
     assert len(positions) == pytest.approx(20_000, rel=0.02)
@@ -69,6 +78,13 @@ def test_dropping_leaves_clean_rows_and_their_columns_alone(spark):
     assert_same_rows(kept.select("doc_id", "n_hit"), [(2, "n_hit"), (2, "n_hit"), (3, "n_hit")])
 
 
+def test_no_documents_and_items_without_words_in_a_shuffled_join(spark):
+    docs = with_clashes(texts_frame(spark, [(1, "a b"), (2, None)]), "passages")
+    judged = find_contamination(docs, items_frame(spark, [(1, "?")]), max_broadcast_bytes=0)
+    assert_same_rows(judged.select("n_words", "item_ids", "contaminated"), [(2, [], False), (0, [], False)])
+    assert find_contamination(docs.limit(0), items_frame(spark, [(1, "a")]), max_broadcast_bytes=0).collect() == []
+
+
 def test_empty_tables(spark):
     judged = find_contamination(with_clashes(texts_frame(spark, [(1, "a b")]), "n_hit"), items_frame(spark, []))
     assert_same_rows(judged.select("n_words", "n_hit", "item_ids", "contaminated"), [(2, 0, [], False)])

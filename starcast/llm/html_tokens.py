@@ -18,9 +18,10 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice popup promo "
-    "related replies reply share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist comments "
+    "complementary consent contentinfo cookie cookies footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored "
+    "subscribe topbar".split()
 )
 
 _MARKUP = re.compile(
@@ -40,7 +41,8 @@ class Token(NamedTuple):
     """A tag, named like ``<p`` or ``</p``, or a run of ``n_words`` words, named for the block element around it.
 
     ``zone`` is ``furniture``, ``link`` or ``plain``. ``marked`` tells whether the token lies in an
-    element that calls itself the main content. ``block`` numbers the page's blocks of text.
+    element that calls itself the main content. ``block`` numbers the page's blocks of text, and
+    ``article`` tells its article elements apart; it is 0 outside them.
     """
 
     name: str
@@ -48,6 +50,7 @@ class Token(NamedTuple):
     marked: bool
     n_words: int
     block: int
+    article: int
 
 
 class _Element(NamedTuple):
@@ -55,6 +58,7 @@ class _Element(NamedTuple):
     block_name: str
     zone: str
     marked: bool
+    article: int
 
 
 class Page:
@@ -64,7 +68,7 @@ class Page:
         self.tokens: list[Token] = []
         self.has_marks = False
         self._blocks: list[list[str]] = [[]]
-        self._open = [_Element("", "body", "plain", False)]
+        self._open = [_Element("", "body", "plain", False, 0)]
         self._open_names: Counter[str] = Counter()
 
         source, done = source or "", 0
@@ -77,6 +81,7 @@ class Page:
             elif markup["name"]:
                 self._start_tag(markup["name"].lower(), markup["attributes"])
         self._add_text(source[done:])
+        self._prefer_headed_articles()
 
     def block_text(self, block: int) -> str:
         """A block's text outside furniture, with white space collapsed."""
@@ -87,12 +92,22 @@ class Page:
         blocks = dict.fromkeys(token.block for token in tokens if token.n_words)
         return "\n\n".join(filter(None, map(self.block_text, blocks)))
 
+    def _prefer_headed_articles(self) -> None:
+        """Beside an article with a headline and text, other marked parts are teasers, comments or layout."""
+        prose = (token for token in self.tokens if token.n_words and token.zone == "plain")
+        worded = {(token.article, token.name == "h1") for token in prose}
+        if headed := {article for article, _ in worded if article and {(article, True), (article, False)} <= worded}:
+            for place, token in enumerate(self.tokens):
+                if token.marked and token.article not in headed:
+                    self.tokens[place] = token._replace(marked=False)
+
     def _add_text(self, source: str) -> None:
         text, around = _decoded(source), self._open[-1]
         if around.zone != "furniture":
             self._blocks[-1].append(text)
         if n_words := len(text.split()):
-            self.tokens.append(Token(around.block_name, around.zone, around.marked, n_words, len(self._blocks) - 1))
+            block = len(self._blocks) - 1
+            self.tokens.append(Token(around.block_name, around.zone, around.marked, n_words, block, around.article))
 
     def _start_tag(self, name: str, attributes: str) -> None:
         is_block = name in _BLOCK_TAGS
@@ -104,13 +119,14 @@ class Page:
         parent, role = self._open[-1], _role(name, attributes)
         zone = "furniture" if "furniture" in (parent.zone, role) else "link" if name == "a" else parent.zone
         # Whatever wraps the main element is layout, and an article's own heading is part of it.
-        if name == "main" or (name == "h1" and parent.marked and self._open[-2].zone == "plain"):
+        if role == "main" or (name == "h1" and parent.marked and self._open[-2].zone == "plain"):
             zone = "plain"
-        marked = parent.marked or (role == "content" and zone != "furniture")
+        marked = parent.marked or (role in ("article", "main") and zone != "furniture")
         self.has_marks |= marked
         self._add_tag("<", name, zone, parent.marked)
         if name not in _VOID_TAGS and (is_block or not attributes.endswith("/")):
-            self._open.append(_Element(name, name if is_block else parent.block_name, zone, marked))
+            article = len(self.tokens) if name == "article" else parent.article
+            self._open.append(_Element(name, name if is_block else parent.block_name, zone, marked, article))
             self._open_names[name] += 1
 
     def _end_tag(self, name: str) -> None:
@@ -133,7 +149,7 @@ class Page:
             name = "inline"
         elif self._blocks[-1]:
             self._blocks.append([])
-        self.tokens.append(Token(opening + name, zone, marked, 0, len(self._blocks) - 1))
+        self.tokens.append(Token(opening + name, zone, marked, 0, len(self._blocks) - 1, self._open[-1].article))
 
 
 def _decoded(source: str) -> str:
@@ -142,16 +158,16 @@ def _decoded(source: str) -> str:
 
 
 def _role(name: str, attributes: str) -> str | None:
-    """Whether an element calls itself ``furniture`` or ``content``."""
+    """Whether an element calls itself ``furniture``, an ``article`` or the ``main`` content."""
     if name in _FURNITURE_TAGS:
         return "furniture"
     if attributes and name not in ("html", "body", "main"):
         values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
         if values.get("role") == "main" or values.get("itemprop") == "articlebody":
-            return "content"
+            return "main"
         if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
             return "furniture"
         for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
             if not label.startswith(_LAYOUT_PREFIXES) and _FURNITURE_NAMES.intersection(re.split("[^a-z]+", label)):
                 return "furniture"
-    return "content" if name in ("article", "main") else None
+    return name if name in ("article", "main") else None

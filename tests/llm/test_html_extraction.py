@@ -30,6 +30,10 @@ LAYOUTS = [
     f"<div>{CHATTER}</div><article>{BODY}<form><label>Your name</label><input></form></article><div>{CHATTER}</div>",
     f"<article><h1>Boats</h1><p>{FIRST}<div class=advert><b>Buy now</b></div><p>{SECOND}<p hidden>x<p>The end.",
     f"<form><main><header><h1>Boats</h1><p>By nobody</header><!-- <p>old --><p>{FIRST}<p>{SECOND}<p>The end.",
+    f"<main><div>{CHATTER}</div><article>{BODY}</article><div class=x7>{CHATTER}</div></main>",
+    f"<article>{BODY}<section><article>{CHATTER}</article></section></article><article><h2>Next</h2>{CHATTER}",
+    f"<main><article><h1>Boats</h1></article><p>{FIRST}<p>{SECOND}<p>The end.</main>",
+    f"<form><div class=content-sidebar-wrap><div role=main>{BODY}</div><div>{CHATTER}</div></div></form>",
 ]
 
 

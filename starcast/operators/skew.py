@@ -72,9 +72,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_
     """
     keys = _as_list(on)
     if fits_broadcast(right):
-        return spread(left).join(F.broadcast(right), keys)
+        return _spread_for(left, right, keys, tile_rows).join(F.broadcast(right), keys)
     if fits_broadcast(left):
-        return right.join(F.broadcast(left), keys)
+        return _spread_for(right, left, keys, tile_rows).join(F.broadcast(left), keys)
 
     sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false AS is_left"))
     sizes = sides.groupBy(*keys).agg(
@@ -99,6 +99,17 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_
     return matches.drop("_row", "_column")
 
 
+def _spread_for(rows: DataFrame, small: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
+    """Deal out the rows that each match more than a tile of a broadcast table. The others need no shuffle."""
+    if fits_broadcast(rows):
+        return spread(rows)
+    crowded = small.groupBy(*keys).count().where(F.col("count") > tile_rows).select(*keys)
+    if crowded.isEmpty():
+        return rows
+    calm, busy = (rows.join(F.broadcast(crowded), keys, how) for how in ("left_anti", "left_semi"))
+    return calm.union(busy.repartition(shuffle_partitions(rows.sparkSession)))
+
+
 class PinnedRows:
     """Rows that stay where they are while a loop looks up a new table in each step.
 

@@ -86,6 +86,17 @@ def test_tiled_join_equals_a_join_and_splits_a_key_that_is_hot_on_both_sides(any
     assert largest_task_share(tiled) < 0.35
 
 
+@pytest.mark.parametrize("small_first", [False, True])
+def test_tiled_join_spreads_the_matches_of_a_key_that_is_hot_in_a_broadcast_side(spark, small_first):
+    # All hot rows of the large side lie in its first partition.
+    large = spark.range(10**7).selectExpr("if(id < 200, 0, id) AS key", "id AS x")
+    small = spark.range(110).selectExpr("if(id < 100, 0, 1000 * id) AS key", "id AS y")
+    tiled = tiled_join(*((small, large) if small_first else (large, small)), "key", tile_rows=20)
+    assert_same_rows(tiled.select("key", "x", "y"), large.join(small, "key"))
+    assert largest_task_share(large.join(small, "key")) > 0.99
+    assert largest_task_share(tiled) < 0.3
+
+
 def test_pinned_rows_serve_one_lookup_after_another(any_session):
     facts, names = frame(any_session, FACTS, "key STRING, n INT"), frame(any_session, NAMES, "key STRING, name STRING")
     with PinnedRows(facts, "key") as pinned:

@@ -86,6 +86,15 @@ def scratch_scope() -> Iterator[None]:
         release(*(table for table in made if table in _table_paths))
 
 
+def materialize_alone(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``build`` returns, and release all the tables that it made on the way."""
+    with scratch_scope():
+        table = materialize(build(), label)
+        _scope.get().remove(table)
+    _scope.get([]).append(table)
+    return table
+
+
 def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int, label: str) -> DataFrame:
     """Apply ``step`` so many times, storing the state every few steps to keep plans and lineage short."""
     superseded: list[DataFrame] = []

@@ -6,6 +6,8 @@ a lost executor never costs more than the running stage's tasks. Every stage pas
 and gives no rows for no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from starcast.llm.mixing import mix_sources
 from starcast.llm.near_duplicates import drop_near_duplicates
 from starcast.llm.secret_scan import redact_secrets
 from starcast.llm.tables import read_corpus_table
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize_alone, release
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +64,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the table ``documents`` in ``sf_dir``."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply ``STAGES`` to the table ``documents`` in ``sf_dir``.
+
+    Once a stage is stored, its working tables and the result before it are freed, so the shared folder
+    never holds more than two of the stages' results.
+    """
+    docs, superseded = read_corpus_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_alone(partial(stage, spark, docs, sf_dir), name)
+        release(*superseded)
+        superseded = [docs]
     return docs

@@ -3,7 +3,8 @@
 Documents are cut into blocks of token numbers. Each block sends its distinct words, and then its
 distinct n-grams, to the shards that own them: a word's shard follows from its hash, an n-gram's from
 its first two words, which spreads a frequent word over all of them. In fitting, a shard adds up what it
-gets and writes its file. In scoring, it answers from that file, and the blocks combine the answers.
+gets and writes its file; what a very frequent pair of words brings to one shard is first summed in several
+tasks. In scoring, a shard answers from its file, and the blocks combine the answers.
 """
 
 import json
@@ -24,17 +25,19 @@ from starcast.llm.ngram_trie import CODEBOOK, NgramTrie, build_levels, code_name
 from starcast.llm.shards import (
     ask_shards,
     build_shards,
+    combine_crowded,
     make_parcels,
     map_arrays,
     new_shard_folder,
     pack,
     parcel_schema,
+    parcels_for,
     refill,
     unpack,
     write_arrays,
 )
 from starcast.llm.words import WHITE_SPACE, Words
-from starcast.sources.scratch import materialize, release, scratch_path
+from starcast.sources.scratch import materialize, release, scratch_path, scratch_scope
 from starcast.sources.storage import read_text, write_text
 
 _BLOCK_SCHEMA = (
@@ -43,6 +46,7 @@ _BLOCK_SCHEMA = (
 _SCORE_SCHEMA = "doc_id LONG, n_tokens LONG, n_known LONG, base_score DOUBLE, score DOUBLE"
 _END_HASH = 0
 _BLOCK_BYTES = 6 << 20
+_BLOCKS_PER_LOAD_SAMPLE = 32
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -86,7 +90,7 @@ def fit_language_model(
     spark = docs.sparkSession
     folder = folder or scratch_path(spark, "language-model")
     uri = new_shard_folder(spark, folder)
-    with without_leftovers(spark):
+    with without_leftovers(spark), scratch_scope():
         blocks = _tokenise(docs.select(F.lit(None).alias("doc_id"), "text"))
         n_entries, n_tokens = (total or 0 for total in blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first())
         n_shards = (max(math.ceil(total / shard_entries), 1) for total in (n_entries, n_tokens))
@@ -95,7 +99,6 @@ def fit_language_model(
         encoded = _encode(blocks, model, ["count"])
         release(blocks)
         _write_tries(encoded, model)
-        release(encoded)
     write_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
     return model
 
@@ -288,9 +291,17 @@ def _write_tries(encoded: DataFrame, model: LanguageModel) -> None:
     """Write the tries, and beside the vocabulary how many different words follow each word in all of them."""
     fields = [*model.gram_fields, "first_word_count", "count"]
 
+    def counted(blocks: DataFrame) -> DataFrame:
+        return _for_each_block(blocks, model, _Block.counted_grams, parcel_schema(fields))
+
+    def totals_of(parcels: Batches) -> list[np.ndarray]:
+        return _add_up(([unpack(batch[name]) for name in fields] for batch in parcels), n_keys=model.order)
+
+    def combine(shard: int, parcels: Batches) -> Batches:
+        return parcels_for(shard, dict(zip(fields, totals_of(parcels))))
+
     def write_trie(shard: int, parcels: Batches) -> Batches:
-        entries = ([unpack(batch[name]) for name in fields] for batch in parcels)
-        *grams, first_word_counts, counts = _add_up(entries, n_keys=model.order)
+        *grams, first_word_counts, counts = totals_of(parcels)
         write_arrays(model.file("trie", shard), build_levels(grams, counts, first_word_counts, model.discount))
 
         ids, n_followers = np.unique(grams[0][distinct_rows(*grams[:2])[0]], return_counts=True)
@@ -306,8 +317,9 @@ def _write_tries(encoded: DataFrame, model: LanguageModel) -> None:
         write_arrays(model.file("followers", shard), {"n_followers": totals[ranks]})
         yield pa.record_batch({"shard": [shard]})
 
-    counted = _for_each_block(encoded, model, _Block.counted_grams, parcel_schema(fields))
-    followers = build_shards(counted, model.n_gram_shards, write_trie, parcel_schema(["rank", "count"]))
+    sample = encoded.where(F.pmod(F.xxhash64("block"), _BLOCKS_PER_LOAD_SAMPLE) == 0)
+    balanced = combine_crowded(counted(encoded), counted(sample), model.n_gram_shards, combine)
+    followers = build_shards(balanced, model.n_gram_shards, write_trie, parcel_schema(["rank", "count"]))
     build_shards(followers, model.n_word_shards, write_followers, "shard LONG").count()
 
 

@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import bounds_of, portions, run_starts
 from starcast.llm.tiles import runs_of
 from starcast.llm.words import raw_bytes
+from starcast.operators.skew import lookup
+from starcast.session import shuffle_partitions
+from starcast.sources.scratch import materialize
 from starcast.sources.storage import locate
 
 _ENTRIES_AT_ONCE = 1 << 18
+_CROWDED_ABOVE = 4
 
 
 def pack(values: np.ndarray, bounds: Sequence[int] | None = None) -> pa.BinaryArray:
@@ -64,6 +68,15 @@ def make_parcels(sender: int, shards: np.ndarray, fields: Mapping[str, np.ndarra
     return refill(pa.record_batch(addresses | {"size": np.diff(starts, append=len(shards))}), fields)
 
 
+def parcels_for(shard: int, fields: Mapping[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Any number of entries for one shard, in parcels of bounded size."""
+    (n_entries,) = {len(values) for values in fields.values()}
+    shards = np.full(n_entries, shard)
+    for start in range(0, n_entries, _ENTRIES_AT_ONCE):
+        part = slice(start, start + _ENTRIES_AT_ONCE)
+        yield make_parcels(shard, shards[part], {name: values[part] for name, values in fields.items()})
+
+
 def refill(parcels: pa.RecordBatch, fields: Mapping[str, np.ndarray]) -> pa.RecordBatch:
     """Parcels with the same addresses and sizes, and other fields."""
     bounds = bounds_of(parcels["size"].to_numpy())
@@ -81,6 +94,25 @@ def build_shards(parcels: DataFrame, n_shards: int, work: ShardWork, schema: str
     return _visit(parcels.union(reminders).repartitionById(n_shards, F.col("shard").cast("int")), work, schema)
 
 
+def combine_crowded(parcels: DataFrame, sample: DataFrame, n_shards: int, combine: ShardWork) -> DataFrame:
+    """Have several tasks ``combine`` the parcels of each shard that gets several times the mean load.
+
+    A ``sample`` of the parcels tells which those are; it decides the balance and never the result. A shard
+    with ``n`` times the mean is cut into ``sqrt(n)`` parts, which evens out the work of those tasks and of
+    the one that gets what they return. The other parcels pass as they are, without a shuffle.
+    """
+    loads = materialize(sample.groupBy("shard").agg(F.sum("size").alias("load")), "shard-loads")
+    excess = F.col("load") / ((loads.agg(F.sum("load")).first()[0] or 1) / n_shards)
+    crowded = loads.where(excess > _CROWDED_ABOVE).select("shard", F.ceil(F.sqrt(excess)).alias("n_parts"))
+    if crowded.isEmpty():
+        return parcels
+    crowded = materialize(crowded, "crowded-shards")
+    calm, busy = (lookup(parcels, crowded, "shard", how, like=sample) for how in ("left_anti", "inner"))
+    part = F.pmod(F.xxhash64("sender"), F.col("n_parts"))
+    dealt = busy.repartition(shuffle_partitions(parcels.sparkSession), "shard", part).drop("n_parts")
+    return calm.union(_visit(dealt, combine, parcel_schema(parcels.columns[3:])))
+
+
 def ask_shards(parcels: DataFrame, work: ShardWork, fields: Sequence[str]) -> DataFrame:
     """Have ``work`` answer every parcel. A shard with many questions is visited by several tasks."""
     return _visit(parcels.hint("rebalance", "shard"), work, parcel_schema(fields))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from starcast.llm.elias_fano import EliasFano, encode_rising
 from starcast.llm.language_model import LanguageModel, fit_language_model, score_documents
 from starcast.llm.ngram_trie import CODEBOOK, quantise
-from starcast.llm.shards import map_arrays, pack, unpack, write_arrays
+from starcast.llm.shards import combine_crowded, map_arrays, pack, parcels_for, unpack, write_arrays
 from tests.compare import assert_same_rows
 from tests.llm.corpus import prose, texts_frame, with_clashes
 
@@ -64,6 +64,34 @@ def test_sharded_scores_equal_those_of_a_plain_model(shuffling, order):
     assert_same_rows(score_documents(texts_frame(shuffling, rows), model), [plain.row(*row) for row in rows])
 
 
+def test_a_word_pair_that_begins_a_third_of_all_trigrams_is_counted_in_full(spark, written):
+    session, source = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
+    texts = [" ".join(f"of the w{source.randrange(40)}" for _ in range(10)) for _ in range(1000)]
+    rows = list(enumerate(texts))
+    model = fit_language_model(texts_frame(session, rows), shard_entries=1600)
+    assert any("crowded-shards" in path for _, path in written)
+    plain = PlainModel(texts, 3)
+    assert_same_rows(score_documents(texts_frame(spark, rows), model, n_waves=1), [plain.row(*row) for row in rows])
+
+
+def test_a_crowded_shard_is_combined_in_several_tasks_and_the_others_are_left_alone(any_session):
+    def combine(shard, batches):
+        return parcels_for(shard, {"n": np.array([sum(unpack(batch["n"]).sum() for batch in batches)])})
+
+    columns = "if(id % 3 = 0, 0, 1 + id % 199) AS shard", "id AS sender", "1L AS size", "X'01' AS n"
+    parcels = any_session.range(6000).selectExpr(*columns)
+    combined = combine_crowded(parcels, parcels.where("sender < 1500"), 200, combine).toArrow()
+    amounts, is_hot = unpack(combined["n"].combine_chunks()), combined["shard"].to_numpy() == 0
+    assert amounts[~is_hot].tolist() == [1] * 4000
+    assert amounts[is_hot].sum() == 2000 and amounts[is_hot].max() < 1200 and is_hot.sum() <= 9
+
+
+def test_many_entries_for_one_shard_are_cut_into_parcels():
+    parcels = pa.concat_batches(list(parcels_for(7, {"n": np.arange(600_000)})))
+    assert parcels["shard"].to_pylist() == [7, 7, 7] and np.array_equal(unpack(parcels["n"]), np.arange(600_000))
+
+
 def test_the_smoothed_probabilities_of_every_context_add_up_to_one():
     plain = PlainModel(["a b c a b", "b b a", ""], 3, stored=float)
     for context in [("a", "b"), (END,), (END, "b"), ("c", "c"), ("new", "new")]:

@@ -17,6 +17,8 @@ _ENDED_BY["tr"] = ("td", "th", "tr")
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
+_NEVER_LAYOUT_TAGS = ("aside", "dialog", "footer", "nav", "template")
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist comments "
     "complementary consent contentinfo cookie cookies footer gdpr header masthead menu modal nav navbar navigation "
@@ -33,7 +35,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
-_LAYOUT_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+# In "content-with-sidebar" or "tag-cookies", the end says what an element has or is about, and not what it is.
+_QUALIFIER = re.compile(r"(?:(?<![a-z])(?:has|no|with|without)[-_]|(?<!\S)(?:tag|category)-)\S*")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])(?!Bar)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -62,16 +66,33 @@ class _Element(NamedTuple):
 
 
 class Page:
-    """Reads any text, however broken as HTML, in one pass. Scripts, styles and comments leave no token."""
+    """Reads any text, however broken as HTML, in linear time. Scripts, styles and comments leave no token."""
 
     def __init__(self, source: str | None):
+        self._read(source or "")
+        if article := self._article_taken_for_furniture():
+            self._read(source, main_article=article)
+        self._prefer_headed_articles()
+
+    def block_text(self, block: int) -> str:
+        """A block's text outside furniture, with white space collapsed."""
+        return " ".join("".join(self._blocks[block]).split())
+
+    def text_of(self, tokens: list[Token]) -> str:
+        """The whole blocks in which the tokens have words, parted by blank lines."""
+        blocks = dict.fromkeys(token.block for token in tokens if token.n_words)
+        return "\n\n".join(filter(None, map(self.block_text, blocks)))
+
+    def _read(self, source: str, main_article: int = 0) -> None:
         self.tokens: list[Token] = []
         self.has_marks = False
+        self._main_article = main_article
+        self._doubtful_articles: set[int] = set()
         self._blocks: list[list[str]] = [[]]
         self._open = [_Element("", "body", "plain", False, 0)]
         self._open_names: Counter[str] = Counter()
 
-        source, done = source or "", 0
+        done = 0
         for markup in _MARKUP.finditer(source):
             if markup.start() > done:
                 self._add_text(source[done : markup.start()])
@@ -81,16 +102,20 @@ class Page:
             elif markup["name"]:
                 self._start_tag(markup["name"].lower(), markup["attributes"])
         self._add_text(source[done:])
-        self._prefer_headed_articles()
 
-    def block_text(self, block: int) -> str:
-        """A block's text outside furniture, with white space collapsed."""
-        return " ".join("".join(self._blocks[block]).split())
+    def _article_taken_for_furniture(self) -> int:
+        """The article that a page-wide form or a wrapper like ``sidebar-left`` hides, or 0.
 
-    def text_of(self, tokens: list[Token]) -> str:
-        """The whole blocks in which the tokens have words, parted by blank lines."""
-        blocks = dict.fromkeys(token.block for token in tokens if token.n_words)
-        return "\n\n".join(filter(None, map(self.block_text, blocks)))
+        It must be the only one with a headline, and have more text below that than the page has in the open.
+        """
+        if not self._doubtful_articles:
+            return 0
+        worded = [token for token in self.tokens if token.n_words]
+        headed = {own.article for own in worded if own.name == "h1" and (own.article or own.zone == "plain")}
+        if len(headed) != 1 or not headed <= self._doubtful_articles:
+            return 0
+        hidden = sum(token.n_words for token in worded if token.article in headed and token.name != "h1")
+        return headed.pop() if hidden > sum(token.n_words for token in worded if token.zone == "plain") else 0
 
     def _prefer_headed_articles(self) -> None:
         """Beside an article with a headline and text, other marked parts are teasers, comments or layout."""
@@ -116,16 +141,21 @@ class Page:
         while self._open[-1].name in _ENDED_BY.get(name, ()):
             self._close(self._open[-1].name)
 
-        parent, role = self._open[-1], _role(name, attributes)
+        # In a listing, classes such as "comment" only colour the code.
+        in_listing = self._open_names.get("pre") or self._open_names.get("code")
+        parent, number = self._open[-1], len(self.tokens) + 1
+        role = "main" if number == self._main_article else _role(name, "" if in_listing else attributes)
         zone = "furniture" if "furniture" in (parent.zone, role) else "link" if name == "a" else parent.zone
         # Whatever wraps the main element is layout, and an article's own heading is part of it.
         if role == "main" or (name == "h1" and parent.marked and self._open[-2].zone == "plain"):
             zone = "plain"
         marked = parent.marked or (role in ("article", "main") and zone != "furniture")
         self.has_marks |= marked
+        if name == "article" and zone == "furniture" and not any(map(self._open_names.get, _NEVER_LAYOUT_TAGS)):
+            self._doubtful_articles.add(number)
         self._add_tag("<", name, zone, parent.marked)
         if name not in _VOID_TAGS and (is_block or not attributes.endswith("/")):
-            article = len(self.tokens) if name == "article" else parent.article
+            article = number if name == "article" else parent.article
             self._open.append(_Element(name, name if is_block else parent.block_name, zone, marked, article))
             self._open_names[name] += 1
 
@@ -162,12 +192,18 @@ def _role(name: str, attributes: str) -> str | None:
     if name in _FURNITURE_TAGS:
         return "furniture"
     if attributes and name not in ("html", "body", "main"):
-        values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-        if values.get("role") == "main" or values.get("itemprop") == "articlebody":
+        values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+        if values.get("role", "").lower() == "main" or values.get("itemprop", "").lower() == "articlebody":
             return "main"
-        if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        if "hidden" in values or _INVISIBLE.search(values.get("style", "").lower()) or _named_furniture(name, values):
             return "furniture"
-        for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-            if not label.startswith(_LAYOUT_PREFIXES) and _FURNITURE_NAMES.intersection(re.split("[^a-z]+", label)):
-                return "furniture"
     return name if name in ("article", "main") else None
+
+
+def _named_furniture(name: str, values: dict[str, str]) -> bool:
+    """A heading's id merely repeats its words, and to call a heading a header says nothing against it."""
+    keys, harmless = (("class", "role"), {"header"}) if name in _HEADING_TAGS else (("class", "id", "role"), set())
+    if not (labels := " ".join(values[key] for key in keys if key in values)):
+        return False
+    words = re.split("[^a-z]+", _QUALIFIER.sub("", _CAMEL_HUMP.sub("-", labels).lower()))
+    return bool(_FURNITURE_NAMES.intersection(words) - harmless)

@@ -19,6 +19,7 @@ SECOND = "Later the wind came round to the west, and one after another they put
 BODY = f"<h1>Boats</h1><p>{FIRST}<p>{SECOND}</p><p>The end.</p>"
 TEXT = f"Boats\n\n{FIRST}\n\n{SECOND}\n\nThe end."
 HEAD = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>x="</p><p>no"</script></head>"""
+TEASER = f"<article><h1>Read this too</h1><p>{SECOND} {SECOND} {SECOND}</p></article>"
 MENU = '<ul><li><a href="/">Home</a></li><li><a href="/a">About us</a></li></ul>'
 CHATTER = "<p>What a lovely piece this is, I have read it three times and will tell all my friends.</p>" * 5
 
@@ -99,3 +100,32 @@ def test_odd_rows(spark):
 def test_no_rows_give_no_rows(spark):
     pages = frame(spark, [], "html STRING")
     assert extract_main_text(pages, fit_content_model(label_by_markup(pages))).collect() == []
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<form id="page"><nav><a href="/">Home</a></nav><article>{}</article><div class="ad">Buy now</div></form>',
+        '<header><h1>The site</h1></header><div class="row sidebar-left"><article>{}</article><p>Us</p></div>',
+        '<article class="post comments-open">{}<div class="comments"><p>A reader writes in.</p></div></article>',
+        '<div class="content-with-sidebar"><div>{}</div><div class="sidebar-with-ads"><p>More of us</p></div></div>',
+        '<div class="hasSidebar">{}<p class="cookieBanner">We use cookies here.</p><p id="sideBar">Links</p></div>',
+        f'<div>{{}}</div><div class="related">{TEASER}</div>',
+    ],
+)
+def test_the_story_is_found_whatever_its_wrappers_are_called(layout):
+    assert ContentModel().extract(layout.format(BODY)) == TEXT
+
+
+@pytest.mark.parametrize("source", [f"<aside>{TEASER}</aside>", f'<div class="related">{TEASER}{TEASER}</div>'])
+def test_teasers_alone_are_no_story(source):
+    assert ContentModel().extract(source) == ""
+
+
+def test_subheadings_and_coloured_code_are_not_taken_for_furniture():
+    rest = (
+        '<h2 id="related-work" class="section-header">Related work</h2>'
+        '<pre><button>Copy</button><code>x = 1 <span class="code-comment"># one</span></code></pre>'
+        '<h3 class="comments-title">Three comments</h3>'
+    )
+    assert ContentModel().extract(f"<article>{BODY}{rest}</article>") == f"{TEXT}\n\nRelated work\n\nx = 1 # one"

@@ -20,7 +20,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each group starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    bounds[1:] = sizes
+    return np.cumsum(bounds, out=bounds)
 
 
 def owners_of(bounds: np.ndarray) -> np.ndarray:
@@ -74,20 +76,76 @@ def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For columns of natural numbers: one place of each distinct row, in sorted order, and every row's rank."""
-    keys = np.zeros(len(columns[0]), np.int64)
-    for column in columns:
-        span = int(column.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * span >= 1 << 63:
-            keys = _ranks(keys)[1]
-        keys = keys * span + column
-    return _ranks(keys)
-
-
-def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    is_new = run_starts(keys[order])
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(is_new) - 1
-    return order[is_new], ranks
+def stable_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural numbers in rising order, and the places that they came from.
+
+    With the places in the numbers' low bits, a plain sort does this several times as fast as an argsort.
+    """
+    place_bits = len(keys).bit_length()
+    if _width(keys) + place_bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys.take(order), order
+    tagged = np.left_shift(keys, place_bits, dtype=np.int64)
+    order = np.arange(len(keys))
+    tagged |= order
+    tagged.sort()
+    np.bitwise_and(tagged, (1 << place_bits) - 1, out=order)
+    tagged >>= place_bits
+    return tagged, order
+
+
+def inverted(order: np.ndarray) -> np.ndarray:
+    """The place that each number has in a permutation."""
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
+class SortedRows:
+    """Columns of natural numbers, sorted stably: the ``order`` of the rows, and the bounds of its equal ``runs``.
+
+    Columns are packed into as few keys as hold them, since fetching a column in a new order costs as much as a sort.
+    """
+
+    def __init__(self, *columns: np.ndarray):
+        room, keys, used = 63 - len(columns[0]).bit_length(), [], 0
+        self._fields = []
+        for column in reversed(columns):
+            width = _width(column)
+            if keys and used + width <= room:
+                keys[-1] = np.left_shift(column, used, dtype=np.int64) | keys[-1]
+            else:
+                keys, used = [*keys, column], 0
+            self._fields.insert(0, (len(keys) - 1, used, (1 << width) - 1))
+            used += width
+
+        keys[0], self.order = stable_sort(keys[0])
+        for place in range(1, len(keys)):
+            keys[place], moves = stable_sort(gather(keys[place], self.order))
+            keys[:place], self.order = [key.take(moves) for key in keys[:place]], gather(self.order, moves)
+        self._keys, self.runs = keys, np.flatnonzero(np.append(run_starts(*keys), True))
+
+    def distinct(self) -> list[np.ndarray]:
+        """The columns of the distinct rows."""
+        keys = [key.take(self.runs[:-1]) for key in self._keys]
+        return [keys[key] >> shift & mask for key, shift, mask in self._fields]
+
+    def firsts(self) -> np.ndarray:
+        """Where each distinct row first occurs."""
+        return self.order.take(self.runs[:-1])
+
+    def ranks(self) -> np.ndarray:
+        """For every row, its place among the distinct ones."""
+        is_new, ranks = np.zeros((2, len(self.order)), np.int32)
+        is_new[self.runs[1:-1]] = 1
+        ranks[self.order] = np.cumsum(is_new, out=is_new)
+        return ranks.astype(np.int64)
+
+
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Natural numbers from scattered places, read in their narrowest type so that more of them stay in the cache."""
+    return values.astype(np.min_scalar_type(values.max(initial=0))).take(places).astype(np.int64)
+
+
+def _width(numbers: np.ndarray) -> int:
+    return int(numbers.max(initial=0)).bit_length()

@@ -2,15 +2,19 @@
 
 import numpy as np
 
+# Low parts this wide still lie within eight bytes, wherever they start.
+_MAX_WIDTH = 56
+
 
 def encode_rising(values: np.ndarray) -> np.ndarray:
     """The 64-bit words that :class:`EliasFano` reads: the count, the width, the low bits, the high bits."""
     values = values.astype(np.uint64)
     count, top = len(values), int(values.max(initial=0))
-    width = max((top // max(count, 1)).bit_length() - 1, 0)
+    width = min(max((top // max(count, 1)).bit_length() - 1, 0), _MAX_WIDTH)
 
     low = np.zeros(_n_low_words(count, width), np.uint64)
-    words, shifts = _low_places(np.arange(count), width)
+    bits = np.arange(count) * width
+    words, shifts = bits >> 6, (bits & 63).view(np.uint64)
     fields = values & ((1 << width) - 1)
     np.add.at(low, words, fields << shifts)
     np.add.at(low, words + 1, fields >> 1 >> (63 - shifts))
@@ -26,7 +30,8 @@ class EliasFano:
 
     def __init__(self, words: np.ndarray):
         self._count, self._width = words[:2].tolist()
-        self._low, high = np.split(words[2:], [_n_low_words(self._count, self._width)])
+        low, high = np.split(words[2:], [_n_low_words(self._count, self._width)])
+        self._from_each_byte = np.ndarray(low.nbytes - 7, "<i8", low, strides=(1,))
         unary = np.unpackbits(high.view(np.uint8), bitorder="little").view(bool)
         ones, zeros = np.flatnonzero(unary), np.flatnonzero(~unary)
         self._high_parts = ones - np.arange(len(ones))
@@ -36,33 +41,35 @@ class EliasFano:
         return self._count
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return self._high_parts[places] << self._width | self._low_parts(places)
+        high_parts = self._high_parts.take(places)
+        return high_parts << self._width | self._low_parts(places) if self._width else high_parts
+
+    def successor(self, targets: np.ndarray, within: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """The place of the first number that is at least each target, or the length if there is none.
 
-    def successor(self, targets: np.ndarray) -> np.ndarray:
-        """The place of the first number that is at least each target, or the length if there is none."""
+        ``within`` holds a lowest and a highest place for each, to which the search and its answer are confined.
+        """
         buckets = np.minimum(targets >> self._width, len(self._bucket_bounds) - 2)
-        first, last = self._bucket_bounds[buckets], self._bucket_bounds[buckets + 1]
-        wanted = targets & ((1 << self._width) - 1)
+        first, last = self._bucket_bounds.take(buckets), self._bucket_bounds[1:].take(buckets)
+        if within:
+            first, last = (np.minimum(np.maximum(places, within[0]), within[1]) for places in (first, last))
         going = np.flatnonzero(first < last)
+        low, sizes = first.take(going), (last - first).take(going)
+        wanted = targets.take(going) & ((1 << self._width) - 1)
         while len(going):
-            low, high = first[going], last[going]
-            middle = (low + high) >> 1
-            is_before = self._low_parts(middle) < wanted[going]
-            first[going] = low = np.where(is_before, middle + 1, low)
-            last[going] = high = np.where(is_before, high, middle)
-            going = going[low < high]
+            is_before = (self._low_parts(low + (sizes >> 1)) < wanted) & (sizes > 0)
+            low += ((sizes + 1) >> 1) * is_before
+            sizes >>= 1
+            # Setting finished searches aside costs as much as a step, so it waits until half are finished.
+            if 2 * np.count_nonzero(is_open := sizes > 0) <= len(going):
+                first[going], still = low, np.flatnonzero(is_open)
+                going, low, sizes, wanted = (column.take(still) for column in (going, low, sizes, wanted))
         return first
 
     def _low_parts(self, places: np.ndarray) -> np.ndarray:
-        words, shifts = _low_places(places, self._width)
-        bits = self._low[words] >> shifts | self._low[words + 1] << 1 << (63 - shifts)
-        return (bits & ((1 << self._width) - 1)).view(np.int64)
+        bits = places * self._width
+        return self._from_each_byte[bits >> 3] >> (bits & 7) & ((1 << self._width) - 1)
 
 
 def _n_low_words(count: int, width: int) -> int:
     return count * width // 64 + 2
-
-
-def _low_places(places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    bits = places * width
-    return bits >> 6, (bits & 63).view(np.uint64)

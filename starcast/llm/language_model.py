@@ -11,7 +11,7 @@ import json
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import as_lists, bounds_of, distinct_rows, find, group_sums, mix, ranges
+from starcast.llm.arrays import (
+    ODD_MULTIPLIER,
+    SortedRows,
+    as_lists,
+    bounds_of,
+    find,
+    gather,
+    group_sums,
+    inverted,
+    mix,
+    ranges,
+    run_starts,
+    stable_sort,
+)
 from starcast.llm.frames import text_slices, without_leftovers
 from starcast.llm.ngram_trie import CODEBOOK, NgramTrie, build_levels, code_names
 from starcast.llm.shards import (
@@ -121,10 +134,6 @@ def score_documents(docs: DataFrame, model: LanguageModel, n_waves: int = 2) ->
 
 
 def _score_blocks(blocks: DataFrame, model: LanguageModel) -> DataFrame:
-    def questions(block: _Block) -> pa.RecordBatch:
-        shards, grams, firsts, _ = block.routed_grams()
-        return make_parcels(block.number, shards[firsts], dict(zip(model.gram_fields, (own[firsts] for own in grams))))
-
     def answer(shard: int, parcels: Batches) -> Batches:
         trie = NgramTrie(map_arrays(model.file("trie", shard)), model.order)
         for batch in parcels:
@@ -132,7 +141,7 @@ def _score_blocks(blocks: DataFrame, model: LanguageModel) -> DataFrame:
 
     encoded = _encode(blocks, model, ["count", "n_followers"])
     sequences = encoded.select("block", "lengths", "ids")
-    asked = _for_each_block(sequences, model, questions, parcel_schema(model.gram_fields))
+    asked = _for_each_block(sequences, model, _Block.gram_parcels, parcel_schema(model.gram_fields))
     answers = materialize(ask_shards(asked, answer, code_names(model.order)), "gram-codes")
     answered = _with_answers(encoded, answers)
     scores = materialize(_for_each_block(answered, model, _Block.scores, _SCORE_SCHEMA), "scores")
@@ -153,49 +162,61 @@ class _Block:
 
     def word_parcels(self) -> pa.RecordBatch:
         hashes = unpack(self._row["words"])
-        shards = hashes % self._model.n_word_shards
-        places = np.argsort(shards, kind="stable")
+        shards, places = stable_sort(hashes % self._model.n_word_shards)
         fields = {"hash": hashes[places], "place": places, "count": unpack(self._row["counts"])[places]}
-        return make_parcels(self.number, shards[places], fields)
+        return make_parcels(self.number, shards, fields)
 
     def encoded(self, facts: Sequence[str]) -> pa.RecordBatch:
         answers = self._row["answers"].flatten()
-        sources = np.argsort(unpack(answers.field("place")))[unpack(self._row["tokens"])]
-        ids = unpack(answers.field("id"))[sources]
-        first_uses = sources[~pd.Index(ids).duplicated()]
+        sources = inverted(unpack(answers.field("place"))).take(unpack(self._row["tokens"]))
+        word_ids, used = unpack(answers.field("id")), pd.unique(sources)
+        # All unknown words have the id 0, and so only the first of them counts as a use.
+        ids, first_uses = word_ids.take(sources), used[~pd.Index(word_ids.take(used)).duplicated()]
         columns = {name: self._row[name] for name in ("block", "doc_ids", "lengths")} | {"ids": pack(ids)}
         return pa.record_batch(columns | {name: pack(unpack(answers.field(name))[first_uses]) for name in facts})
 
-    def token_facts(self, *names: str) -> list[np.ndarray]:
-        places, _ = pd.factorize(unpack(self._row["ids"]))
-        return [unpack(self._row[name])[places] for name in names]
+    @cached_property
+    def _ids(self) -> np.ndarray:
+        return unpack(self._row["ids"])
+
+    @cached_property
+    def _words(self) -> np.ndarray:
+        """For each token, the place of its word among the facts."""
+        return pd.factorize(self._ids, size_hint=len(self._ids) // 4)[0]
 
-    def routed_grams(self) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
-        """For each token the shard and ids of the n-gram whose second word it is; and the distinct ones."""
-        ids, lengths = unpack(self._row["ids"]), unpack(self._row["lengths"])
-        remaining = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(ids))
+    @cached_property
+    def _routed_grams(self) -> SortedRows:
+        """For each token, the shard and the ids of the n-gram whose second word it is."""
+        ids, ends = self._ids, np.cumsum(unpack(self._row["lengths"])) - 1
         grams = [np.roll(ids, 1), ids]
-        grams += [np.roll(ids, -step) * (remaining > step) for step in range(1, self._model.order - 1)]
-        shards = (mix(mix(grams[0]) + ids.view(np.uint64)) % self._model.n_gram_shards).view(np.int64)
-        return shards, grams, *distinct_rows(shards, *grams)
+        while len(grams) < self._model.order:
+            grams.append(np.roll(grams[-1], -1))
+            grams[-1][ends] = 0
+        pairs = mix(grams[0].view(np.uint64) * ODD_MULTIPLIER + ids.view(np.uint64))
+        shards = ((pairs >> 32) * self._model.n_gram_shards >> 32).view(np.int64)
+        return SortedRows(shards, *grams)
+
+    def gram_parcels(self, **more: np.ndarray) -> pa.RecordBatch:
+        """The distinct n-grams for each shard, with any ``more`` fields about them."""
+        shards, *grams = self._routed_grams.distinct()
+        return make_parcels(self.number, shards, dict(zip(self._model.gram_fields, grams)) | more)
 
     def counted_grams(self) -> pa.RecordBatch:
-        shards, grams, firsts, ranks = self.routed_grams()
-        fields = dict(zip(self._model.gram_fields, (column[firsts] for column in grams)))
-        fields |= {"first_word_count": self.token_facts("count")[0][firsts - 1], "count": np.bincount(ranks)}
-        return make_parcels(self.number, shards[firsts], fields)
+        first_word_counts = gather(unpack(self._row["count"]), gather(self._words, self._routed_grams.firsts() - 1))
+        return self.gram_parcels(first_word_count=first_word_counts, count=np.diff(self._routed_grams.runs))
 
     def scores(self) -> pa.RecordBatch:
-        model, ranks, answers = self._model, self.routed_grams()[-1], self._row["answers"].flatten()
+        model, ranks, answers = self._model, self._routed_grams.ranks(), self._row["answers"].flatten()
         lengths = unpack(self._row["lengths"])
         bounds, positions = bounds_of(lengths), ranges(np.zeros_like(lengths), lengths)
 
         def stored(name: str, tokens_back: int) -> np.ndarray:
-            return np.roll(CODEBOOK[unpack(answers.field(name))][ranks], tokens_back)
+            return CODEBOOK.take(np.roll(unpack(answers.field(name)).astype(np.uint8).take(ranks), tokens_back))
 
-        counts, n_followers = self.token_facts("count", "n_followers")
+        counts, n_followers = unpack(self._row["count"]), unpack(self._row["n_followers"])
+        word_backoffs = np.where(counts > 0, model.discount * n_followers / np.maximum(counts, 1), 1).take(self._words)
+        counts = counts.take(self._words)
         base = (counts + 1) / (model.n_tokens + model.n_words + 1)
-        word_backoffs = np.where(counts > 0, model.discount * n_followers / np.maximum(counts, 1), 1)
         chances = stored("share2", 0) + np.roll(word_backoffs, 1) * base
         for level in range(3, model.order + 1):
             longer = stored(f"share{level}", level - 2) + stored(f"backoff{level - 1}", level - 2) * chances
@@ -221,13 +242,17 @@ def _block_of(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     tokens, hashes = pd.factorize(np.insert(words.hashes() >> 1, words.bounds[1:], _END_HASH))
     counts = np.bincount(tokens)
     # Frequent words first, so that most tokens take one byte.
-    by_count = np.argsort(-counts, kind="stable")
-    packed = {"lengths": words.counts + 1, "tokens": np.argsort(by_count)[tokens]}
+    by_count = _most_frequent_first(counts)
+    packed = {"lengths": words.counts + 1, "tokens": inverted(by_count).take(tokens)}
     packed |= {"words": hashes[by_count], "counts": counts[by_count]}
     columns = {"doc_ids": as_lists(doc_ids, [0, len(doc_ids)])} | {name: pack(own) for name, own in packed.items()}
     return pa.record_batch(columns | {"n_tokens": [len(tokens)], "n_words": [len(hashes)]})
 
 
+def _most_frequent_first(counts: np.ndarray) -> np.ndarray:
+    return stable_sort(counts.max(initial=0) - counts)[1]
+
+
 def _for_each_block(
     blocks: DataFrame, model: LanguageModel, work: Callable[[_Block], pa.RecordBatch], schema: str
 ) -> DataFrame:
@@ -278,7 +303,7 @@ def _write_vocabulary(blocks: DataFrame, model: LanguageModel) -> int:
     def write(shard: int, parcels: Batches) -> Batches:
         entries = ([*np.divmod(unpack(batch["hash"]), 1 << 32), unpack(batch["count"])] for batch in parcels)
         high, low, counts = _add_up(entries)
-        ranks = np.argsort(np.argsort(-counts, kind="stable"))
+        ranks = inverted(_most_frequent_first(counts))
         arrays = {"hash": high << 32 | low, "id": 1 + shard + ranks * model.n_word_shards, "count": counts}
         write_arrays(model.file("words", shard), arrays)
         yield pa.record_batch({"n_words": [len(counts)]})
@@ -304,10 +329,10 @@ def _write_tries(encoded: DataFrame, model: LanguageModel) -> None:
         *grams, first_word_counts, counts = totals_of(parcels)
         write_arrays(model.file("trie", shard), build_levels(grams, counts, first_word_counts, model.discount))
 
-        ids, n_followers = np.unique(grams[0][distinct_rows(*grams[:2])[0]], return_counts=True)
+        ids, n_followers = np.unique(grams[0].compress(run_starts(*grams[:2])), return_counts=True)
         ranks, word_shards = np.divmod(ids - 1, model.n_word_shards)
-        order = np.argsort(word_shards, kind="stable")
-        yield make_parcels(shard, word_shards[order], {"rank": ranks[order], "count": n_followers[order]})
+        word_shards, order = stable_sort(word_shards)
+        yield make_parcels(shard, word_shards, {"rank": ranks[order], "count": n_followers[order]})
 
     def write_followers(shard: int, parcels: Batches) -> Batches:
         ranks = (map_arrays(model.file("words", shard))["id"] - 1) // model.n_word_shards
@@ -332,10 +357,11 @@ def _add_up(entries: Iterator[list[np.ndarray]], n_keys: int = 2) -> list[np.nda
     def merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
         *columns, counts = (np.concatenate(column) for column in zip(*parts))
         parts.clear()
-        firsts, ranks = distinct_rows(*columns[:n_keys])
-        return [*(column[firsts] for column in columns), np.bincount(ranks, counts).astype(np.int64)]
+        rows = SortedRows(*columns[:n_keys])
+        totals = np.diff(bounds_of(gather(counts, rows.order)).take(rows.runs))
+        return [*rows.distinct(), *(gather(column, rows.firsts()) for column in columns[n_keys:]), totals]
 
-    backlog, limit = [], 1 << 20
+    backlog, limit = [], 1 << 21
     for columns in entries:
         backlog.append(columns)
         if sum(len(part[0]) for part in backlog) > limit:

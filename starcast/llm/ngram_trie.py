@@ -75,18 +75,20 @@ class NgramTrie:
         codes = {name: np.full(n_grams, name.startswith("backoff"), np.uint8) for name in code_names(self._order)}
         going, nodes = np.arange(n_grams), np.zeros(n_grams, np.int64)
         for level, column in enumerate(grams, 1):
-            words = column[going]
-            is_new = run_starts(nodes, words)
-            nodes = self._children(level, nodes[is_new], words[is_new])[np.cumsum(is_new) - 1]
-            going, nodes = going[nodes >= 0], nodes[nodes >= 0]
+            words = column.take(going)
+            firsts = np.flatnonzero(run_starts(nodes, words))
+            children = self._children(level, nodes.take(firsts), words.take(firsts))
+            nodes = children if len(firsts) == len(going) else children.repeat(np.diff(firsts, append=len(going)))
+            found = np.flatnonzero(nodes >= 0)
+            going, nodes = going.take(found), nodes.take(found)
             for name in codes.keys() & {f"share{level}", f"backoff{level}"}:
-                codes[name][going] = self._arrays[name][nodes]
+                codes[name][going] = self._arrays[name].take(nodes)
         return codes
 
     def _children(self, level: int, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The node for each word after its context, or -1: a successor search relative to the context's base."""
         pointers, words = self._levels[level - 1]
-        targets = words[pointers[parents]] + ids
-        places = words.successor(targets)
-        is_child = (ids > 0) & (places <= pointers[parents + 1])
-        return np.where(is_child & (words[places * is_child] == targets), places - 1, -1)
+        bases, lasts = pointers[parents], pointers[parents + 1]
+        targets = words[bases] + ids
+        places = words.successor(targets, within=(bases + 1, lasts))
+        return places * ((ids > 0) & (words[places] == targets)) - 1

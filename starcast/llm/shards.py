@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import bounds_of, portions, run_starts
+from starcast.llm.arrays import bounds_of, group_sums, portions, run_starts
 from starcast.llm.tiles import runs_of
 from starcast.llm.words import raw_bytes
 from starcast.operators.skew import lookup
@@ -21,40 +21,42 @@ from starcast.session import shuffle_partitions
 from starcast.sources.scratch import materialize
 from starcast.sources.storage import locate
 
-_ENTRIES_AT_ONCE = 1 << 18
+_ENTRIES_AT_ONCE = 1 << 16
+_PARCEL_ENTRIES = 1 << 18
 _CROWDED_ABOVE = 4
 
 
 def pack(values: np.ndarray, bounds: Sequence[int] | None = None) -> pa.BinaryArray:
     """Unsigned 64-bit numbers in LEB128, as one binary or as one for each group between ``bounds``."""
-    rest = values.astype(np.uint64)
-    sizes = np.ones(len(rest), np.uint8)
-    for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
-        sizes += rest >= 1 << bits
-    offsets = bounds_of(sizes)
-    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(rest):
-        data[places] = rest.astype(np.uint8) | 0x80
-        longer = np.flatnonzero(rest > 0x7F)
-        rest, places = rest[longer] >> 7, places[longer] + 1
-    data[offsets[1:] - 1] &= 0x7F
-    offsets = offsets[[0, -1] if bounds is None else bounds].astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    top = int(values.max(initial=1))
+    rest = values.astype(np.min_scalar_type(top))
+    digits = np.empty((len(rest), -(-top.bit_length() // 7)), np.uint8)
+    is_used, sizes = np.ones(digits.shape, bool), np.ones(len(rest), np.uint8)
+    for place in range(1, digits.shape[1]):
+        is_used[:, place] = goes_on = rest > 0x7F
+        digits[:, place - 1] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        sizes += goes_on
+        rest >>= 7
+    digits[:, -1] = rest
+    data = digits.ravel().compress(is_used.ravel())
+    offsets = bounds_of([len(data)] if bounds is None else group_sums(sizes.astype(np.int32), np.asarray(bounds)))
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def unpack(binaries: pa.Array) -> np.ndarray:
     """The numbers of all the binaries, one after the other, as signed 64-bit numbers."""
     data, _ = raw_bytes(binaries)
-    places = np.flatnonzero(data < 0x80)
-    values = data[places].astype(np.int64)
-    # Going backwards from a number's last byte ends at the last byte of the one before, or of the final one.
-    longer = np.flatnonzero(data[places - 1] >= 0x80)
-    places = places[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[places] & 0x7F
-        still = np.flatnonzero(data[places - 1] >= 0x80)
-        longer, places = longer[still], places[still] - 1
-    return values
+    values, goes_on = data & 0x7F, data > 0x7F
+    is_first = np.roll(~goes_on, 1)
+    # Each byte takes in the digits that follow it in its number, twice as many in every step.
+    reach = 1
+    while goes_on.any():
+        values = values.astype(f"u{min(2 * reach, 8)}")
+        values[:-reach] |= values[reach:] * goes_on[:-reach] << 7 * reach
+        goes_on[:-reach] &= goes_on[reach:]
+        reach *= 2
+    return (values.compress(is_first) if reach > 1 else values).astype(np.int64)
 
 
 def parcel_schema(fields: Sequence[str]) -> str:
@@ -72,8 +74,8 @@ def parcels_for(shard: int, fields: Mapping[str, np.ndarray]) -> Iterator[pa.Rec
     """Any number of entries for one shard, in parcels of bounded size."""
     (n_entries,) = {len(values) for values in fields.values()}
     shards = np.full(n_entries, shard)
-    for start in range(0, n_entries, _ENTRIES_AT_ONCE):
-        part = slice(start, start + _ENTRIES_AT_ONCE)
+    for start in range(0, n_entries, _PARCEL_ENTRIES):
+        part = slice(start, start + _PARCEL_ENTRIES)
         yield make_parcels(shard, shards[part], {name: values[part] for name, values in fields.items()})
 
 

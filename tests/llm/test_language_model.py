@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from starcast.llm.arrays import SortedRows
 from starcast.llm.elias_fano import EliasFano, encode_rising
 from starcast.llm.language_model import LanguageModel, fit_language_model, score_documents
 from starcast.llm.ngram_trie import CODEBOOK, quantise
@@ -124,6 +125,25 @@ def test_elias_fano_returns_its_numbers_and_their_successors(values, targets):
     assert coded.successor(np.array(targets, np.int64)).tolist() == [bisect_left(values, own) for own in targets]
 
 
+@given(st.lists(st.integers(0, 50) | st.integers(0, 2**40)), st.integers(0, 60), st.data())
+def test_a_confined_search_gives_the_allowed_place_nearest_to_the_successor(values, target, data):
+    values = sorted(values)
+    low, high = sorted(data.draw(st.integers(0, len(values))) for _ in range(2))
+    coded = EliasFano(encode_rising(np.array(values, np.int64)))
+    (place,) = coded.successor(np.array([target]), within=(np.array([low]), np.array([high])))
+    assert place == min(max(bisect_left(values, target), low), high)
+
+
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**25) | st.integers(0, 2**63 - 1)] * 3)))
+def test_rows_of_any_width_are_sorted_stably_into_runs(rows):
+    table, distinct = SortedRows(*np.array(rows, np.int64).reshape(-1, 3).T), sorted(set(rows))
+    assert table.order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+    assert list(zip(*table.distinct())) == distinct
+    assert np.diff(table.runs).tolist() == list(map(rows.count, distinct))
+    assert table.firsts().tolist() == list(map(rows.index, distinct))
+    assert table.ranks().tolist() == list(map(distinct.index, rows))
+
+
 def test_elias_fano_stays_within_its_bound_on_bits():
     values = np.sort(np.random.default_rng(0).integers(100_000 << 10, size=100_000))
     assert 8 * encode_rising(values).nbytes / len(values) < 12.1

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from starcast.llm.arrays import distinct_rows, portions
+from starcast.llm.arrays import SortedRows, portions
 from starcast.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words
 
 TEXTS = st.lists(st.none() | st.text("aAbé日 \t\n\x0b\x1c\xa0.-0\x00", max_size=60), max_size=6)
@@ -39,7 +39,8 @@ def test_hashes_tell_words_apart_by_any_byte_at_any_length():
 
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 7, 2**40])] * 3)))
 def test_distinct_rows_are_ranked_in_order_even_beyond_64_bits(rows):
-    firsts, ranks = distinct_rows(*np.array(rows, np.int64).reshape(-1, 3).T)
+    table = SortedRows(*np.array(rows, np.int64).reshape(-1, 3).T)
+    firsts, ranks = table.firsts(), table.ranks()
     assert [rows[place] for place in firsts] == sorted(set(rows))
     assert [rows[firsts[rank]] for rank in ranks] == rows
 

@@ -37,17 +37,20 @@ _LOWER_FIRST = (
 )
 
 
-def links_of(cells: DataFrame, kind: str, wanted: str = "true") -> DataFrame:
-    """Links for comparing the nodes of one ``kind``. ``wanted`` is a SQL condition on the cells."""
+def links_of(cells: DataFrame, kind: str, wanted: str = "true", n_asked: str = "0") -> DataFrame:
+    """Links for comparing the nodes of one ``kind``. ``wanted`` is a SQL condition on the cells.
+
+    ``n_asked`` is SQL for the number of requests for a node, which count with its links as its ``node_load``.
+    """
     other = "user" if kind == "business" else "business"
     ends = (f"{kind} AS node", f"{other} AS via", f"{kind}_degree AS node_degree", f"{other}_degree AS via_degree")
-    return cells.selectExpr(*ends, "stars", f"{wanted} AS wanted")
+    return cells.selectExpr(*ends, "stars", f"{wanted} AS wanted", f"{kind}_degree + {n_asked} AS node_load")
 
 
 def focused_links(cells: DataFrame, kind: str, focus: DataFrame) -> DataFrame:
     """Links for comparing only the nodes that occur in ``focus`` with all others of their ``kind``."""
-    marked = lookup(cells, focus.selectExpr(kind, "true AS in_focus").distinct(), kind)
-    return materialize(links_of(marked, kind, "in_focus IS NOT NULL"), "links")
+    marked = lookup(cells, focus.groupBy(kind).agg(F.count("*").alias("n_asked")), kind)
+    return materialize(links_of(marked, kind, "n_asked IS NOT NULL", "coalesce(n_asked, 0)"), "links")
 
 
 def hubs_dominate(rows: DataFrame, degree: str, hub_degree: int = HUB_DEGREE) -> bool:
@@ -105,8 +108,12 @@ def listed_moments(
     nothing. Only vias that are no hubs are joined. A pair then takes the hubs of the node that has fewer
     and looks them up for the other: all of them, or for an estimate the ``hub_sample`` least busy.
     """
+    by_hubs = hubs_dominate(links.where("wanted"), "via_degree", hub_degree)
+    if (lists := PartnerLists.of(links)).are_short(hub_degree):
+        if not (by_hubs and hub_sample and _has_more_hubs(links, hub_degree, hub_sample)):
+            return lists.moments_of(pairs)
     listed = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "true AS listed")
-    if hubs_dominate(links.where("wanted"), "via_degree", hub_degree):
+    if by_hubs:
         listed = materialize(listed.distinct(), "listed-pairs")
         through_hubs = _looked_up(links.where(f"via_degree > {hub_degree}"), listed.where("a < b"), hub_sample)
         met = _joined(links.where(f"via_degree <= {hub_degree}")).unionByName(through_hubs)
@@ -116,6 +123,12 @@ def listed_moments(
     return totals.agg(F.expr("max(listed) AS listed"), *moments()).where("listed").select("a", "b", *MOMENTS)
 
 
+def _has_more_hubs(links: DataFrame, hub_degree: int, n_hubs: int) -> bool:
+    counts = links.where(f"via_degree > {hub_degree} AND node_degree > {n_hubs}").groupBy("node").count()
+    # A pair walks the hubs of the node that has fewer, so it takes two such nodes.
+    return counts.where(F.col("count") > n_hubs).count() > 1
+
+
 def _joined(links: DataFrame) -> DataFrame:
     partners = links.selectExpr("via", "node AS other", "stars AS other_stars", "wanted AS other_wanted")
     met = tiled_join(links.where("wanted").select("via", "node", "stars"), partners, "via")

@@ -10,11 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.similarity import moments
-from starcast.operators.skew import TILE_ROWS, tasks_for
+from starcast.functions.similarity import MOMENTS, moments
+from starcast.operators.skew import TILE_ROWS, lookup, tasks_for
+from starcast.sources.scratch import materialize
 
 BUSY_DEGREE = 10_000
 
+_SIDES = {"a": "b", "sum_x": "sum_y", "sum_xx": "sum_yy", "min_x": "min_y", "max_x": "max_y"}
+_OTHER_SIDE = _SIDES | {second: first for first, second in _SIDES.items()}
+
 
 @dataclass(frozen=True)
 class PartnerLists:
@@ -33,7 +37,7 @@ class PartnerLists:
         sizes = links.selectExpr(
             "count(*)",
             "coalesce(sum((via_degree - 1) / 2), 0)",
-            f"int(round(coalesce(sum(1 / node_degree) FILTER (WHERE node_degree > {BUSY_DEGREE}), 0)))",
+            f"int(round(coalesce(sum(1 / node_degree) FILTER (WHERE node_load > {BUSY_DEGREE}), 0)))",
         )
         return cls(links, *sizes.first())
 
@@ -49,8 +53,25 @@ class PartnerLists:
             return totals
         return totals.unionByName(self._among_busy().groupBy("a", "b").agg(*moments()))
 
+    def moments_of(self, pairs: DataFrame) -> DataFrame:
+        """The moments of each distinct unordered pair of ``a`` and ``b``, lower first, even if it never meets."""
+        busy = materialize(self.links.where(f"node_load > {BUSY_DEGREE}").select("node").distinct(), "busy-nodes")
+        marked = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        for end in "ab":
+            marked = lookup(marked, busy.selectExpr(f"node AS {end}", f"true AS busy_{end}"), end)
+        turned = "busy_a IS NOT NULL AND busy_b IS NULL"
+        owned = marked.selectExpr(
+            f"if({turned}, b, a) AS a", f"if({turned}, a, b) AS listed", "(busy_a AND busy_b) <=> true AS busy"
+        )
+        placed = self._placed(_lists(self.links).unionByName(owned, allowMissingColumns=True).where("NOT busy"))
+        totals = _listed_totals(placed.selectExpr("*", "inline_outer(arrays_zip(partners, ys)) AS (b, y)"))
+        if not self.n_busy:
+            return totals
+        among_busy = self._among_busy().unionByName(owned.where("busy"), allowMissingColumns=True)
+        return totals.unionByName(_listed_totals(among_busy))
+
     def _among_busy(self) -> DataFrame:
-        return _spelled_out(_lists(self.links.where(f"node_degree > {BUSY_DEGREE}")))
+        return _spelled_out(_lists(self.links.where(f"node_load > {BUSY_DEGREE}")))
 
     def _placed(self, lists: DataFrame) -> DataFrame:
         return lists.repartition(tasks_for(lists.sparkSession, self.n_meetings), "a")
@@ -69,7 +90,7 @@ def _lists(links: DataFrame) -> DataFrame:
         "via",
         "least(page, facing) AS low",
         "greatest(page, facing) AS high",
-        f"node_degree > {BUSY_DEGREE} AS busy",
+        f"node_load > {BUSY_DEGREE} AS busy",
         *("node", "stars", "wanted", "page"),
     )
     tile = ("via", "low", "high")
@@ -86,3 +107,11 @@ def _lists(links: DataFrame) -> DataFrame:
 
 def _spelled_out(lists: DataFrame) -> DataFrame:
     return lists.selectExpr("a", "x", "inline(arrays_zip(partners, ys)) AS (b, y)")
+
+
+def _listed_totals(rows: DataFrame) -> DataFrame:
+    """Add up meetings of ``a`` and ``b``, for the pairs that also occur as ``a`` and ``listed``."""
+    pairs = rows.withColumn("b", F.coalesce("b", "listed")).groupBy("a", "b")
+    totals = pairs.agg(F.count("listed").alias("n_listed"), *moments()).where("n_listed > 0")
+    names = ("a", "b", *MOMENTS)
+    return totals.selectExpr(*(f"if(a <= b, {name}, {_OTHER_SIDE.get(name, name)}) AS {name}" for name in names))

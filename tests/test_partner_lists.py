@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from starcast.operators import candidates, item_cf, partner_lists
-from starcast.operators.corating import links_of, shared_moments
+from starcast.operators.corating import focused_links, links_of, listed_moments, shared_moments
 from starcast.operators.index import RatingIndex
 from starcast.operators.routing import Requests
 from tests.compare import assert_same_rows, frame, rows_of
@@ -54,3 +54,20 @@ def test_histories_are_ranked_where_they_arrive_unless_the_target_is_busy(shuffl
     monkeypatch.setattr(item_cf, "TASK_ROWS", 200)
     expected = item_cf._nearest_by_lookup(requests.warm, index.cells, model.corated, 10)
     assert_same_rows(model.neighbors(requests), expected)
+
+
+def test_listed_pairs_are_counted_without_shuffling_the_meetings(shuffling, index):
+    pairs = frame(shuffling, [(0, 1)], "a BIGINT, b BIGINT")
+    assert not is_shuffled_once_spelled_out(listed_moments(links_of(index.cells, "business"), pairs))
+
+
+def test_listed_pairs_come_once_and_lower_first_whichever_is_busy(shuffling, index, raters, paged_and_busy):
+    wanted = [*list(combinations(sorted(raters), 2))[::3], (-1, min(raters))]
+    pairs = frame(shuffling, [*wanted, *(pair[::-1] for pair in wanted[::2])], "a BIGINT, b BIGINT")
+    found = listed_moments(links_of(index.cells, "business"), pairs)
+    assert_right_moments(found.where("a < b"), raters | {-1: {}}, wanted)
+
+
+def test_a_business_with_few_raters_is_busy_if_very_many_ask_for_it(shuffling, index, raters):
+    asked = shuffling.range(partner_lists.BUSY_DEGREE).selectExpr(f"{min(raters)}L AS business")
+    assert partner_lists.PartnerLists.of(focused_links(index.cells, "business", asked)).n_busy == 1

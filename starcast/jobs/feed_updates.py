@@ -16,7 +16,8 @@ from starcast.sources.versions import KeyedTable
 def with_reviews_applied(ratings: DataFrame, feed: DataFrame) -> DataFrame:
     """The valid ratings, with each reviewed pair's rows replaced by its latest review."""
     reviews = materialize(latest_reviews(feed).select(*PAIR, "stars"), "latest-reviews")
-    return lookup(valid_ratings(ratings), reviews.select(*PAIR), PAIR, "left_anti").unionByName(reviews)
+    unreviewed = lookup(valid_ratings(ratings), reviews.select(*PAIR), PAIR, "left_anti")
+    return materialize(unreviewed, "unreviewed", compact=True).unionByName(reviews)
 
 
 class MatrixStore:

@@ -9,9 +9,10 @@ from starcast.operators.evaluation import one_row_each
 from starcast.operators.features import last_profiles
 from starcast.operators.index import RatingIndex
 from starcast.operators.ordering import top_k
+from starcast.operators.partner_lists import BUSY_DEGREE
 from starcast.operators.ratings import PAIR, overall_mean, valid_ratings
 from starcast.operators.similarity import closest_peers
-from starcast.operators.skew import lookup, spread
+from starcast.operators.skew import lookup, spread, tasks_for
 from starcast.sources.scratch import materialize
 
 LIST_LENGTH = 10
@@ -27,20 +28,40 @@ def top_n_recommendations(
     closed_ids = last_profiles(business_profiles, "business_id").where("is_open = 0").select("business_id")
     closed = index.businesses.join(closed_ids, "business_id", "left_semi").selectExpr("business AS peer")
     closest = materialize(closest_peers(index, peers=peers).select("business", "peer", "weight"), "peers")
-    still_open = lookup(closest, closed, "peer", "left_anti")
+    lists = _peer_lists(lookup(closest, closed, "peer", "left_anti"))
 
-    votes = lookup(spread(index.cells.select("user", "business", "stars")), still_open, "business", "inner")
-    # What a user has rated joins the same aggregation as a veto, which saves an anti-join.
-    ballots = votes.selectExpr("user", "peer", "weight * stars AS vote").union(
-        index.cells.selectExpr("user", "business AS peer", "double(NULL) AS vote")
+    def voters(cells: DataFrame) -> DataFrame:
+        return lookup(spread(cells.select("user", "business", "stars")), lists, "business", like=index.cells)
+
+    # A user's votes travel as lists and are counted and ranked in one task, unless they are too many for that.
+    is_busy = F.col("user_degree") > BUSY_DEGREE
+    n_cells, n_busy = index.cells.select(F.count("*"), F.count_if(is_busy)).first()
+    n_tasks = tasks_for(lists.sparkSession, n_cells * LIST_LENGTH)
+    listed = _most_voted(voters(index.cells.where(~is_busy)).repartition(n_tasks, "user"), n)
+    if n_busy:
+        listed = listed.union(_most_voted(voters(index.cells.where(is_busy)), n))
+    named = index.with_ids(listed, user_id="user", business_id="peer")
+    return named.select("user_id", "list_rank", "business_id", "score", "n_sources")
+
+
+def _peer_lists(closest: DataFrame) -> DataFrame:
+    """Each business's ``peers``, in four bytes each if their numbers allow it, and their ``weights``."""
+    grouped = closest.groupBy("business").agg(F.expr("collect_list(struct(peer, weight)) AS closest"))
+    lists = materialize(grouped.selectExpr("business", "closest.peer AS peers", "closest.weight AS weights"), "peers")
+    is_narrow = lists.where(f"array_max(peers) >= {2**31}").isEmpty()
+    return lists.withColumn("peers", F.col("peers").cast("array<int>")) if is_narrow else lists
+
+
+def _most_voted(voters: DataFrame, n: int) -> DataFrame:
+    # What a user has rated joins the same aggregation as a veto, which saves an anti-join: it has no weight.
+    named = "concat(coalesce(peers, array()), array(business))"
+    ballots = voters.selectExpr(
+        "user", "stars", f"inline(arrays_zip({named}, coalesce(weights, array()))) AS (peer, weight)"
     )
     scored = ballots.groupBy("user", "peer").agg(
-        F.expr("sum(vote) AS score"), F.expr("count(vote) AS n_sources"), F.expr("count(*) AS n_ballots")
+        F.expr("sum(weight * stars) AS score"), F.expr("count(weight) AS n_sources"), F.expr("count(*) AS n_ballots")
     )
-    unrated = scored.where("n_sources = n_ballots")
-    listed = top_k(unrated, ["user"], [denoised("score").desc(), "peer"], n, "list_rank")
-    named = index.with_ids(listed, user_id="user", business_id="peer")
-    return named.select("user_id", "list_rank", "business_id", "score", "n_sources")
+    return top_k(scored.where("n_sources = n_ballots"), ["user"], [denoised("score").desc(), "peer"], n, "list_rank")
 
 
 def city_top_businesses(

@@ -72,12 +72,13 @@ class SimilarityStore:
         index = RatingIndex.build(with_reviews_applied(ratings, feed))
         reviewed = feed.where(is_valid_review()).select("business_id").distinct()
         focus = index.businesses.join(reviewed, "business_id", "left_semi")
-        fresh = materialize(corated_similarity(index, focus), "fresh-pairs")
+        fresh = materialize(corated_similarity(index, focus), "fresh-pairs", compact=True)
         key = self._pairs.key
-        stored = self._pairs.matching(fresh).toDF(*key, "n_old", "mean_a_old", "mean_b_old", "weight_old")
+        stored = self._pairs.buckets_of(fresh).toDF(*key, "n_old", "mean_a_old", "mean_b_old", "weight_old")
         reweighed = f"n_corated IS DISTINCT FROM n_old OR abs(weight - weight_old) > {TOLERANCE}"
         shifted = f"abs(mean_a - mean_a_old) + abs(mean_b - mean_b_old) > {TOLERANCE}"
-        changed = materialize(fresh.join(stored, key, "left").where(f"{reweighed} OR {shifted}"), "changed-pairs")
+        differing = lookup(fresh, stored, key).where(f"{reweighed} OR {shifted}")
+        changed = materialize(differing, "changed-pairs", compact=True)
         self._pairs.upsert(changed.select(*fresh.columns))
         return changed.where(reweighed).selectExpr(
             *key, "n_old", "weight_old", "n_corated AS n_new", "weight AS weight_new"

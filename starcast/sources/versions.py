@@ -110,12 +110,16 @@ class _BucketedTable(Table, ABC):
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows with a key of ``rows``, which should be cheap to scan. Only their buckets are read."""
+        return lookup(self.buckets_of(rows), rows.select(*self.key).distinct(), self.key, "left_semi")
+
+    def buckets_of(self, rows: DataFrame) -> DataFrame:
+        """A part of the table that holds all of :meth:`matching`, for a caller that joins it to ``rows`` anyway."""
         scans = {version: self._scan(version) for version in self._live()}
         oldest = min(scans)
         if n_buckets := json.loads(self.note(oldest)).get("n_buckets"):
             touched = [bucket for (bucket,) in rows.select(self._bucket(n_buckets)).distinct().collect()]
             scans[oldest] = scans[oldest].where(F.col("_bucket").isin(touched)).drop("_bucket")
-        return lookup(self._combined(scans), rows.select(*self.key).distinct(), self.key, "left_semi")
+        return self._combined(scans)
 
     @abstractmethod
     def _combined(self, scans: dict[Version, DataFrame]) -> DataFrame:

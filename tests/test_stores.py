@@ -193,3 +193,12 @@ def test_the_training_table_ends_the_same_however_files_are_grouped_and_repeated
     for part in ("file_kind IN ('train', 'user', 'tip', 'photo')", "file_kind <> 'user'"):
         table.apply(lines.where(part))
     assert_matches_sql(table.read(), updates.REFRESH_TRAINING_FEATURES_SQL, odd_dir)
+
+
+def test_a_refresh_shuffles_the_stored_and_the_fresh_similarities_once_each(shuffling, tmp_path, written):
+    ratings = frame(shuffling, [(user, business, 3.0) for user in "uv" for business in "ab"], "ratings")
+    feed = frame(shuffling, [("r", "u", "a", 5.0, 0, 0)], "rating_feed")
+    store = SimilarityStore(shuffling, str(tmp_path))
+    store.reset(ratings)
+    assert_same_rows(store.refresh(ratings, feed), [("a", "b", 2, 1.0, 2, 0.8)])
+    assert [plan.count("Exchange") for plan, path in written if "changed-pairs" in path] == [2]

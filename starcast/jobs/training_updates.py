@@ -18,6 +18,7 @@ from starcast.operators.features import (
 )
 from starcast.operators.ordering import latest
 from starcast.operators.ratings import PAIR
+from starcast.operators.skew import fits_broadcast
 from starcast.session import concurrently
 from starcast.sources import json_files
 from starcast.sources.lines import with_delivery
@@ -27,12 +28,18 @@ from starcast.sources.versions import KeyedTable, Table
 _LINE = ["file_name", "line_id"]
 _RATING = [*_LINE, *PAIR, "stars"]
 
+# A hash passes over nulls, so it is also told where they are.
+_DIGEST = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in FEATURES)})"
+
 
 class TrainingTable:
     """Every rating with its current twenty features.
 
     The result does not depend on how files are grouped into deliveries, and applying one again changes
     nothing: the features always follow from those at the start and from all records loaded so far.
+
+    Stored features are never joined. A row is compared by the 64-bit digest of those it has, and
+    keeps that of its ``original`` ones for as long as they differ.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,26 +51,34 @@ class TrainingTable:
     def create(self, ratings: DataFrame, sides: SideInputs) -> None:
         """Store the table as it is before any delivery. Its rows have the empty file name."""
         features = FeatureTables.build(sides)
-        line = {"file_name": F.lit(""), "line_id": F.monotonically_increasing_id(), "features": F.struct(*FEATURES)}
+        line = {"file_name": F.lit(""), "line_id": F.monotonically_increasing_id()}
         rows = features.training_rows(ratings).withColumns(line)
         stores = (partial(table.replace, getattr(features, name)) for name, table in self._at_start.items())
         concurrently(self._spark, *stores)
-        self._rows.replace(rows.selectExpr(*_RATING, "features", "if(false, features, NULL) AS original"))
+        self._rows.replace_unshuffled(rows.selectExpr(*_RATING, *FEATURES, "bigint(NULL) AS original"))
 
     def apply(self, lines: DataFrame) -> None:
-        """Load whole delivered files, and write just the rows that are new or whose features change."""
+        """Load whole delivered files, and store the rows that are new or whose features change.
+
+        A small delivery writes just those. A large one rewrites the table, which costs less than laying
+        so many changes over it at every read.
+        """
         self._delivered.load(lines, "train", *json_files.SCHEMAS)
         rated = self._delivered.records("train").select(*_RATING)
         new = rated.join(self._rows.matching(rated), _LINE, "left_anti")
-        rows = self._current_features().attach(self._rows.read().unionByName(new, allowMissingColumns=True))
-        changed = rows.withColumn("current", F.struct(*FEATURES)).where("NOT current <=> features")
-        versions = ("current AS features", "coalesce(original, features) AS original")
-        self._rows.upsert(changed.selectExpr(*_RATING, *versions))
+        stored = self._rows.read().selectExpr(*_RATING, "original", f"{_DIGEST} AS held")
+        rows = self._current_features().attach(stored.unionByName(new, allowMissingColumns=True))
+        rows = rows.withColumn("current", F.expr(_DIGEST))
+        columns = (*_RATING, *FEATURES, "nullif(coalesce(original, held), current) AS original")
+        if fits_broadcast(lines):
+            self._rows.upsert(rows.where("NOT current <=> held").selectExpr(*columns))
+        else:
+            self._rows.replace_unshuffled(rows.selectExpr(*columns))
 
     def read(self) -> DataFrame:
         """The rows, with a ``change_kind`` that compares them with the table at the start."""
-        kind = "CASE WHEN file_name <> '' THEN 'inserted' WHEN original <> features THEN 'updated' ELSE 'kept' END"
-        return self._rows.read().selectExpr(*PAIR, "stars", "features.*", f"{kind} AS change_kind")
+        kind = "CASE WHEN file_name <> '' THEN 'inserted' WHEN original IS NULL THEN 'kept' ELSE 'updated' END"
+        return self._rows.read().selectExpr(*PAIR, "stars", *FEATURES, f"{kind} AS change_kind")
 
     def _current_features(self) -> FeatureTables:
         users, businesses, tips = (table.read() for table in self._at_start.values())

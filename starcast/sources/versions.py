@@ -159,6 +159,10 @@ class KeyedTable(_BucketedTable):
     An upsert writes only the rows given, and reading lays them over the last whole version.
     """
 
+    def replace_unshuffled(self, rows: DataFrame) -> None:
+        """Write a whole version as its rows lie. That spares their shuffle, but leaves no buckets to skip."""
+        self._write(rows, "whole")
+
     def upsert(self, rows: DataFrame) -> None:
         n_live = len(self._live()) if self.exists() else 0
         self._write(rows, "changes" if n_live else "whole")

@@ -202,3 +202,14 @@ def test_a_refresh_shuffles_the_stored_and_the_fresh_similarities_once_each(shuf
     store.reset(ratings)
     assert_same_rows(store.refresh(ratings, feed), [("a", "b", 2, 1.0, 2, 0.8)])
     assert [plan.count("Exchange") for plan, path in written if "changed-pairs" in path] == [2]
+
+
+def test_large_deliveries_shuffle_no_stored_features_and_may_be_repeated(shuffling, odd_dir, tmp_path, written):
+    ratings, csv_lines, json_lines = read_tables(shuffling, odd_dir, "ratings", "csv_lines", "json_lines")
+    table = TrainingTable(shuffling, str(tmp_path))
+    table.create(ratings, read_side_inputs(shuffling, odd_dir))
+    for _ in range(2):
+        table.apply(csv_lines.union(json_lines))
+    assert not any("REBALANCE" in plan for plan, path in written if "/rows/" in path)
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    assert_matches_sql(table.read(), updates.REFRESH_TRAINING_FEATURES_SQL, odd_dir)

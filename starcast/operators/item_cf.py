@@ -136,13 +136,16 @@ def sampled_cf_predict(
     """
     # Whether audiences are sampled depends on the work for just the requested businesses.
     index, requests, links = _prepare(ratings, pairs, focused_links)
-    asking = lookup(index.cells, requests.warm.select("user").distinct(), "user", "left_semi")
+    # A short history is kept whole whatever is drawn, so only the long ones need their ids.
+    is_long = F.col("user_degree") > history_size
+    askers = requests.warm.where(is_long).select("user").distinct()
+    asking = lookup(index.cells.where(is_long), askers, "user", "left_semi")
     drawn = index.with_ids(asking, user_id="user", business_id="business").where(
         hashed_draw("user_id", "business_id") * F.col("user_degree") < history_size
     )
+    drawn = materialize(drawn.select(*index.cells.columns), "drawn-cells", compact=True)
     thinned_degree = F.least("user_degree", F.lit(history_size))
-    drawn = drawn.select(*index.cells.columns).withColumn("user_degree", thinned_degree)
-    thinned = replace(index, cells=materialize(drawn, "drawn-cells", compact=True))
+    thinned = replace(index, cells=index.cells.where(~is_long).union(drawn).withColumn("user_degree", thinned_degree))
     requests = replace(requests, warm=requests.warm.withColumn("user_degree", thinned_degree))
 
     compared = whole_histories(requests.warm, history_of(thinned.cells)).selectExpr("business AS a", "neighbor AS b")

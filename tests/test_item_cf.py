@@ -239,3 +239,13 @@ def test_samples_do_not_depend_on_partitioning_and_spare_small_cases(spark, shuf
     compared = first.join(exact.withColumnRenamed("cf_prediction", "exact"), ["user_id", "business_id"])
     moved = {row[:2] for row in rows_of(compared.where("abs(cf_prediction - exact) > 1e-9"))}
     assert moved and ("quiet", "z") not in moved
+
+
+def test_only_long_histories_are_named_and_drawn_from(spark, written):
+    rated = [(user, f"b{place}", 1.0 + place % 5) for user, n in (("long", 40), ("short", 8)) for place in range(n)]
+    ratings, pairs = frame(spark, rated, "ratings"), frame(spark, [("long", "b1"), ("short", "b20")], PAIRS)
+    estimated = sampled_cf_predict(ratings, pairs, history_size=8)
+    (drawn,) = (path for _, path in written if "drawn-cells" in path)
+    assert spark.read.parquet(drawn).select("user").distinct().count() == 1
+    exact = item_cf_predict(ratings, pairs)
+    assert_same_rows(*(rows.where("user_id = 'short'").select("cf_prediction") for rows in (estimated, exact)))

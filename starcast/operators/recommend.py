@@ -12,7 +12,7 @@ from starcast.operators.ordering import top_k
 from starcast.operators.partner_lists import BUSY_DEGREE
 from starcast.operators.ratings import PAIR, overall_mean, valid_ratings
 from starcast.operators.similarity import closest_peers
-from starcast.operators.skew import lookup, spread, tasks_for
+from starcast.operators.skew import join_grouped, lookup, spread, tasks_for
 from starcast.sources.scratch import materialize
 
 LIST_LENGTH = 10
@@ -40,7 +40,8 @@ def top_n_recommendations(
     listed = _most_voted(voters(index.cells.where(~is_busy)).repartition(n_tasks, "user"), n)
     if n_busy:
         listed = listed.union(_most_voted(voters(index.cells.where(is_busy)), n))
-    named = index.with_ids(listed, user_id="user", business_id="peer")
+    # The user comes last, which leaves each list in one piece: whatever stores or shuffles it compresses better.
+    named = index.with_ids(listed, business_id="peer", user_id="user")
     return named.select("user_id", "list_rank", "business_id", "score", "n_sources")
 
 
@@ -86,11 +87,15 @@ def city_top_businesses(
 
 def hit_rate(lists: DataFrame, ratings: DataFrame, feed: DataFrame, cutoffs: tuple[int, ...] = (1, 5, 10)) -> DataFrame:
     """How many of the businesses that users went on to like were in the top of their lists."""
-    lists = materialize(lists.select(*PAIR, "list_rank"), "lists")
+    lists = materialize(lists.select(*PAIR, "list_rank"), "lists", compact=True)
     liked = feed.where(is_valid_review() & (F.col("stars") >= LIKED_STARS)).select(*PAIR).distinct()
     newly_liked = liked.join(valid_ratings(ratings).select(*PAIR).distinct(), list(PAIR), "left_anti")
     hits = (F.expr(f"count_if(list_rank <= {cutoff}) AS hits_{cutoff}") for cutoff in cutoffs)
-    users = newly_liked.join(lists, list(PAIR), "left").groupBy("user_id").agg(F.count("*").alias("n_liked"), *hits)
+    entries = F.expr("collect_list(struct(business_id, list_rank)) AS entries")
+    ranked = join_grouped(newly_liked, lists, ["user_id"], entries, "left", like=feed).selectExpr(
+        "user_id", "explode_outer(filter(entries, entry -> entry.business_id = business_id).list_rank) AS list_rank"
+    )
+    users = ranked.groupBy("user_id").agg(F.count("*").alias("n_liked"), *hits)
     businesses = lists.groupBy("business_id").agg(F.min("list_rank").alias("best_rank"))
 
     measures = {

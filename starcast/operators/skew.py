@@ -118,12 +118,19 @@ def in_ranges(rows: DataFrame, key: str, split_by: str) -> DataFrame:
     return rows.withColumn("piece", piece).repartitionByRange(key, "piece")
 
 
-def join_grouped(rows: DataFrame, members: DataFrame, on: Sequence[str], aggregate: Column) -> DataFrame:
-    """An inner join to the ``aggregate`` of each key's bounded few ``members``, with one shuffle of either side."""
-    salt, n_tasks = _Salt(rows.select(*on)), shuffle_partitions(rows.sparkSession)
+def join_grouped(
+    rows: DataFrame,
+    members: DataFrame,
+    on: Sequence[str],
+    aggregate: Column,
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup` of the ``aggregate`` of each key's bounded few ``members``, with one shuffle of either side."""
+    salt, n_tasks = _Salt((rows if like is None else like).select(*on)), shuffle_partitions(rows.sparkSession)
     keys = [*on, "_salt"] if salt.splits_any else list(on)
     groups = salt.replicate(members).repartition(n_tasks, *keys).groupBy(*keys).agg(aggregate)
-    return salt.scatter(rows).repartition(n_tasks, *keys).join(groups.hint("merge"), keys).drop("_salt")
+    return salt.scatter(rows).repartition(n_tasks, *keys).join(groups.hint("merge"), keys, how).drop("_salt")
 
 
 def _spread_for(rows: DataFrame, small: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:

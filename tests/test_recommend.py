@@ -1,5 +1,7 @@
 from starcast.operators import recommend
+from starcast.operators.index import RatingIndex
 from tests.compare import assert_same_rows, frame
+from tests.test_item_cf import ratings_of, with_hubs
 from tests.test_skew import plan_of
 
 
@@ -11,3 +13,14 @@ def test_hits_are_found_in_lists_that_travel_whole(shuffling):
     report = recommend.hit_rate(lists, frame(shuffling, [("u", "known", 2.0)], "ratings"), feed, cutoffs=(1, 2))
     assert "collect_list" in plan_of(report)
     assert_same_rows(report, [(1, 2, 0, 0.0, 0.0, 2), (2, 2, 1, 0.5, 0.25, 3)])
+
+
+def test_votes_are_counted_where_their_lists_arrive_unless_the_user_is_busy(spark, written, monkeypatch):
+    index, profiles = RatingIndex.build(ratings_of(spark, with_hubs(4))), frame(spark, [], "business_profiles")
+    monkeypatch.setattr("starcast.operators.index.fits_broadcast", lambda table: False)
+    lists = recommend.top_n_recommendations(index, profiles)
+    above, votes, _ = written[-1][0].partition("Generate inline")
+    assert votes and "Exchange" not in above and not lists.isEmpty()
+
+    monkeypatch.setattr(recommend, "BUSY_DEGREE", 4)
+    assert_same_rows(recommend.top_n_recommendations(index, profiles), lists)

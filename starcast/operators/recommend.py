@@ -25,13 +25,24 @@ def top_n_recommendations(
 
     Every rated business votes for its ten :func:`closest_peers` with its weight times the user's stars.
     """
+    listed = recommended_nodes(index, business_profiles, n, peers).drop("user_degree")
+    # The user comes last, which leaves each list in one piece: whatever stores or shuffles it compresses better.
+    named = index.with_ids(listed, business_id="peer", user_id="user")
+    return named.select("user_id", "list_rank", "business_id", "score", "n_sources")
+
+
+def recommended_nodes(
+    index: RatingIndex, business_profiles: DataFrame, n: int = LIST_LENGTH, peers: DataFrame | None = None
+) -> DataFrame:
+    """:func:`top_n_recommendations` with the nodes ``user`` and ``peer`` for ids, and the ``user_degree``."""
     closed_ids = last_profiles(business_profiles, "business_id").where("is_open = 0").select("business_id")
     closed = index.businesses.join(closed_ids, "business_id", "left_semi").selectExpr("business AS peer")
     closest = materialize(closest_peers(index, peers=peers).select("business", "peer", "weight"), "peers")
     lists = _peer_lists(lookup(closest, closed, "peer", "left_anti"))
 
     def voters(cells: DataFrame) -> DataFrame:
-        return lookup(spread(cells.select("user", "business", "stars")), lists, "business", like=index.cells)
+        rated = cells.select("user", "user_degree", "business", "stars")
+        return lookup(spread(rated), lists, "business", like=index.cells)
 
     # A user's votes travel as lists and are counted and ranked in one task, unless they are too many for that.
     is_busy = F.col("user_degree") > BUSY_DEGREE
@@ -40,9 +51,7 @@ def top_n_recommendations(
     listed = _most_voted(voters(index.cells.where(~is_busy)).repartition(n_tasks, "user"), n)
     if n_busy:
         listed = listed.union(_most_voted(voters(index.cells.where(is_busy)), n))
-    # The user comes last, which leaves each list in one piece: whatever stores or shuffles it compresses better.
-    named = index.with_ids(listed, business_id="peer", user_id="user")
-    return named.select("user_id", "list_rank", "business_id", "score", "n_sources")
+    return listed
 
 
 def _peer_lists(closest: DataFrame) -> DataFrame:
@@ -57,10 +66,13 @@ def _most_voted(voters: DataFrame, n: int) -> DataFrame:
     # What a user has rated joins the same aggregation as a veto, which saves an anti-join: it has no weight.
     named = "concat(coalesce(peers, array()), array(business))"
     ballots = voters.selectExpr(
-        "user", "stars", f"inline(arrays_zip({named}, coalesce(weights, array()))) AS (peer, weight)"
+        "user", "user_degree", "stars", f"inline(arrays_zip({named}, coalesce(weights, array()))) AS (peer, weight)"
     )
     scored = ballots.groupBy("user", "peer").agg(
-        F.expr("sum(weight * stars) AS score"), F.expr("count(weight) AS n_sources"), F.expr("count(*) AS n_ballots")
+        F.expr("sum(weight * stars) AS score"),
+        F.expr("count(weight) AS n_sources"),
+        F.expr("count(*) AS n_ballots"),
+        F.expr("max(user_degree) AS user_degree"),
     )
     return top_k(scored.where("n_sources = n_ballots"), ["user"], [denoised("score").desc(), "peer"], n, "list_rank")
 

@@ -8,7 +8,7 @@ from starcast.operators.index import RatingIndex
 from starcast.operators.item_cf import item_cf_predict
 from starcast.operators.ratings import PAIR, latest_reviews, rating_matrix, valid_ratings
 from starcast.operators.similarity import corated_similarity
-from starcast.operators.skew import lookup
+from starcast.operators.skew import fits_broadcast, lookup, sift
 from starcast.sources.scratch import materialize
 from starcast.sources.versions import KeyedTable
 
@@ -16,8 +16,13 @@ from starcast.sources.versions import KeyedTable
 def with_reviews_applied(ratings: DataFrame, feed: DataFrame) -> DataFrame:
     """The valid ratings, with each reviewed pair's rows replaced by its latest review."""
     reviews = materialize(latest_reviews(feed).select(*PAIR, "stars"), "latest-reviews")
-    unreviewed = lookup(valid_ratings(ratings), reviews.select(*PAIR), PAIR, "left_anti")
-    return materialize(unreviewed, "unreviewed", compact=True).unionByName(reviews)
+    doubtful, settled, reviewed = valid_ratings(ratings), reviews, reviews.select(*PAIR)
+    if not fits_broadcast(doubtful):
+        # Most ratings have no review, and need be neither shuffled nor stored to find that out.
+        doubtful, untouched = sift(doubtful, reviewed, PAIR)
+        settled = untouched.unionByName(reviews)
+    unreviewed = lookup(doubtful, reviewed, PAIR, "left_anti")
+    return materialize(unreviewed, "unreviewed", compact=True).unionByName(settled)
 
 
 class MatrixStore:
@@ -105,7 +110,8 @@ class PredictionStore:
         """
         stored = self.read().withColumnRenamed("cf_prediction", "old_prediction")
         rescored = item_cf_predict(with_reviews_applied(ratings, feed), stored)
-        moved = materialize(rescored.where(f"abs(cf_prediction - old_prediction) > {TOLERANCE}"), "moved")
+        differing = rescored.where(f"abs(cf_prediction - old_prediction) > {TOLERANCE}")
+        moved = materialize(differing.select(*stored.columns, "cf_prediction"), "moved", compact=True)
         self._predictions.upsert(moved.select("row_id", *PAIR, "cf_prediction"))
         return moved.select(*stored.columns, F.col("cf_prediction").alias("new_prediction"))
 

@@ -25,6 +25,8 @@ _MIN_PIECES = 256
 _MIN_HOT_ROWS = 256
 _N_SKETCHES = 128
 _MAX_SKETCH_ITEMS = 1_000_000
+_KEYS_PER_FILTER_WORD = 8
+_MAX_FILTER_WORDS = 1 << 21
 _MAX_REMEMBERED = 256
 _remembered: dict[tuple[int, int], str] = {}
 
@@ -73,6 +75,22 @@ def lookup(
     return salt.scatter(rows).join(salt.replicate(table), [*keys, "_salt"], how).drop("_salt")
 
 
+def sift(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``table``, and the others, whose key certainly is not. No row is shuffled.
+
+    Each key sets three bits in one word of a Bloom filter, which is broadcast and never has more than 16 MB
+    of bits. The fuller it gets, the more rows without a match land in the first part.
+    """
+    n_words = min(table.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    digest = f"xxhash64({', '.join(on)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    marks = (f"pmod(shiftright({digest}, 18), {n_words}) AS _word", f"{bits} AS _bits")
+    words = materialize(table.selectExpr(*marks).groupBy("_word").agg(F.bit_or("_bits").alias("_set")), "key-filter")
+    marked = rows.selectExpr("*", *marks).join(F.broadcast(words), "_word", "left")
+    may_match = F.expr("(coalesce(_set, 0L) & _bits) = _bits")
+    return marked.where(may_match).select(*rows.columns), marked.where(~may_match).select(*rows.columns)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join in which a key may have very many rows on both sides.
 

@@ -15,7 +15,7 @@ from starcast.functions.profiles import (
 )
 from starcast.operators.ordering import latest
 from starcast.operators.ratings import PAIR, valid_ratings
-from starcast.operators.skew import lookup, spread
+from starcast.operators.skew import TILE_ROWS, fits_broadcast, join_grouped, lookup, spread
 from starcast.session import concurrently
 from starcast.sources.scratch import materialize
 
@@ -121,11 +121,35 @@ class FeatureTables:
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add the twenty features to every row of ``pairs``, neither dropping nor repeating any."""
-        joined = spread(pairs)
-        for table, key in ((self.tips, PAIR), (self.users, "user_id"), (self.businesses, "business_id")):
-            joined = lookup(joined, table, key, like=pairs)
+        if any(fits_broadcast(table) for table in (pairs, self.users, self.tips)):
+            by_user = lookup(lookup(spread(pairs), self.tips, PAIR, like=pairs), self.users, "user_id", like=pairs)
+        else:
+            by_user = self._with_users_and_tips(pairs)
+        joined = lookup(by_user, self.businesses, "business_id", like=pairs)
         return joined.selectExpr(*pairs.columns, *(f"double({name}) AS {name}" for name in FEATURES))
 
     def training_rows(self, ratings: DataFrame) -> DataFrame:
         """Every valid rating, repeats included, with its features."""
         return self.attach(valid_ratings(ratings))
+
+    def _with_users_and_tips(self, pairs: DataFrame) -> DataFrame:
+        """Tips travel with their user, so one shuffle of the pairs finds both.
+
+        Only the tips of users who have too many for one row are looked up by pair.
+        """
+        tips = self.tips.withColumn("tipper", F.xxhash64("user_id"))
+        busy = materialize(tips.groupBy("tipper").count().where(F.col("count") > TILE_ROWS), "busy-tippers")
+        if busy.isEmpty():
+            few, rows = self.tips, pairs.selectExpr("*", "bigint(NULL) AS tip_likes")
+        else:
+            few, many = (lookup(tips, busy, "tipper", how).drop("tipper") for how in ("left_anti", "left_semi"))
+            rows = lookup(pairs, materialize(many, "busy-tips"), PAIR)
+        figures = ", ".join(f"max({name}) AS {name}" for name in USER_FEATURES)
+        likes = "map_from_entries(collect_list(struct(business_id, tip_likes)) FILTER (WHERE business_id IS NOT NULL))"
+        record = F.expr(f"struct({figures}, {likes} AS likes) AS _user")
+        members = self.users.unionByName(few, allowMissingColumns=True)
+        return join_grouped(rows, members, ["user_id"], record, "left", like=pairs).selectExpr(
+            *pairs.columns,
+            *(f"_user.{name} AS {name}" for name in USER_FEATURES),
+            "coalesce(tip_likes, try_element_at(_user.likes, business_id)) AS tip_likes",
+        )

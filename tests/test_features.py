@@ -1,5 +1,7 @@
+import pytest
+
 from starcast.operators.feature_stats import correlations
-from starcast.operators.features import FEATURES, FeatureTables, SideInputs, business_features
+from starcast.operators.features import FEATURES, USER_FEATURES, FeatureTables, SideInputs, business_features
 from tests.compare import assert_same_rows, frame
 
 KEYS = ("HasTV", "NoiseLevel", "RestaurantsGoodForGroups", "RestaurantsPriceRange2", "WiFi")
@@ -45,3 +47,28 @@ def test_a_constant_has_no_correlation_however_its_rows_are_partitioned(spark):
     rows = spark.range(0, 1000, numPartitions=23).selectExpr("0.1D AS a", "0.7D AS b", "id / 3 AS c", "1 - id / 7 AS d")
     constants = [(*pair, 1000, None) for pair in ("ab", "ac", "ad", "bc", "bd")]
     assert_same_rows(correlations(rows, rows.columns), [*constants, ("c", "d", 1000, -1.0)])
+
+
+@pytest.mark.parametrize(("max_tips", "n_joins"), [(1000, 2), (1, 4)])
+def test_tips_are_found_with_their_user_unless_they_are_too_many(shuffling, monkeypatch, max_tips, n_joins):
+    def table(key, rows, names):
+        return frame(shuffling, rows, ", ".join([f"{key} STRING", *(f"{name} DOUBLE" for name in names)]))
+
+    monkeypatch.setattr("starcast.operators.features.TILE_ROWS", max_tips)
+    users = {"u": (float("nan"), None, 1.0, 2.0, 3.0, 4.0, 5.0), "silent": (6.0,) * 7}
+    likes = {("u", "b"): 5, ("u", "c"): 0, ("no profile", "b"): 2}
+    ids = "user_id STRING, business_id STRING"
+    tables = FeatureTables(
+        table("user_id", [(user, *figures) for user, figures in users.items()], USER_FEATURES),
+        table("business_id", [("b", *[7.0] * 12)], FEATURES[7:-1]),
+        frame(shuffling, [(*pair, n) for pair, n in likes.items()], f"{ids}, tip_likes BIGINT"),
+    )
+    pairs = [(user, business) for user in (*users, "no profile", "new", None) for business in ("b", "c", None)]
+    pairs += [("u", "b")] * 300
+    featured = tables.attach(frame(shuffling, pairs, ids))
+    expected = [
+        (*pair, *users.get(pair[0], [None] * 7), *[7.0 if pair[1] == "b" else None] * 12, likes.get(pair))
+        for pair in pairs
+    ]
+    assert_same_rows(featured.withColumn("tip_likes", featured.tip_likes.cast("long")), expected)
+    assert featured._jdf.queryExecution().executedPlan().toString().count("Join") == n_joins

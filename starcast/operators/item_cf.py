@@ -166,12 +166,20 @@ def needed_similarity(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     neighbors = index.businesses.selectExpr(
         "business AS neighbor", "business_id AS neighbor_id", "business_mean AS neighbor_mean"
     )
-    described = lookup(needed, index.businesses, "business", like=index.cells)
+    # Beside the id, a pair takes only one number to its neighbour: its weight, or the mean that will decide it.
+    by_means = F.expr("business <> neighbor AND corated_weight IS NULL")
+    described = lookup(needed, index.businesses, "business", like=index.cells).select(
+        "neighbor",
+        _n_corated(),
+        by_means.alias("by_means"),
+        _weight(by_means=F.col("business_mean")).alias("figure"),
+        "business_id",
+    )
     return lookup(described, neighbors, "neighbor", like=history).select(
         F.least("business_id", "neighbor_id").alias("business_a"),
         F.greatest("business_id", "neighbor_id").alias("business_b"),
-        _n_corated(),
-        _weight().alias("weight"),
+        "n_corated",
+        F.when(F.col("by_means"), _mean_weight("figure")).otherwise(F.col("figure")).alias("weight"),
     )
 
 
@@ -209,7 +217,7 @@ def _nearest_by_lookup(requests: DataFrame, cells: DataFrame, corated: DataFrame
 
 def _nearest(candidates: DataFrame, k: int) -> DataFrame:
     weighed = candidates.select(
-        *NODE_PAIR, "business_mean", "neighbor", "neighbor_mean", "stars", _weight().alias("weight")
+        *NODE_PAIR, "business_mean", "neighbor", "neighbor_mean", "stars", _weight(_mean_weight()).alias("weight")
     )
     return top_k(weighed, NODE_PAIR, [denoised("weight").desc(), "neighbor"], k, "neighbor_rank")
 
@@ -221,10 +229,14 @@ def _with_common_raters(links: DataFrame, compared: DataFrame) -> DataFrame:
     )
 
 
-def _weight() -> Column:
+def _mean_weight(own_mean: str = "business_mean") -> Column:
+    return gap_weight(F.expr(f"{own_mean} - neighbor_mean"))
+
+
+def _weight(by_means: Column) -> Column:
     # A business agrees fully with itself, unless it has enough raters for a correlation and is constant.
     own_weight = F.expr("if(business_degree < 3 OR business_varies, 1D, 0D)")
-    other_weight = F.coalesce("corated_weight", gap_weight(F.expr("business_mean - neighbor_mean")))
+    other_weight = F.coalesce("corated_weight", by_means)
     return F.when(F.expr("business = neighbor"), own_weight).otherwise(other_weight)
 
 

@@ -11,8 +11,9 @@ from starcast.functions.draws import hashed_draw
 from starcast.functions.errors import ERROR_BUCKETS, bucket_counts, error_of, rmse
 from starcast.functions.stars import clip_to_scale, denoised, on_scale
 from starcast.operators.ordering import top_k
+from starcast.operators.partner_lists import BUSY_DEGREE
 from starcast.operators.ratings import PAIR
-from starcast.operators.skew import spread
+from starcast.operators.skew import lookup, spread
 from starcast.sources.scratch import materialize
 
 
@@ -73,17 +74,44 @@ def ranking_quality(scored: DataFrame, prediction: str, depth: int = 10) -> Data
     """Per user with two or more held-out businesses: how well predictions order them (DCG and NDCG)."""
     pairs = labelled(scored).dropna(subset=PAIR).groupBy(*PAIR)
     held = materialize(pairs.agg(F.max("stars").alias("stars"), F.max(prediction).alias("predicted")), "held-out")
+    marked = held.withColumn("digest", F.hash("user_id"))
+    busy = materialize(marked.groupBy("digest").count().where(F.col("count") > BUSY_DEGREE), "busy-users")
+    if busy.isEmpty():
+        gains = _gains_in_one_task(held, depth)
+    else:
+        few, many = (lookup(marked, busy, "digest", how) for how in ("left_anti", "left_semi"))
+        gains = _gains_in_one_task(few, depth).unionByName(_gains_across_tasks(many, depth))
+    return gains.where("n_businesses >= 2").selectExpr(
+        "user_id", "n_businesses", "top_stars", "dcg", "least(dcg / ideal_dcg, 1D) AS ndcg"
+    )
+
+
+def _as_predicted() -> list[Column | str]:
+    return [denoised("predicted").desc(), "business_id"]
+
+
+def _gains_in_one_task(held: DataFrame, depth: int) -> DataFrame:
+    """Both rankings and the count from a single shuffle of all of a user's rows."""
+    user = Window.partitionBy("user_id")
+    orders = {"place": user.orderBy(*_as_predicted()), "ideal_place": user.orderBy(F.desc("stars"))}
+    placed = held.withColumns({name: F.row_number().over(order) for name, order in orders.items()})
+    return placed.groupBy("user_id").agg(
+        F.count("*").alias("n_businesses"),
+        F.min_by("stars", "place").alias("top_stars"),
+        F.expr(f"sum(stars / log2(place + 1)) FILTER (WHERE place <= {depth}) AS dcg"),
+        F.expr(f"sum(stars / log2(ideal_place + 1)) FILTER (WHERE ideal_place <= {depth}) AS ideal_dcg"),
+    )
+
+
+def _gains_across_tasks(held: DataFrame, depth: int) -> DataFrame:
+    """The same from three shuffles, to which a task sends at most ``depth`` rows of a user."""
     gain = F.expr("sum(stars / log2(place + 1))")
-    as_predicted = top_k(held, ["user_id"], [denoised("predicted").desc(), "business_id"], depth, "place")
+    as_predicted = top_k(held, ["user_id"], _as_predicted(), depth, "place")
     as_rated = top_k(held, ["user_id"], [F.desc("stars")], depth, "place")
-    sizes = held.groupBy("user_id").agg(F.count("*").alias("n_businesses")).where("n_businesses >= 2")
+    sizes = held.groupBy("user_id").agg(F.count("*").alias("n_businesses"))
     actual = as_predicted.groupBy("user_id").agg(F.min_by("stars", "place").alias("top_stars"), gain.alias("dcg"))
     ideal = as_rated.groupBy("user_id").agg(gain.alias("ideal_dcg"))
-    return (
-        sizes.join(actual, "user_id")
-        .join(ideal, "user_id")
-        .selectExpr("user_id", "n_businesses", "top_stars", "dcg", "least(dcg / ideal_dcg, 1D) AS ndcg")
-    )
+    return sizes.join(actual, "user_id").join(ideal, "user_id")
 
 
 def rmse_interval(scored: DataFrame, prediction: str, n_resamples: int = 1000, level: float = 0.95) -> DataFrame:

@@ -1,7 +1,9 @@
 """Steps that shuffle or store a row per request or per pair carry no more than their result needs."""
 
+import math
 import re
 
+from starcast.operators import evaluation
 from starcast.operators.item_cf import needed_similarity
 from tests.compare import assert_same_rows, frame
 from tests.test_item_cf import EXAMPLE, PAIRS, ratings_of
@@ -13,3 +15,16 @@ def test_a_pair_takes_one_figure_to_its_neighbor(spark):
     carried = re.search(r"Join \[neighbor#.*\n(.*)", plan_of(found))[1]
     assert "AS figure" in carried and not re.search(r", business_(mean|degree|varies)#\w+[],]", carried)
     assert_same_rows(found, [("A", "A", 4, 1.0), ("A", "G", 1, 0.55), ("D", "D", 5, 0.0), ("A", "C", 3, -1.0)])
+
+
+def test_a_user_is_ranked_both_ways_in_one_shuffle_unless_busy(spark, monkeypatch):
+    rows = [("u", "a", 1.0, 4.0), ("u", "b", 5.0, 4.0), ("u", "c", 3.0, 2.0), ("single", "a", 3.0, 3.0)]
+    rows += [("v", "a", 2.0, 1.0), ("v", "b", 4.0, 2.0), ("v", "b", 1.0, 2.0), (None, "a", 3.0, 3.0)]
+    scored, second = frame(spark, rows, f"{PAIRS}, stars DOUBLE, guess DOUBLE"), 1 / math.log2(3)
+    expected = [("u", 3, 1.0, 1 + 5 * second, (1 + 5 * second) / (5 + 3 * second)), ("v", 2, 4.0, 4 + 2 * second, 1.0)]
+    quality = evaluation.ranking_quality(scored, "guess", depth=2)
+    assert plan_of(quality).count("Exchange") == 1
+    assert_same_rows(quality, expected)
+
+    monkeypatch.setattr(evaluation, "BUSY_DEGREE", 2)
+    assert_same_rows(evaluation.ranking_quality(scored, "guess", depth=2), expected)

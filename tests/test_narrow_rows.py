@@ -3,8 +3,12 @@
 import math
 import re
 
+import pytest
+
 from starcast.operators import evaluation
 from starcast.operators.item_cf import needed_similarity
+from starcast.operators.ratings import PAIR
+from starcast.plans import accuracy
 from tests.compare import assert_same_rows, frame
 from tests.test_item_cf import EXAMPLE, PAIRS, ratings_of
 from tests.test_skew import plan_of
@@ -28,3 +32,15 @@ def test_a_user_is_ranked_both_ways_in_one_shuffle_unless_busy(spark, monkeypatc
 
     monkeypatch.setattr(evaluation, "BUSY_DEGREE", 2)
     assert_same_rows(evaluation.ranking_quality(scored, "guess", depth=2), expected)
+
+
+@pytest.mark.parametrize(
+    ("report", "needed"),
+    [
+        (accuracy.neighbor_formula_comparison, set()),
+    ],
+)
+def test_a_report_stores_only_the_ids_that_it_needs(spark, odd_dir, written, report, needed):
+    report(spark, odd_dir)
+    (routed,) = (path for _, path in written if "/routed-" in path)
+    assert set(spark.read.parquet(routed).columns).intersection(PAIR) == needed

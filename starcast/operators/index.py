@@ -81,9 +81,10 @@ class RatingIndex:
         """Add, under each keyword, the id of the node in the column that it names."""
         ids = self.nodes.select("node", "id")
         # Without a broadcast the rows are also read to find their hot nodes, so they are computed once.
-        named = stored = rows if fits_broadcast(ids) else materialize(rows, "numbered")
+        named = stored = rows if fits_broadcast(ids) else materialize(rows, "numbered", compact=True)
         for name, number in columns.items():
-            named = lookup(named, ids.toDF(number, name), number, like=stored)
+            needed = ids if stored is rows else _within_span(ids, stored, number)
+            named = lookup(named, needed.toDF(number, name), number, like=stored)
         return named
 
 
@@ -137,6 +138,12 @@ def _of_kind(nodes: DataFrame, kind: str) -> DataFrame:
     return nodes.where(f"kind = '{kind}'").selectExpr(f"node AS {kind}", *figures)
 
 
+def _within_span(nodes: DataFrame, rows: DataFrame, number: str) -> DataFrame:
+    """Each kind has its own range of numbers, so a column of one kind leaves all nodes of the other out."""
+    lowest, highest = rows.select(F.min(number), F.max(number)).first()
+    return nodes.where(F.col("node").between(F.lit(lowest), F.lit(highest)))
+
+
 def _with_nodes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     with_business = lookup(pairs, _of_kind(nodes, "business"), "business_id")
     return lookup(with_business, _of_kind(nodes, "user"), "user_id", like=pairs)

@@ -4,6 +4,7 @@ import pytest
 
 from starcast.functions.packing import Packing
 from starcast.operators.index import RatingIndex
+from starcast.operators.skew import lookup
 from tests.compare import assert_same_rows, frame, rows_of
 
 
@@ -34,3 +35,18 @@ def test_the_narrowest_packing_loses_nothing(spark, node, stars, kind):
     packed = rows.selectExpr(f"{packing.entry('node')} AS entry")
     assert packing.kind == kind
     assert_same_rows(packed.selectExpr(packing.node("entry"), packing.stars("entry")), rows, tolerance=0)
+
+
+def test_only_ids_of_the_kind_that_is_named_are_shuffled(shuffling, monkeypatch):
+    offered = []
+
+    def count_and_look_up(rows, table, *keys, **options):
+        offered.append(table.count())
+        return lookup(rows, table, *keys, **options)
+
+    monkeypatch.setattr("starcast.operators.index.lookup", count_and_look_up)
+    nodes = frame(shuffling, enumerate("abuvw"), "node BIGINT, id STRING")
+    cells = frame(shuffling, [(2, 0, None), (4, 1, None), (None, 1, None)], "user BIGINT, business BIGINT, peer BIGINT")
+    named = RatingIndex(nodes, cells).with_ids(cells, user_id="user", business_id="business", peer_id="peer")
+    assert_same_rows(named.drop(*cells.columns), [("u", "a", None), ("w", "b", None), (None, "b", None)])
+    assert offered == [3, 2, 0]

@@ -40,6 +40,7 @@ def test_a_user_is_ranked_both_ways_in_one_shuffle_unless_busy(spark, monkeypatc
         (accuracy.neighbor_formula_comparison, set()),
         (accuracy.neighbor_count_sweep, set()),
         (accuracy.cf_rmse_interval, {"user_id"}),
+        (accuracy.cf_error_by_segment, set()),
     ],
 )
 def test_a_report_stores_only_the_ids_that_it_needs(spark, odd_dir, written, report, needed):

@@ -22,6 +22,9 @@ _TIE_DISTANCE = 1e-8
 # A request that would reach further than this on each side takes the whole history, in tiles.
 _MAX_REACH = 100_000
 
+# The codes of the means are broadcast. With more different means than this, each travels as it is.
+_MAX_CODED_MEANS = 1 << 19
+
 
 def history_of(cells: DataFrame) -> DataFrame:
     return cells.selectExpr("user", "business AS neighbor", "stars", "business_mean AS neighbor_mean")
@@ -40,26 +43,43 @@ def histories_at_targets(requests: DataFrame, cells: DataFrame, corated: DataFra
     """
     packing = Packing(cells.selectExpr(Packing.narrowest("business")).first()[0])
     n_pages = f"int(ceil(user_degree / {TILE_ROWS}))"
-    paged = cells.selectExpr(
-        f"pmod(hash(business), {n_pages}) AS page", "user", f"{packing.entry('business')} AS entry", "business_mean"
+    codes = _mean_codes(cells)
+    coded = cells.withColumnRenamed("business_mean", "mean") if codes is None else cells.join(codes, "business_mean")
+    paged = coded.selectExpr(
+        f"pmod(hash(business), {n_pages}) AS page", "user", f"{packing.entry('business')} AS entry", "mean"
     )
     facing = requests.selectExpr("*", f"explode(sequence(0, {n_pages} - 1)) AS page")
-    rated = F.expr("collect_list(struct(entry, business_mean)) AS rated")
+    rated = F.expr("collect_list(struct(entry, mean)) AS rated")
     asking = join_grouped(facing, paged, ["user", "page"], rated).selectExpr(
-        *requests.columns, "rated.entry AS entries", "rated.business_mean AS means"
+        *requests.columns, "rated.entry AS entries", "rated.mean AS means"
     )
     weights = corated.selectExpr("business", "corated_weight", "neighbor AS partner")
     placed = weights.unionByName(asking, allowMissingColumns=True).repartition(n_tasks, "business")
-    rows = placed.selectExpr("*", "inline_outer(arrays_zip(entries, means)) AS (entry, neighbor_mean)").selectExpr(
+    rows = placed.selectExpr("*", "inline_outer(arrays_zip(entries, means)) AS (entry, mean)").selectExpr(
         *requests.columns,
         f"coalesce({packing.node('entry')}, partner) AS neighbor",
         f"{packing.stars('entry')} AS stars",
-        "neighbor_mean",
+        "mean",
         "corated_weight",
     )
     # A join would shuffle again by both keys; a window is content with the first.
     weight = F.max("corated_weight").over(Window.partitionBy("business", "neighbor"))
-    return rows.withColumn("corated_weight", weight).where("user IS NOT NULL")
+    weighed = rows.withColumn("corated_weight", weight).where("user IS NOT NULL")
+    if codes is None:
+        return weighed.withColumnRenamed("mean", "neighbor_mean")
+    return weighed.join(codes.toDF("neighbor_mean", "mean"), "mean", "left").drop("mean")
+
+
+def _mean_codes(cells: DataFrame) -> DataFrame | None:
+    """Each different ``business_mean`` with a code of two or four bytes, ``mean``; None if there are too many.
+
+    A mean is a fraction of small numbers, so there are far fewer different ones than businesses.
+    """
+    means = materialize(cells.select("business_mean").distinct(), "means")
+    if (n_means := means.count()) > _MAX_CODED_MEANS:
+        return None
+    code = (F.monotonically_increasing_id() - 2**15).cast("smallint" if n_means <= 2**16 else "int")
+    return F.broadcast(materialize(means.coalesce(1).withColumn("mean", code), "mean-codes"))
 
 
 def contenders(

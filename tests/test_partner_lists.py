@@ -71,3 +71,22 @@ def test_listed_pairs_come_once_and_lower_first_whichever_is_busy(shuffling, ind
 def test_a_business_with_few_raters_is_busy_if_very_many_ask_for_it(shuffling, index, raters):
     asked = shuffling.range(partner_lists.BUSY_DEGREE).selectExpr(f"{min(raters)}L AS business")
     assert partner_lists.PartnerLists.of(focused_links(index.cells, "business", asked)).n_busy == 1
+
+
+@pytest.mark.parametrize(("max_coded", "is_coded"), [(3, True), (2, False)])
+def test_means_travel_as_codes_and_arrive_exactly(spark, written, monkeypatch, max_coded, is_coded):
+    monkeypatch.setattr(candidates, "_MAX_CODED_MEANS", max_coded)
+    rated = [(0, 1.0, 10 / 3), (1, 2.5, 10 / 3), (2, 5.0, 10 / 3 + 1e-15), (3, 4.0, 1.0)]
+    schema = "user BIGINT, user_degree BIGINT, business BIGINT"
+    cells = frame(spark, [(9, 4, *row) for row in rated], f"{schema}, stars DOUBLE, business_mean DOUBLE")
+    corated = frame(spark, [(5, 1, 0.25), (5, 6, 0.5)], "business BIGINT, neighbor BIGINT, corated_weight DOUBLE")
+    found = candidates.histories_at_targets(frame(spark, [(9, 4, 5)], schema), cells, corated, 2)
+    expected = [(*row, 0.25 if row[0] == 1 else None) for row in rated]
+    assert_same_rows(found.select("neighbor", "stars", "neighbor_mean", "corated_weight"), expected, tolerance=0)
+    assert any("/mean-codes-" in path for _, path in written) == is_coded
+
+
+@pytest.mark.parametrize(("n_means", "kind"), [(2**16, "smallint"), (2**16 + 1, "int")])
+def test_every_mean_has_its_own_code_in_the_fewest_bytes(spark, n_means, kind):
+    codes = candidates._mean_codes(spark.range(n_means).selectExpr("1 + id / 1e5 AS business_mean")).select("mean")
+    assert codes.dtypes == [("mean", kind)] and codes.distinct().count() == n_means

@@ -87,7 +87,9 @@ class NeighborModel:
         totals = loads.groupBy("business").agg(F.sum("user_degree").alias("n_rows"))
         busy = materialize(totals.where(f"n_rows > {TASK_ROWS}").select("business"), "busy-targets")
         asked, weights = (lookup(rows, busy, "business", "left_anti") for rows in (warm, self.corated))
-        calm = _nearest(histories_at_targets(asked, cells, weights, tasks_for(warm.sparkSession, n_candidates)), k)
+        # Weights are sorted with the candidates, and far outnumber them when a whole model meets few requests.
+        n_tasks = tasks_for(warm.sparkSession, n_candidates + self.corated.count())
+        calm = _nearest(histories_at_targets(asked, cells, weights, n_tasks), k)
         if busy.isEmpty():
             return calm
         asked, weights = (lookup(rows, busy, "business", "left_semi") for rows in (warm, self.corated))

@@ -87,7 +87,8 @@ class PartnerLists:
 def _lists(links: DataFrame, packing: Packing) -> DataFrame:
     """For a link of ``a`` with the stars ``x``, the ``partners`` whose pairs belong to it, packed with their stars.
 
-    A large via is cut into pages, and every two pages meet in a tile of their own.
+    A large via is cut into pages, and every two pages meet in a tile of their own. Links that agree in page and in
+    being wanted meet the same others, so those are picked once for all of them, and each takes the ones after it.
     """
     n_pages = f"int(ceil(via_degree / {TILE_ROWS}))"
     paged = links.where("via_degree > 1").selectExpr(
@@ -98,23 +99,31 @@ def _lists(links: DataFrame, packing: Packing) -> DataFrame:
         "least(page, facing) AS low",
         "greatest(page, facing) AS high",
         f"node_load > {BUSY_DEGREE} AS busy",
-        "wanted",
+        "wanted <=> true AS wanted",
         "page",
         f"{packing.entry('node')} AS entry",
     )
     tile = ("via", "low", "high")
     in_order = F.expr("sort_array(collect_list(struct(busy, entry, wanted, page))) AS members")
     tiles = members.repartition(tasks_for(links.sparkSession), *tile).groupBy(*tile).agg(in_order)
-    later = "slice(members, place + 2, size(members) - place - 1)"
-    counts = "(own.wanted OR other.wanted) AND (low = high OR own.page <> other.page)"
+    kinds = "inline(array_distinct(arrays_zip(members.wanted, members.page))) AS (wanted, page)"
+    is_alike = "wanted = other.wanted AND page = other.page"
+    is_met = "(wanted OR other.wanted) AND (low = high OR page <> other.page)"
+    sides = tiles.selectExpr("*", kinds).selectExpr(
+        f"filter(members, other -> {is_alike}) AS alike",
+        f"filter(members, other -> {is_met}).entry AS met",
+        f"filter(members, other -> {is_alike} OR {is_met}).entry AS either",
+        "wanted AND low = high AS meet_each_other",
+    )
+    first = "int(array_position(either, own.entry)) + if(meet_each_other, 1, -place)"
     return (
-        tiles.selectExpr("*", "posexplode(slice(members, 1, size(members) - 1)) AS (place, own)")
-        .selectExpr("own", f"if(own.wanted AND low = high, {later}, filter({later}, other -> {counts})) AS met")
+        sides.selectExpr("*", "posexplode(alike) AS (place, own)")
+        .where(f"{first} <= size(met)")
         .selectExpr(
             "own.busy",
             f"{packing.stars('own.entry')} AS x",
             f"{packing.node('own.entry')} AS a",
-            "met.entry AS partners",
+            f"slice(met, {first}, size(met)) AS partners",
         )
     )
 

@@ -3,12 +3,13 @@ from itertools import combinations
 
 import pytest
 
-from starcast.operators import candidates, item_cf, partner_lists
+from starcast.operators import candidates, item_cf, partner_lists, skew
 from starcast.operators.corating import focused_links, links_of, listed_moments, shared_moments
 from starcast.operators.index import RatingIndex
 from starcast.operators.routing import Requests
 from tests.compare import assert_same_rows, frame, rows_of
 from tests.test_item_cf import PAIRS, assert_right_moments, ratings_of, with_hubs
+from tests.test_skew import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +91,15 @@ def test_means_travel_as_codes_and_arrive_exactly(spark, written, monkeypatch, m
 def test_every_mean_has_its_own_code_in_the_fewest_bytes(spark, n_means, kind):
     codes = candidates._mean_codes(spark.range(n_means).selectExpr("1 + id / 1e5 AS business_mean")).select("mean")
     assert codes.dtypes == [("mean", kind)] and codes.distinct().count() == n_means
+
+
+def test_few_requests_do_not_crowd_all_weights_into_few_tasks(shuffling, index, monkeypatch):
+    requests, model = Requests.of(frame(shuffling, [("u0", "b07")], PAIRS), index), item_cf.NeighborModel.fit(index)
+    monkeypatch.setattr(skew, "TASK_ROWS", 200)
+    assert model.neighbors(requests).rdd.getNumPartitions() >= model.corated.count() / 200 > 8
+
+
+def test_partners_are_picked_once_per_tile_and_not_once_per_link(index):
+    plan = plan_of(shared_moments(links_of(index.cells, "business", "business % 3 = 0"), 2))
+    per_link, _, per_tile = plan.partition("Generate posexplode")
+    assert "lambdafunction" in per_tile and "lambdafunction" not in per_link

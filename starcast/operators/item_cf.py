@@ -65,8 +65,10 @@ class NeighborModel:
 
     @classmethod
     def _of_pairs(cls, index: RatingIndex, pairs: DataFrame) -> "NeighborModel":
-        weights = pairs.select("a", "b", "n_shared", "corated_weight")
-        return cls(index, materialize(both_ways(weights, "business", "neighbor"), "corated", compact=True))
+        """Store each pair once and read it in both directions. A union lets Spark see that this doubles the size."""
+        figures = ("n_shared", "corated_weight")
+        stored = materialize(pairs.select("a", "b", *figures), "corated", compact=True)
+        return cls(index, stored.union(stored.select("b", "a", *figures)).toDF("business", "neighbor", *figures))
 
     def like_minded(self) -> DataFrame:
         """The businesses that correlate positively, as ``similarity.like_minded`` would pair them anew."""
@@ -231,7 +233,7 @@ def _nearest(candidates: DataFrame, k: int) -> DataFrame:
     weighed = candidates.select(
         *NODE_PAIR, "business_mean", "neighbor", "neighbor_mean", "stars", _weight(_mean_weight()).alias("weight")
     )
-    return top_k(weighed, NODE_PAIR, [denoised("weight").desc(), "neighbor"], k, "neighbor_rank")
+    return top_k(weighed, ["business", "user"], [denoised("weight").desc(), "neighbor"], k, "neighbor_rank")
 
 
 def _with_common_raters(links: DataFrame, compared: DataFrame) -> DataFrame:

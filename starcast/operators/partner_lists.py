@@ -81,7 +81,8 @@ class PartnerLists:
         return met.selectExpr("*", f"{self.packing.node('entry')} AS b", f"{self.packing.stars('entry')} AS y")
 
     def _placed(self, lists: DataFrame) -> DataFrame:
-        return lists.repartition(tasks_for(lists.sparkSession, self.n_meetings), "a")
+        """Each node's lists in one task and side by side, so that its pairs come out together and compress well."""
+        return lists.repartition(tasks_for(lists.sparkSession, self.n_meetings), "a").sortWithinPartitions("a")
 
 
 def _lists(links: DataFrame, packing: Packing) -> DataFrame:

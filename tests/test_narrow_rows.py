@@ -6,7 +6,8 @@ import re
 import pytest
 
 from starcast.operators import evaluation
-from starcast.operators.item_cf import needed_similarity
+from starcast.operators.index import RatingIndex
+from starcast.operators.item_cf import NeighborModel, needed_similarity
 from starcast.operators.ratings import PAIR
 from starcast.plans import accuracy
 from tests.compare import assert_same_rows, frame
@@ -47,3 +48,12 @@ def test_a_report_stores_only_the_ids_that_it_needs(spark, odd_dir, written, rep
     report(spark, odd_dir)
     (routed,) = (path for _, path in written if "/routed-" in path)
     assert set(spark.read.parquet(routed).columns).intersection(PAIR) == needed
+
+
+def test_a_weight_is_stored_once_and_serves_both_its_businesses(spark, written):
+    rated = {"u": {"A": 5, "B": 4, "C": 1}, "v": {"A": 3, "B": 1}}
+    model = NeighborModel.fit(RatingIndex.build(ratings_of(spark, rated)))
+    (stored,) = (path for _, path in written if "/corated-" in path)
+    named = model.index.with_ids(model.corated, business_id="business", neighbor_id="neighbor")
+    assert spark.read.parquet(stored).count() == 1
+    assert_same_rows(named.select("business_id", "neighbor_id", "corated_weight"), [("A", "B", 0.7), ("B", "A", 0.7)])
